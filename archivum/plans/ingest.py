@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from archivum.config import DEFAULT, Settings
-from archivum.functions.dates import instant
 from archivum.functions.rights import has_bad_rights, normalize_open_dates
-from archivum.functions.text import is_pending, parse_payload_oxum, uri_number
+from archivum.functions.text import is_pending, parse_payload_oxum
 from archivum.operators import agents as ag
 from archivum.operators import records as rec
 from archivum.operators.numbering import (
@@ -42,7 +41,7 @@ from archivum.operators.registry import (
     storage_lookup,
 )
 from archivum.operators.validation import accession_violations, transfer_violations
-from archivum.session import materialize
+from archivum.session import materialize, tune
 from archivum.sources.tables import Tables
 
 STAGES = ("transfer", "accession", "group", "component", "digital_object")
@@ -51,21 +50,27 @@ STAGES = ("transfer", "accession", "group", "component", "digital_object")
 class IngestRun:
     """Lazily computed stages of one ingest run over ``tables`` (or over ``packages`` if given)."""
 
-    def __init__(self, tables: Tables, settings: Settings = DEFAULT, packages: DataFrame | None = None):
+    def __init__(self, tables: Tables, settings: Settings = DEFAULT, packages: DataFrame | None = None,
+                 known_digital_objects: DataFrame | None = None, original: Tables | None = None):
+        tune(tables.spark)
         self.tables = tables
+        # Tables as they were before any earlier micro-batch; the group rule judges pending groups there.
+        self.original = original
         self.settings = settings
         self._packages = packages if packages is not None else tables.packages
+        # Digital-object URIs created earlier (for example by earlier micro-batches), column ``u``.
+        self._known_dos = known_digital_objects
 
     # -- registry and deposit lookups ---------------------------------------------------------------
 
     @cached_property
     def current(self) -> DataFrame:
         """Current registry records with the deposit flag."""
-        return current_records(self._packages).withColumn("is_deposit", is_deposit(F.col("origin")))
+        return materialize(current_records(self._packages).withColumn("is_deposit", is_deposit(F.col("origin"))))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_packages(self.current, self.tables.transfers, self.tables.accessions)
+        return materialize(enrich_packages(self.current, self.tables.transfers, self.tables.accessions))
 
     @cached_property
     def enriched_ok(self) -> DataFrame:
@@ -120,13 +125,22 @@ class IngestRun:
     def deposit_stages(self) -> DataFrame:
         """Deposit packages with the first failing stage among transfer, accession, group, component."""
         st = self.enriched.join(self.accession_state.drop("accession"), "akey", "left")
+        if self.original is not None:
+            from archivum.operators.registry import accessions_by_key
+
+            first = accessions_by_key(self.original.accessions).select(
+                F.col("_key").alias("akey"),
+                is_pending(F.col("archivesspace_group_identifier")).alias("grp_pending_at_start"))
+            st = st.join(first, "akey", "left")
+        else:
+            st = st.withColumn("grp_pending_at_start", F.col("grp_pending"))
         bad_tr = has_bad_rights(normalize_open_dates(F.col("transfer.rights_statements")))
         t_pending = is_pending(F.col("transfer.archivesspace_identifier"))
         t_viol = transfer_violations("transfer.")
         oxum = parse_payload_oxum(F.col("transfer.metadata.payload_oxum"))
         no_lang = F.size(F.coalesce(F.col("transfer.metadata.language"), F.array())) == 0
         f_acc = F.col("acc_pending") & (F.size("acc_violations") > 0)
-        f_grp = F.col("grp_pending") & bad_tr
+        f_grp = F.coalesce(F.col("grp_pending_at_start"), F.col("grp_pending")) & bad_tr
         f_comp = t_pending & ((F.size(t_viol) > 0) | oxum["error"] | no_lang)
         stage = (F.when(F.col("enrich_error").isNotNull(), F.lit("transfer"))
                  .when(f_acc, F.lit("accession")).when(f_grp, F.lit("group"))
@@ -140,10 +154,10 @@ class IngestRun:
                    .when(f_comp, F.concat(F.lit("Invalid transfer: "), F.array_join(F.array_compact(F.concat(
                        t_viol, F.array(F.when(oxum["error"], F.lit("bad_payload_oxum")),
                                        F.when(no_lang, F.lit("empty_language"))))), ", "))))
-        return st.withColumns({
+        return materialize(st.withColumns({
             "early_stage": stage, "early_message": message, "transfer_pending": t_pending,
             "bad_transfer_rights": bad_tr,
-        })
+        }))
 
     @cached_property
     def groups_to_build(self) -> DataFrame:
@@ -289,8 +303,8 @@ class IngestRun:
         known = resolved.where(F.col("tier") != "none")
         new = ag.assign_agent_uris(resolved.where(F.col("tier") == "none").select("type", "name"),
                                    self.tables.catalog_agents)
-        return (known.select("type", "name", "tier", "agent_uri")
-                .unionByName(new.select("type", "name", F.lit("new").alias("tier"), "agent_uri")))
+        return materialize(known.select("type", "name", "tier", "agent_uri")
+                           .unionByName(new.select("type", "name", F.lit("new").alias("tier"), "agent_uri")))
 
     @cached_property
     def new_agent_records(self) -> DataFrame:
@@ -300,7 +314,7 @@ class IngestRun:
 
     @cached_property
     def linked_agents(self) -> DataFrame:
-        return ag.link_agents(self.created_mentions, self.agent_resolution)
+        return materialize(ag.link_agents(self.created_mentions, self.agent_resolution))
 
     def _with_links(self, df: DataFrame, kind: str, url_col: str) -> DataFrame:
         links = (self.linked_agents.where(F.col("kind") == kind)
@@ -343,7 +357,10 @@ class IngestRun:
         registry_refs = self._packages.select(F.explode("identifiers.archivesspace_digital_objects").alias("u"))
         instance_refs = self.tables.catalog_components.select(
             F.explode("instances").alias("i")).select(F.col("i.digital_object.ref").alias("u"))
-        existing = route_max(registry_refs.unionByName(instance_refs), "u", route)
+        refs = registry_refs.unionByName(instance_refs)
+        if self._known_dos is not None:
+            refs = refs.unionByName(self._known_dos.select("u"))
+        existing = route_max(refs, "u", route)
         cand = ok.select(
             F.col("package_id").alias("identifier"), "origin", "created_time", "component_uri", "is_deposit",
             "rights_statements", F.col("display_title").alias("title"),
@@ -410,17 +427,21 @@ class IngestRun:
         ])
 
     @staticmethod
-    def _catalog_rights(source_rights) -> "F.Column":
-        """Mapped rights in the catalog table's own rights shape."""
-        from archivum.functions.rights import map_rights_statements
-
-        return F.transform(map_rights_statements(source_rights), lambda r: F.struct(
+    def _catalog_rights_of_mapped(mapped) -> "F.Column":
+        """Mapped catalog rights in the catalog table's own (narrower) rights shape."""
+        return F.transform(mapped, lambda r: F.struct(
             r["rights_type"].alias("rights_type"), r["start_date"].alias("start_date"),
             r["end_date"].alias("end_date"), r["status"].alias("status"), r["jurisdiction"].alias("jurisdiction"),
             F.transform(r["acts"], lambda a: F.struct(
                 a["act_type"].alias("act_type"), a["restriction"].alias("restriction"),
                 a["start_date"].alias("start_date"), a["end_date"].alias("end_date"))).alias("acts")))
 
+    @classmethod
+    def _catalog_rights(cls, source_rights) -> "F.Column":
+        from archivum.functions.rights import map_rights_statements
+
+        return cls._catalog_rights_of_mapped(map_rights_statements(source_rights))
+
     # -- write-backs and events ------------------------------------------------------------------------
 
     @cached_property

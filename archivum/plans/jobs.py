@@ -534,3 +534,31 @@ def failure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def stalled_packages(spark: SparkSession, root: str) -> DataFrame:
     return msg.stalled_packages(_t(spark, root).notifications, DEFAULT.as_of)
+
+
+def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Conform distinct transfers to a component preview schema with every rule form: renames,
+    computed and many-to-one values, one source split into two targets, a nested list, same-name copies
+    and defaults."""
+    from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+    from archivum.operators.mapping import apply_mapping as _map
+
+    t = reg.distinct_transfers(_t(spark, root).transfers)
+    s = StringType()
+    target = StructType([
+        StructField("url", s), StructField("identifier", s), StructField("origin", s), StructField("title", s),
+        StructField("jsonmodel_type", s), StructField("level", s), StructField("publish", BooleanType()),
+        StructField("language", s), StructField("date_expression", s), StructField("extent_bytes", s),
+        StructField("extent_files", s), StructField("rights_types", ArrayType(s)),
+    ])
+    oxum = T.parse_payload_oxum(F.col("metadata.payload_oxum"))
+    rules = {
+        "title": F.col("metadata.title"),
+        "language": N.language_code(F.col("metadata.language")),
+        "date_expression": D.describe_dates_of_texts(F.col("metadata.date_start"), F.col("metadata.date_end"))["expression"],
+        "extent_bytes": oxum["bytes"],
+        "extent_files": oxum["files"],
+        "rights_types": F.transform(R.map_rights_statements(F.col("rights_statements")), lambda r: r["rights_type"]),
+    }
+    return _map(t, target, rules, defaults={"jsonmodel_type": "archival_object", "level": "file", "publish": False})

@@ -14,14 +14,33 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Record builders are wide projections of nested structs; inferring filters from their constraints
+    # costs seconds of planning per query and yields nothing, as they carry no filters to infer.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# Runtime settings a job applies to whatever session it is given.
+RUNTIME_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings these plans rely on to an existing session."""
+    for key, value in RUNTIME_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "archivum",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session configured for these jobs (used by tests, benchmarks and command-line runs)."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -55,6 +74,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint so every consumer sees the same rows after task loss."""
+    """Cut lineage with a reliable checkpoint so every consumer sees the same rows after task loss.
+
+    The frame is persisted while the checkpoint is written, so it is computed once rather than once
+    for the action and again for the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -18,7 +18,9 @@ class Tables:
     """Lazily read input tables of one root folder; each property is a DataFrame."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        from archivum.session import tune
+
+        self.spark = tune(spark)
         self.root = root
 
     def _read(self, name: str) -> DataFrame:
