@@ -8,8 +8,6 @@ the same computation over the whole table, late arrivals included.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -30,10 +28,10 @@ def notification_stream(spark: SparkSession, root: str, files_per_trigger: int =
             .parquet(root))
 
 
-def run_available(stream: DataFrame, checkpoint: str, process) -> None:
+def run_available(stream: DataFrame, checkpoint: str, process, output_mode: str = "append") -> None:
     """Drain everything available now through ``process(batch_df, batch_id)``, checkpointing progress."""
-    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
@@ -46,33 +44,32 @@ def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # -- horizon dedup with the streaming state store ----------------------------------------------------
 
-def _horizon_chain(rows: list[dict], horizon_us: int) -> list[dict]:
-    rows = sorted(rows, key=lambda r: (r["t"], r["message_id"]))
-    kept, last = [], None
-    for r in rows:
-        if last is None or r["t"] - last >= horizon_us:
-            kept.append(r)
-            last = r["t"]
-    return kept
-
-
 def horizon_dedup_state_fn(horizon_minutes: int):
     """Per dedup id: remember its deliveries (a handful of redeliveries of one message) and emit the
-    currently kept ones whenever the id receives rows."""
+    currently kept ones whenever the id receives rows: the first in (sent_at, message_id) order, then
+    each one at least the horizon after the last kept one.
+
+    Self-contained, so Python workers need nothing but pandas to run it.
+    """
+    import json as _json
+
     import pandas as pd
 
     horizon_us = horizon_minutes * 60 * 1_000_000
 
     def fn(key, pdfs, state):
-        seen = json.loads(state.get[0]) if state.exists else []
+        seen = {r["message_id"]: r for r in (_json.loads(state.get[0]) if state.exists else [])}
         for pdf in pdfs:
-            for rec in pdf.to_dict("records"):
-                seen.append({"message_id": rec["message_id"], "package_id": rec["package_id"],
-                             "outcome": rec["outcome"], "t": int(pd.Timestamp(rec["sent_at"]).value // 1000)})
-        uniq = {r["message_id"]: r for r in seen}
-        seen = list(uniq.values())
-        state.update((json.dumps(seen),))
-        kept = _horizon_chain(seen, horizon_us)
+            micros = pd.to_datetime(pdf["sent_at"], utc=True).astype("int64") // 1000
+            for mid, pkg, outcome, t in zip(pdf["message_id"], pdf["package_id"], pdf["outcome"], micros):
+                seen[mid] = {"message_id": mid, "package_id": pkg, "outcome": outcome, "t": int(t)}
+        rows = sorted(seen.values(), key=lambda r: (r["t"], r["message_id"]))
+        state.update((_json.dumps(rows),))
+        kept, last = [], None
+        for r in rows:
+            if last is None or r["t"] - last >= horizon_us:
+                kept.append(r)
+                last = r["t"]
         yield pd.DataFrame({
             "message_id": [r["message_id"] for r in kept],
             "dedup_id": [key[0]] * len(kept),
@@ -98,7 +95,7 @@ def dedup_events(spark: SparkSession, root: str, out: str, horizon_minutes: int
     def process(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, f"{out}/kept", str(batch_id))
 
-    run_available(kept, f"{out}/_checkpoint", process)
+    run_available(kept, f"{out}/_checkpoint", process, output_mode="update")
     return read_dedup_result(spark, out)
 
 
