@@ -1,3 +1,513 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over tables registered as views."""
+"""Reference SQL (DuckDB dialect) stating what jobs return, over the input tables registered as views.
 
-ALL: dict[str, str] = {}
+Each statement is written from the job's definition, independently of its Spark expression, and the
+tests compare the two. Shared fragments (current registry records, canonical URL keys, date tests) are
+spelled out once here and substituted into the statements.
+"""
+
+from __future__ import annotations
+
+
+def canon(x: str) -> str:
+    """Canonical ``/<collection>/<id>/`` key of URL expression ``x``."""
+    t = f"regexp_replace(regexp_replace({x}, '[?].*$', ''), '/+$', '')"
+    p = f"string_split({t}, '/')"
+    return (f"(CASE WHEN {x} IS NOT NULL AND len({p}) >= 2 AND {p}[-2] <> '' AND {p}[-1] <> '' "
+            f"THEN '/' || {p}[-2] || '/' || {p}[-1] || '/' END)")
+
+
+def real_date(x: str) -> str:
+    """The date when ``x`` is exactly a real ``yyyy-MM-dd`` calendar date, else NULL."""
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({x} AS DATE) END)"
+
+
+def bad_date(x: str) -> str:
+    return f"({x} IS NOT NULL AND {real_date(f'substr({x}, 1, 10)')} IS NULL)"
+
+
+def ts(x: str) -> str:
+    return f"try_cast({x} AS TIMESTAMPTZ)"
+
+
+CURRENT = f"""cur AS (
+    SELECT * FROM packages
+    QUALIFY row_number() OVER (PARTITION BY identifier
+                               ORDER BY {ts('modified_time')} DESC NULLS LAST, modified_time DESC) = 1)"""
+
+DISTINCT_TRANSFERS = """dt AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY url ORDER BY url) = 1)"""
+
+TRANSFER_BY_KEY = f"""tk AS (
+    SELECT {canon('url')} AS tkey, * FROM transfers
+    QUALIFY row_number() OVER (PARTITION BY {canon('url')}
+                               ORDER BY {ts('modified_time')} DESC NULLS LAST, url) = 1)"""
+
+ACCESSION_BY_KEY = f"""ak AS (
+    SELECT {canon('url')} AS akey, * FROM accessions
+    QUALIFY row_number() OVER (PARTITION BY {canon('url')}
+                               ORDER BY {ts('last_modified')} DESC NULLS LAST, url) = 1)"""
+
+
+def day_text(d: str) -> str:
+    return f"(strftime({d}, '%Y %B ') || lpad(CAST(day({d}) AS VARCHAR), 2, ' '))"
+
+
+SPLIT_ACCESSION_NUMBERS = """
+SELECT url, accession_number,
+       CASE WHEN len(string_split(accession_number, ':')) = 2 THEN string_split(accession_number, ':')[1] END AS id_0,
+       CASE WHEN len(string_split(accession_number, ':')) = 2 THEN string_split(accession_number, ':')[2] END AS id_1,
+       CASE WHEN len(string_split(accession_number, ':')) = 2
+            THEN string_split(accession_number, ':')[1] || '-' || string_split(accession_number, ':')[2] END AS display,
+       len(string_split(accession_number, ':')) <> 2 AS error
+FROM accessions WHERE accession_number IS NOT NULL
+"""
+
+CANONICALIZE_URLS = f"""
+WITH u AS (
+    SELECT url AS u FROM transfers UNION SELECT accession FROM transfers UNION SELECT url FROM accessions
+    UNION SELECT identifiers.aurora_package FROM packages UNION SELECT identifiers.aurora_accession FROM packages)
+SELECT u AS url, {canon('u')} AS key FROM u WHERE u IS NOT NULL
+"""
+
+ACCESSION_HIGH_WATER = """
+SELECT CAST(substr(identifier, 1, 4) AS INTEGER) AS year,
+       CAST(max(CAST(substr(identifier, 6) AS HUGEINT)) AS INTEGER) AS high_water,
+       count(*) AS identifiers
+FROM catalog_accessions
+WHERE regexp_full_match(identifier, '[0-9]{4}-[0-9]+')
+GROUP BY 1
+"""
+
+ROUTE_BY_ORIGIN = f"""
+WITH {CURRENT}
+SELECT identifier, origin,
+       CASE WHEN origin = 'aurora' THEN 'deposit' ELSE 'digital_object_only' END AS route,
+       coalesce(origin = 'digitization', false) AS publish
+FROM cur
+"""
+
+SPLIT_PENDING = f"""
+WITH {DISTINCT_TRANSFERS}
+SELECT 'accession' AS stage, url, coalesce(archivesspace_identifier, '') = '' AS pending,
+       CASE WHEN coalesce(archivesspace_identifier, '') <> '' THEN archivesspace_identifier END AS existing_uri
+FROM accessions
+UNION ALL
+SELECT 'group', url, coalesce(archivesspace_group_identifier, '') = '',
+       CASE WHEN coalesce(archivesspace_group_identifier, '') <> '' THEN archivesspace_group_identifier END
+FROM accessions
+UNION ALL
+SELECT 'component', url, coalesce(archivesspace_identifier, '') = '',
+       CASE WHEN coalesce(archivesspace_identifier, '') <> '' THEN archivesspace_identifier END
+FROM dt
+"""
+
+READ_STORAGE = """
+SELECT uuid, resource_uri, package_type, error_code, error_code IS NOT NULL AS error FROM stored_packages
+"""
+
+READ_CATALOG = """
+SELECT 'agent' AS kind, uri, system_mtime FROM catalog_agents
+WHERE system_mtime >= TIMESTAMPTZ '2024-01-31 23:54:00+00'
+UNION ALL
+SELECT 'accession', uri, system_mtime FROM catalog_accessions
+WHERE system_mtime >= TIMESTAMPTZ '2024-01-31 23:54:00+00'
+UNION ALL
+SELECT 'component', uri, system_mtime FROM catalog_components
+WHERE system_mtime >= TIMESTAMPTZ '2024-01-31 23:54:00+00'
+"""
+
+STORAGE_ORPHANS = """
+SELECT uuid, package_type, error_code, stored_at FROM stored_packages s
+WHERE NOT EXISTS (SELECT 1 FROM packages p WHERE p.identifier = s.uuid)
+  AND NOT EXISTS (SELECT 1 FROM packages p WHERE p.identifiers.archivematica_uuid = s.uuid)
+"""
+
+CLEANUP_MANIFEST = f"""
+WITH {CURRENT},
+k AS (SELECT identifier, upper(replace(origin, ' ', '_')) || '_TRANSFER_SOURCE_PATH' AS config_key
+      FROM cur WHERE origin IS NOT NULL)
+SELECT k.identifier AS package_id, 'ingest-staging' AS bucket, k.config_key,
+       CASE WHEN coalesce(o.path, '') <> '' THEN o.path || '/' || k.identifier || '.tar.gz'
+            ELSE k.identifier || '.tar.gz' END AS key
+FROM k LEFT JOIN origin_paths o ON o.config_key = k.config_key
+"""
+
+STAGING_LEFTOVERS = f"""
+WITH m AS ({CLEANUP_MANIFEST})
+SELECT s.bucket, s.key, s.size_bytes, s.last_modified FROM staged_objects s
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.bucket = s.bucket AND m.key = s.key)
+"""
+
+STALLED_PACKAGES = """
+SELECT service, package_id, min(sent_at) FILTER (WHERE outcome = 'STARTED') AS started_at,
+       count(*) FILTER (WHERE outcome = 'STARTED') AS starts
+FROM notifications GROUP BY service, package_id
+HAVING count(*) FILTER (WHERE outcome = 'STARTED') > 0
+   AND count(*) FILTER (WHERE outcome IN ('SUCCESS', 'FAILURE')) = 0
+   AND min(sent_at) FILTER (WHERE outcome = 'STARTED') <= TIMESTAMPTZ '2024-01-31 23:00:00+00'
+"""
+
+_KEPT = """kept AS (SELECT * FROM notifications
+    QUALIFY row_number() OVER (PARTITION BY dedup_id ORDER BY sent_at, message_id) = 1)"""
+
+FAILURE_SUMMARY = f"""
+WITH {_KEPT}
+SELECT service, CASE WHEN message IS NULL THEN NULL
+                     ELSE regexp_extract(message, '^[^\\r\\n]*') END AS reason,
+       count(*) AS failures, count(DISTINCT package_id) AS packages, max(sent_at) AS last_seen
+FROM kept WHERE outcome = 'FAILURE' GROUP BY 1, 2
+"""
+
+NOTIFICATION_VOLUME_HOURLY = f"""
+WITH {_KEPT}
+SELECT date_trunc('hour', sent_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, service, outcome,
+       count(*) AS messages, count(DISTINCT package_id) AS packages
+FROM kept GROUP BY 1, 2, 3
+"""
+
+PACKAGE_STATUS_REPORT = f"""
+WITH {_KEPT},
+d AS (SELECT service, package_id, count(*) AS deliveries FROM notifications GROUP BY 1, 2),
+l AS (SELECT service, package_id, outcome AS status, sent_at AS last_sent_at, message FROM kept
+      QUALIFY row_number() OVER (PARTITION BY service, package_id
+              ORDER BY sent_at DESC, (outcome IN ('SUCCESS', 'FAILURE')) DESC, outcome DESC) = 1),
+s AS (SELECT service, package_id, min(sent_at) AS started_at FROM kept WHERE outcome = 'STARTED' GROUP BY 1, 2)
+SELECT l.service, l.package_id, l.status, l.last_sent_at, s.started_at, l.message, d.deliveries
+FROM l JOIN d USING (service, package_id) LEFT JOIN s USING (service, package_id)
+"""
+
+RESUBMISSION_REPORT = f"""
+WITH r AS (SELECT DISTINCT * FROM packages),
+v AS (SELECT identifier, count(*) AS versions,
+             arg_min(modified_time, {ts('modified_time')}) AS first_modified,
+             arg_max(modified_time, {ts('modified_time')}) AS last_modified,
+             arg_max(len(coalesce(identifiers.archivesspace_digital_objects, [])), {ts('modified_time')})
+               AS existing_digital_objects
+      FROM r GROUP BY identifier)
+SELECT identifier, CAST(versions AS INTEGER) AS versions, first_modified, last_modified,
+       CAST(existing_digital_objects AS INTEGER) AS existing_digital_objects
+FROM v WHERE versions >= 2
+"""
+
+READ_PACKAGES = f"""
+WITH {CURRENT},
+req AS (SELECT DISTINCT uuid AS identifier FROM stored_packages),
+ver AS (SELECT identifier, count(*) AS versions FROM (SELECT DISTINCT * FROM packages) GROUP BY 1)
+SELECT req.identifier, cur.identifier IS NOT NULL AS found, cur.origin, cur.title, cur.organization,
+       cur.created_time, cur.modified_time, CAST(coalesce(ver.versions, 0) AS INTEGER) AS versions
+FROM req LEFT JOIN cur ON cur.identifier = req.identifier LEFT JOIN ver ON ver.identifier = req.identifier
+"""
+
+READ_DEPOSITS = f"""
+SELECT 'transfer' AS kind, {canon('url')} AS canonical_key,
+       arg_min(url, ({ts('modified_time')} IS NULL, -epoch_us({ts('modified_time')}), url)) AS url,
+       count(*) AS rows
+FROM transfers GROUP BY 2
+UNION ALL
+SELECT 'accession', {canon('url')},
+       arg_min(url, ({ts('last_modified')} IS NULL, -epoch_us({ts('last_modified')}), url)), count(*)
+FROM accessions GROUP BY 2
+"""
+
+DESCRIBE_DATES = f"""
+WITH {DISTINCT_TRANSFERS},
+d AS (SELECT url, {real_date('metadata.date_start')} AS s, {real_date('metadata.date_end')} AS e FROM dt)
+SELECT url,
+       CASE WHEN s IS NULL OR e IS NULL THEN NULL WHEN e > s THEN 'inclusive' ELSE 'single' END AS date_type,
+       CASE WHEN s IS NULL OR e IS NULL THEN NULL
+            WHEN e > s THEN {day_text('s')} || ' - ' || {day_text('e')} ELSE {day_text('s')} END AS expression,
+       CASE WHEN s IS NULL OR e IS NULL THEN NULL ELSE strftime(s, '%Y-%m-%d') END AS begin,
+       CASE WHEN s IS NULL OR e IS NULL OR e <= s THEN NULL ELSE strftime(e, '%Y-%m-%d') END AS "end",
+       CASE WHEN s IS NULL OR e IS NULL THEN NULL ELSE 'creation' END AS label
+FROM d
+"""
+
+PARSE_PAYLOAD_OXUM = f"""
+WITH {DISTINCT_TRANSFERS}
+SELECT url, metadata.payload_oxum AS payload_oxum,
+       CASE WHEN len(string_split(metadata.payload_oxum, '.')) = 2 THEN string_split(metadata.payload_oxum, '.')[1] END AS bytes,
+       CASE WHEN len(string_split(metadata.payload_oxum, '.')) = 2 THEN string_split(metadata.payload_oxum, '.')[2] END AS files,
+       coalesce(len(string_split(metadata.payload_oxum, '.')) <> 2, true) AS error
+FROM dt
+"""
+
+BUILD_LANGUAGES = f"""
+WITH {DISTINCT_TRANSFERS}
+SELECT url, coalesce(metadata.language, []) AS lang_materials,
+       CASE WHEN len(coalesce(metadata.language, [])) >= 2 THEN 'mul'
+            WHEN len(coalesce(metadata.language, [])) = 1 THEN metadata.language[1] END AS language,
+       len(coalesce(metadata.language, [])) = 0 AS error
+FROM dt
+"""
+
+BUILD_EXTENTS = """
+SELECT url, [{'number': CAST(extent_size AS VARCHAR), 'extent_type': 'bytes', 'portion': 'whole'},
+             {'number': CAST(extent_files AS VARCHAR), 'extent_type': 'files', 'portion': 'whole'}] AS extents
+FROM accessions
+"""
+
+SPLIT_PERSON_NAMES = f"""
+WITH {DISTINCT_TRANSFERS},
+c AS (SELECT unnest(metadata.record_creators) AS c FROM dt UNION ALL SELECT unnest(creators) FROM accessions),
+n AS (SELECT DISTINCT c.name AS name FROM c WHERE c.type = 'person' AND c.name IS NOT NULL),
+p AS (SELECT name, strpos(name, ', ') > 0 AS has_comma, strpos(name, ' ') > 0 AS has_space,
+             length(name) - strpos(reverse(name), ' ,') - 1 AS comma_at,
+             length(name) - strpos(reverse(name), ' ') AS space_at FROM n)
+SELECT name,
+       CASE WHEN has_comma THEN substr(name, 1, comma_at) WHEN has_space THEN substr(name, space_at + 2)
+            ELSE name END AS primary_name,
+       CASE WHEN has_comma THEN substr(name, comma_at + 3) WHEN has_space THEN substr(name, 1, space_at)
+            ELSE '' END AS rest_of_name,
+       'inverted' AS name_order
+FROM p
+"""
+
+DUPLICATE_AGENTS_REPORT = """
+WITH a AS (SELECT *, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS folded,
+                  CAST(regexp_extract(uri, '/([0-9]+)$', 1) AS BIGINT) AS n FROM catalog_agents),
+t AS (SELECT type, folded, title, count(*) AS c, min(n) AS min_n, arg_min(uri, n) AS first_uri
+      FROM a GROUP BY 1, 2, 3),
+g AS (SELECT type, folded, sum(c) AS agents, count(*) AS titles, arg_max(first_uri, (c, -min_n)) AS keep_uri
+      FROM t GROUP BY 1, 2)
+SELECT type, folded AS folded_title, CAST(agents AS BIGINT) AS agents, titles, keep_uri FROM g WHERE agents >= 2
+"""
+
+_MENTIONS = f"""{DISTINCT_TRANSFERS},
+m AS (
+    SELECT 'accession' AS kind, url, coalesce(creators, []) || [{{'name': organization, 'type': 'organization'}}] AS l
+    FROM accessions WHERE coalesce(archivesspace_identifier, '') = ''
+    UNION ALL
+    SELECT 'group', url, coalesce(creators, []) || [{{'name': organization, 'type': 'organization'}}]
+    FROM accessions WHERE coalesce(archivesspace_group_identifier, '') = ''
+    UNION ALL
+    SELECT 'component', url, coalesce(metadata.record_creators, [])
+           || [{{'name': metadata.source_organization, 'type': 'organization'}}]
+    FROM dt WHERE coalesce(archivesspace_identifier, '') = ''),
+mentions AS (SELECT kind, url, CAST(g.i AS INTEGER) AS pos, l[g.i].type AS type, l[g.i].name AS name
+             FROM m, LATERAL (SELECT unnest(range(1, len(l) + 1)) AS i) g)"""
+
+AGENT_MENTIONS = f"""
+WITH {_MENTIONS}
+SELECT kind, url, pos, type, name FROM mentions
+"""
+
+_RESOLVED = f"""{_MENTIONS},
+pairs AS (SELECT DISTINCT type, name FROM mentions WHERE type IN ('person', 'organization', 'family')),
+cand AS (
+    SELECT type, title, uri, 0 AS tier FROM catalog_agents WHERE indexed
+    UNION ALL
+    SELECT type, title, uri, 1 FROM catalog_agents WHERE system_mtime >= TIMESTAMPTZ '2024-01-31 23:54:00+00'),
+best AS (SELECT type, title, arg_min(uri, (tier, CAST(regexp_extract(uri, '/([0-9]+)$', 1) AS BIGINT), uri)) AS uri,
+                min(tier) AS tier
+         FROM cand GROUP BY 1, 2),
+resolved AS (
+    SELECT p.type, p.name, CASE b.tier WHEN 0 THEN 'indexed' WHEN 1 THEN 'recent' ELSE 'none' END AS tier,
+           b.uri AS agent_uri
+    FROM pairs p LEFT JOIN best b ON b.type = p.type AND b.title = p.name)"""
+
+RESOLVE_AGENTS = f"""
+WITH {_RESOLVED}
+SELECT type, name, tier, agent_uri FROM resolved
+"""
+
+NEW_AGENTS = f"""
+WITH {_RESOLVED}
+SELECT r.type, r.name, (SELECT count(*) FROM mentions m WHERE m.type IS NOT DISTINCT FROM r.type
+                                                        AND m.name IS NOT DISTINCT FROM r.name) AS mentions
+FROM resolved r WHERE r.tier = 'none'
+"""
+
+BUILD_AGENTS = f"""
+WITH {_MENTIONS},
+p AS (SELECT DISTINCT type, name FROM mentions
+      WHERE type IN ('person', 'organization', 'family') AND name IS NOT NULL),
+s AS (SELECT *, strpos(name, ', ') > 0 AS has_comma, strpos(name, ' ') > 0 AS has_space,
+             length(name) - strpos(reverse(name), ' ,') - 1 AS comma_at,
+             length(name) - strpos(reverse(name), ' ') AS space_at FROM p)
+SELECT type, name,
+       CASE type WHEN 'person' THEN 'agent_person' WHEN 'organization' THEN 'agent_corporate_entity'
+                 ELSE 'agent_family' END AS agent_type,
+       CASE WHEN type = 'organization' THEN name
+            WHEN type = 'person' THEN CASE WHEN has_comma THEN substr(name, 1, comma_at)
+                                           WHEN has_space THEN substr(name, space_at + 2) ELSE name END
+       END AS primary_name,
+       CASE WHEN type = 'person' THEN CASE WHEN has_comma THEN substr(name, comma_at + 3)
+                                           WHEN has_space THEN substr(name, 1, space_at) ELSE '' END
+       END AS rest_of_name,
+       CASE WHEN type = 'family' THEN name END AS family_name,
+       CASE WHEN type = 'person' THEN 'inverted' END AS name_order,
+       'dacs' AS rules, 'local' AS source, true AS sort_name_auto_generate
+FROM s
+"""
+
+ASSIGN_URIS = f"""
+WITH {_RESOLVED},
+routes AS (SELECT * FROM (VALUES ('person', '/agents/people'), ('organization', '/agents/corporate_entities'),
+                                 ('family', '/agents/families')) v(type, route)),
+mx AS (SELECT r.route, coalesce(max(CAST(regexp_extract(a.uri, '/([0-9]+)$', 1) AS BIGINT)), 0) AS existing_max
+       FROM routes r LEFT JOIN catalog_agents a ON a.uri LIKE r.route || '/%' GROUP BY 1),
+n AS (SELECT routes.route, count(*) AS new_records FROM resolved JOIN routes USING (type)
+      WHERE tier = 'none' GROUP BY 1)
+SELECT n.route, mx.existing_max, n.new_records, mx.existing_max + 1 AS first_n,
+       mx.existing_max + n.new_records AS last_n
+FROM n JOIN mx USING (route)
+"""
+
+AUDIT_VOCABULARIES = f"""
+WITH {DISTINCT_TRANSFERS},
+c AS (SELECT url, unnest(metadata.record_creators) AS c FROM dt
+      UNION ALL SELECT url, unnest(creators) FROM accessions),
+v AS (SELECT c.type AS value, url FROM c)
+SELECT 'creator_type' AS vocabulary, value, count(*) AS occurrences, count(DISTINCT url) AS records
+FROM v WHERE value IS NULL OR value NOT IN (SELECT code FROM vocabularies WHERE name = 'creator_type')
+GROUP BY value
+"""
+
+JOIN_STORED_OBJECTS = f"""
+WITH {CURRENT}
+SELECT c.identifier AS package_id, s.resource_uri AS stored_uri, k.uri AS component_uri,
+       k.display_string,
+       CASE WHEN c.identifiers.archivematica_uuid IS NULL THEN 'no_uuid'
+            WHEN s.uuid IS NULL THEN 'storage_missing'
+            WHEN s.error_code IS NOT NULL THEN 'storage_error'
+            WHEN k.uri IS NULL THEN 'component_missing' END AS error
+FROM cur c
+LEFT JOIN stored_packages s ON s.uuid = c.identifiers.archivematica_uuid
+LEFT JOIN catalog_components k ON k.uri = c.identifiers.archivesspace_archival_object
+WHERE c.origin IS DISTINCT FROM 'aurora'
+"""
+
+ENRICH_PACKAGES = f"""
+WITH {CURRENT}, {TRANSFER_BY_KEY}, {ACCESSION_BY_KEY}
+SELECT c.identifier AS package_id, t.url AS transfer_url, a.url AS accession_url,
+       t.metadata.title AS title, t.origin AS origin,
+       CASE WHEN t.url IS NULL THEN 'transfer_missing' WHEN a.url IS NULL THEN 'accession_missing' END AS error
+FROM cur c
+LEFT JOIN tk t ON t.tkey = {canon('c.identifiers.aurora_package')}
+LEFT JOIN ak a ON a.akey = {canon('t.accession')}
+WHERE c.origin = 'aurora'
+"""
+
+REFERENCE_AUDIT = f"""
+WITH {CURRENT}, {TRANSFER_BY_KEY}, {ACCESSION_BY_KEY},
+dep AS (SELECT c.identifier, c.identifiers.aurora_package AS pkg, t.tkey, t.accession
+        FROM cur c LEFT JOIN tk t ON t.tkey = {canon('c.identifiers.aurora_package')} WHERE c.origin = 'aurora')
+SELECT identifier AS package_id, 'transfer' AS ref, pkg AS value FROM dep WHERE pkg IS NOT NULL AND tkey IS NULL
+UNION ALL
+SELECT identifier, 'accession', accession FROM dep
+WHERE tkey IS NOT NULL AND accession IS NOT NULL AND {canon('accession')} NOT IN (SELECT akey FROM ak WHERE akey IS NOT NULL)
+   OR tkey IS NOT NULL AND accession IS NOT NULL AND {canon('accession')} IS NULL
+UNION ALL
+SELECT identifier, 'stored', identifiers.archivematica_uuid FROM cur
+WHERE identifiers.archivematica_uuid IS NOT NULL
+  AND identifiers.archivematica_uuid NOT IN (SELECT uuid FROM stored_packages)
+UNION ALL
+SELECT identifier, 'component', identifiers.archivesspace_archival_object FROM cur
+WHERE origin IS DISTINCT FROM 'aurora' AND identifiers.archivesspace_archival_object IS NOT NULL
+  AND identifiers.archivesspace_archival_object NOT IN (SELECT uri FROM catalog_components)
+"""
+
+DEPOSIT_COMPONENT_PREVIEW = f"""
+WITH {DISTINCT_TRANSFERS},
+d AS (SELECT *, {real_date('metadata.date_start')} AS s, {real_date('metadata.date_end')} AS e,
+             string_split(metadata.payload_oxum, '.') AS ox FROM dt WHERE origin = 'aurora')
+SELECT url, identifier AS package_id, metadata.title AS title, 'file' AS level,
+       CASE WHEN s IS NULL OR e IS NULL THEN NULL WHEN e > s THEN 'inclusive' ELSE 'single' END AS date_type,
+       CASE WHEN s IS NULL OR e IS NULL THEN NULL
+            WHEN e > s THEN {day_text('s')} || ' - ' || {day_text('e')} ELSE {day_text('s')} END AS date_expression,
+       CASE WHEN len(ox) = 2 THEN ox[1] END AS extent_bytes,
+       CASE WHEN len(ox) = 2 THEN ox[2] END AS extent_files,
+       CASE WHEN len(coalesce(metadata.language, [])) >= 2 THEN 'mul'
+            WHEN len(coalesce(metadata.language, [])) = 1 THEN metadata.language[1] END AS language
+FROM d
+"""
+
+BACKFILL_RIGHTS = f"""
+WITH {CURRENT},
+p AS (SELECT c.*, c.identifiers.archivesspace_archival_object AS component_uri,
+             len(coalesce(c.rights_statements, [])) AS n_rights
+      FROM cur c WHERE c.origin IS DISTINCT FROM 'aurora'),
+g AS (SELECT component_uri, count(*) AS packages,
+             arg_min(identifier, ({ts('created_time')}, identifier)) FILTER (WHERE n_rights > 0) AS source_package,
+             arg_min(n_rights, ({ts('created_time')}, identifier)) FILTER (WHERE n_rights > 0) AS source_count
+      FROM p GROUP BY 1)
+SELECT g.component_uri, g.packages, g.source_package,
+       len(coalesce(k.rights_statements, [])) = 0 AND g.source_package IS NOT NULL AS backfilled,
+       CAST(CASE WHEN len(coalesce(k.rights_statements, [])) = 0 AND g.source_package IS NOT NULL
+                 THEN g.source_count ELSE len(coalesce(k.rights_statements, [])) END AS INTEGER) AS rights_count
+FROM g JOIN catalog_components k ON k.uri = g.component_uri
+"""
+
+ATTACH_INSTANCES = f"""
+WITH j AS ({JOIN_STORED_OBJECTS}),
+g AS (SELECT component_uri, count(*) AS added FROM j WHERE error IS NULL GROUP BY 1)
+SELECT g.component_uri, CAST(len(coalesce(k.instances, [])) AS INTEGER) AS existing, CAST(g.added AS INTEGER) AS added,
+       list_transform(coalesce(k.instances, []), lambda i: i.instance_type)
+         || list_transform(range(g.added), lambda x: 'digital_object') AS instance_types
+FROM g JOIN catalog_components k ON k.uri = g.component_uri
+"""
+
+BUILD_EXTERNAL_IDS = f"""
+WITH {CURRENT}
+SELECT 'accession' AS kind, url AS record, [url] AS ids, ['aurora'] AS sources FROM accessions
+UNION ALL
+SELECT 'component', identifier,
+       CASE WHEN coalesce(identifiers.aurora_package, '') <> ''
+            THEN [identifiers.archivematica_uuid, identifiers.aurora_package] ELSE [identifiers.archivematica_uuid] END,
+       CASE WHEN coalesce(identifiers.aurora_package, '') <> '' THEN ['archivematica', 'aurora']
+            ELSE ['archivematica'] END
+FROM cur WHERE origin = 'aurora'
+"""
+
+BUILD_NOTES = f"""
+WITH {DISTINCT_TRANSFERS},
+g AS (SELECT 'group' AS kind, url,
+             [x FOR x IN [{{'t': 'accessrestrict', 'v': access_restrictions}}, {{'t': 'userestrict', 'v': use_restrictions}},
+                          {{'t': 'scopecontent', 'v': description}}, {{'t': 'general_note', 'v': appraisal_note}}]
+              IF coalesce(x.v, '') <> ''] AS n
+      FROM accessions
+      UNION ALL
+      SELECT 'component', url,
+             [x FOR x IN [{{'t': 'scopecontent', 'v': metadata.internal_sender_description}}] IF coalesce(x.v, '') <> '']
+      FROM dt)
+SELECT kind, url, list_transform(n, lambda x: x.t) AS note_types, list_transform(n, lambda x: x.v) AS note_texts FROM g
+"""
+
+ALL: dict[str, str] = {
+    "split_accession_numbers": SPLIT_ACCESSION_NUMBERS,
+    "canonicalize_urls": CANONICALIZE_URLS,
+    "accession_high_water": ACCESSION_HIGH_WATER,
+    "route_by_origin": ROUTE_BY_ORIGIN,
+    "split_pending": SPLIT_PENDING,
+    "read_storage": READ_STORAGE,
+    "read_catalog": READ_CATALOG,
+    "storage_orphans": STORAGE_ORPHANS,
+    "cleanup_manifest": CLEANUP_MANIFEST,
+    "staging_leftovers": STAGING_LEFTOVERS,
+    "stalled_packages": STALLED_PACKAGES,
+    "failure_summary": FAILURE_SUMMARY,
+    "notification_volume_hourly": NOTIFICATION_VOLUME_HOURLY,
+    "package_status_report": PACKAGE_STATUS_REPORT,
+    "resubmission_report": RESUBMISSION_REPORT,
+    "read_packages": READ_PACKAGES,
+    "read_deposits": READ_DEPOSITS,
+    "describe_dates": DESCRIBE_DATES,
+    "parse_payload_oxum": PARSE_PAYLOAD_OXUM,
+    "build_languages": BUILD_LANGUAGES,
+    "build_extents": BUILD_EXTENTS,
+    "split_person_names": SPLIT_PERSON_NAMES,
+    "duplicate_agents_report": DUPLICATE_AGENTS_REPORT,
+    "agent_mentions": AGENT_MENTIONS,
+    "resolve_agents": RESOLVE_AGENTS,
+    "new_agents": NEW_AGENTS,
+    "build_agents": BUILD_AGENTS,
+    "assign_uris": ASSIGN_URIS,
+    "audit_vocabularies": AUDIT_VOCABULARIES,
+    "join_stored_objects": JOIN_STORED_OBJECTS,
+    "enrich_packages": ENRICH_PACKAGES,
+    "reference_audit": REFERENCE_AUDIT,
+    "deposit_component_preview": DEPOSIT_COMPONENT_PREVIEW,
+    "backfill_rights": BACKFILL_RIGHTS,
+    "attach_instances": ATTACH_INSTANCES,
+    "build_external_ids": BUILD_EXTERNAL_IDS,
+    "build_notes": BUILD_NOTES,
+}
