@@ -511,3 +511,254 @@ ALL: dict[str, str] = {
     "build_external_ids": BUILD_EXTERNAL_IDS,
     "build_notes": BUILD_NOTES,
 }
+
+
+# -- public ids, validation and rights ---------------------------------------------------------------
+
+# Base-57 digits, zero first, and the DNS name-space id (as hex) of version-5 UUIDs.
+ALPHABET = "23456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
+DNS_NAMESPACE_HEX = "6ba7b8109dad11d180b400c04fd430c8"
+_POWERS = "[" + ", ".join(f"{57 ** k}::UHUGEINT" for k in range(22)) + "]"
+
+
+def public_id(uri: str) -> str:
+    """Base-57 text of the version-5 UUID of ``uri`` (as a 128-bit unsigned number), 22 digits."""
+    d = f"sha1(from_hex('{DNS_NAMESPACE_HEX}') || encode({uri}))"
+    hx = (f"(substr({d}, 1, 12) || '5' || substr({d}, 14, 3) "
+          f"|| lower(printf('%x', ((('0x' || substr({d}, 17, 1))::INTEGER) & 3) | 8)) || substr({d}, 18, 15))")
+    limb = lambda i: f"('0x' || substr({hx}, {1 + 8 * i}, 8))::UBIGINT::UHUGEINT"
+    n = (f"({limb(0)} * 79228162514264337593543950336::UHUGEINT + {limb(1)} * 18446744073709551616::UHUGEINT "
+         f"+ {limb(2)} * 4294967296::UHUGEINT + {limb(3)})")
+    return (f"(CASE WHEN {uri} IS NOT NULL THEN array_to_string(list_transform(range(21, -1, -1), "
+            f"lambda k: substr('{ALPHABET}', CAST(({n} // ({_POWERS})[k + 1]) % 57 AS INTEGER) + 1, 1)), '') END)")
+
+
+MINT_PUBLIC_IDS = f"""
+SELECT uri, {public_id('uri')} AS public_id FROM catalog_components
+"""
+
+BUILD_FILE_VERSIONS = f"""
+WITH j AS ({JOIN_STORED_OBJECTS.replace('c.identifier AS package_id,', 'c.identifier AS package_id, c.origin,')})
+SELECT package_id,
+       CASE WHEN origin = 'digitization' THEN
+            [{{'file_uri': stored_uri, 'use_statement': 'aip'}},
+             {{'file_uri': 'https://images.example.org/iiif/manifests/' || {public_id('component_uri')},
+               'use_statement': 'iiif-manifest'}},
+             {{'file_uri': 'https://images.example.org/pdf/' || {public_id('component_uri')},
+               'use_statement': 'download'}}]
+            ELSE [{{'file_uri': stored_uri, 'use_statement': 'aip'}}] END AS file_versions
+FROM j WHERE error IS NULL
+"""
+
+
+def stmt_end(x: str) -> str:
+    return f"(CASE WHEN lower({x}) = 'open' THEN NULL ELSE {x} END)"
+
+
+def act_end(x: str) -> str:
+    return f"(CASE WHEN {x} = 'open' THEN NULL ELSE {x} END)"
+
+
+def bad_rights(rights: str) -> str:
+    act = (f"lambda a: a IS NULL OR a.act IS NULL OR a.grant_restriction IS NULL OR {bad_date('a.start_date')} "
+           f"OR {bad_date(act_end('a.end_date'))}")
+    stmt = (f"lambda s: s IS NULL OR s.rights_basis IS NULL OR s.rights_granted IS NULL "
+            f"OR {bad_date('s.start_date')} OR {bad_date(stmt_end('s.end_date'))} OR {bad_date('s.determination_date')} "
+            f"OR len(list_filter(coalesce(s.rights_granted, []), {act})) > 0")
+    return f"(len(list_filter(coalesce({rights}, []), {stmt})) > 0)"
+
+
+def bad_creators(creators: str) -> str:
+    return (f"(len(list_filter(coalesce({creators}, []), lambda c: c IS NULL OR c.name IS NULL OR c.type IS NULL "
+            f"OR c.type NOT IN ('person', 'organization', 'family'))) > 0)")
+
+
+def violations(fields: dict[str, str], dates: list[str], creators: str, rights: str) -> str:
+    codes = [f"CASE WHEN {expr} IS NULL THEN 'missing:{name}' END" for name, expr in fields.items()]
+    codes += [f"CASE WHEN {bad_date(fields[d])} THEN 'bad_date:{d}' END" for d in dates]
+    codes.append(f"CASE WHEN {bad_creators(creators)} THEN 'bad_creator' END")
+    codes.append(f"CASE WHEN {bad_rights(rights)} THEN 'bad_rights' END")
+    return f"list_sort(list_distinct(list_filter([{', '.join(codes)}], lambda x: x IS NOT NULL)))"
+
+
+_ACC_FIELDS = {f: f for f in ("title", "organization", "creators", "language", "accession_date", "start_date",
+                              "end_date", "extent_files", "extent_size", "description", "access_restrictions",
+                              "use_restrictions", "resource", "acquisition_type")}
+_TR_FIELDS = {f: f"metadata.{f}" for f in ("title", "source_organization", "record_creators",
+                                           "internal_sender_description", "date_start", "date_end", "language",
+                                           "payload_oxum")}
+
+ACCESSION_VIOLATIONS = violations(_ACC_FIELDS, ["accession_date", "start_date", "end_date"], "creators",
+                                  "rights_statements")
+TRANSFER_VIOLATIONS = violations(_TR_FIELDS, ["date_start", "date_end"], "metadata.record_creators",
+                                 "rights_statements")
+
+VALIDATE_RECORDS = f"""
+WITH {DISTINCT_TRANSFERS}
+SELECT 'accession' AS kind, url, {ACCESSION_VIOLATIONS} AS violations FROM accessions
+WHERE coalesce(archivesspace_identifier, '') = ''
+UNION ALL
+SELECT 'component', url, {TRANSFER_VIOLATIONS} FROM dt WHERE coalesce(archivesspace_identifier, '') = ''
+"""
+
+NORMALIZE_OPEN_DATES = f"""
+WITH {CURRENT}, {DISTINCT_TRANSFERS},
+r AS (SELECT 'transfer' AS source, url AS record, rights_statements AS l FROM dt
+      UNION ALL SELECT 'accession', url, rights_statements FROM accessions
+      UNION ALL SELECT 'package', identifier, rights_statements FROM cur),
+s AS (SELECT source, record, CAST(g.i AS INTEGER) AS spos, l[g.i] AS st
+      FROM r, LATERAL (SELECT unnest(range(1, len(l) + 1)) AS i) g WHERE l IS NOT NULL),
+a AS (SELECT source, record, spos, CAST(g.i AS INTEGER) AS apos, st.rights_granted[g.i] AS act
+      FROM s, LATERAL (SELECT unnest(range(1, len(st.rights_granted) + 1)) AS i) g WHERE st.rights_granted IS NOT NULL)
+SELECT source, record, spos, 0 AS apos, st.start_date AS start_date, st.end_date AS end_date_before,
+       {stmt_end('st.end_date')} AS end_date FROM s
+UNION ALL
+SELECT source, record, spos, apos, act.start_date, act.end_date, {act_end('act.end_date')} FROM a
+"""
+
+_TRANSFER_STATEMENTS = f"""{DISTINCT_TRANSFERS},
+s AS (SELECT url, CAST(g.i AS INTEGER) AS spos, rights_statements[g.i] AS st
+      FROM dt, LATERAL (SELECT unnest(range(1, len(rights_statements) + 1)) AS i) g
+      WHERE rights_statements IS NOT NULL)"""
+
+MAP_RIGHTS_STATEMENTS = f"""
+WITH {_TRANSFER_STATEMENTS}
+SELECT url, spos, nullif(lower(st.rights_basis), '') AS rights_type, nullif(lower(st.other_basis), '') AS other_rights_basis,
+       nullif(upper(st.jurisdiction), '') AS jurisdiction, st.copyright_status AS status, st.terms AS license_terms,
+       st.statute_citation AS statute_citation, {real_date('st.start_date')} AS start_date,
+       {real_date(stmt_end('st.end_date'))} AS end_date, {real_date('st.determination_date')} AS determination_date,
+       [st.basis_note] AS note_content, CAST(len(coalesce(st.rights_granted, [])) AS INTEGER) AS act_count
+FROM s
+"""
+
+MAP_RIGHTS_ACTS = f"""
+WITH {_TRANSFER_STATEMENTS},
+a AS (SELECT url, spos, CAST(g.i AS INTEGER) AS apos, st.rights_granted[g.i] AS act
+      FROM s, LATERAL (SELECT unnest(range(1, len(st.rights_granted) + 1)) AS i) g WHERE st.rights_granted IS NOT NULL)
+SELECT url, spos, apos, act.act AS act_type, act.grant_restriction AS restriction,
+       {real_date('act.start_date')} AS start_date, {real_date(act_end('act.end_date'))} AS end_date,
+       (act.start_date IS NOT NULL AND {real_date('act.start_date')} IS NULL)
+         OR ({act_end('act.end_date')} IS NOT NULL AND {real_date(act_end('act.end_date'))} IS NULL) AS bad_date,
+       CASE WHEN coalesce(act.granted_note, '') <> '' THEN [act.granted_note] ELSE [] END AS note_content
+FROM a
+"""
+
+DECODE_RECORDS = """
+WITH b AS (SELECT message_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+           FROM notifications WHERE body IS NOT NULL)
+SELECT message_id, NOT ok AS malformed,
+       CASE WHEN ok THEN json_extract_string(body, '$.identifier') END AS identifier,
+       CASE WHEN ok THEN json_extract_string(body, '$.origin') END AS origin,
+       CASE WHEN ok THEN json_extract_string(body, '$.identifiers.archivematica_uuid') END AS archivematica_uuid,
+       CASE WHEN NOT ok THEN body END AS raw
+FROM b
+"""
+
+RIGHTS_DIVERGENCE = f"""
+WITH {DISTINCT_TRANSFERS}, {ACCESSION_BY_KEY}
+SELECT t.url, a.url AS accession_url,
+       coalesce(t.rights_statements, []) IS NOT DISTINCT FROM coalesce(a.rights_statements, []) AS same_rights,
+       CAST(len(coalesce(t.rights_statements, [])) AS INTEGER) AS transfer_statements,
+       CAST(len(coalesce(a.rights_statements, [])) AS INTEGER) AS accession_statements
+FROM dt t JOIN ak a ON a.akey = {canon('t.accession')}
+"""
+
+_ENRICHED = f"""{CURRENT}, {TRANSFER_BY_KEY}, {ACCESSION_BY_KEY},
+e AS (SELECT c.identifier, c.created_time, c.identifiers, t.url AS t_url, t.rights_statements AS t_rights,
+             t.archivesspace_identifier AS t_id, a.akey, a.url AS a_url, a.archivesspace_identifier AS a_id,
+             a.archivesspace_group_identifier AS g_id, a.resource AS a_resource
+      FROM cur c JOIN tk t ON t.tkey = {canon('c.identifiers.aurora_package')}
+      JOIN ak a ON a.akey = {canon('t.accession')} WHERE c.origin = 'aurora')"""
+
+FIRST_PACKAGE_PER_ACCESSION = f"""
+WITH {_ENRICHED}
+SELECT akey AS accession_key,
+       arg_min(identifier, ({ts('created_time')}, identifier)) AS accession_trigger,
+       arg_min(identifier, ({ts('created_time')}, identifier)) FILTER (WHERE NOT {bad_rights('t_rights')}) AS group_trigger,
+       count(*) AS packages
+FROM e GROUP BY akey
+"""
+
+_NUMBERED = f"""{_ENRICHED},
+trig AS (SELECT akey, min(({ts('created_time')}, identifier)) AS ord FROM e GROUP BY akey),
+hw AS (SELECT coalesce(max(CAST(substr(identifier, 6) AS HUGEINT)), 0) AS hw FROM catalog_accessions
+       WHERE regexp_full_match(identifier, '[0-9]{{4}}-[0-9]+') AND substr(identifier, 1, 4) = '2024'),
+cand AS (SELECT ak.akey, trig.ord FROM ak JOIN trig USING (akey)
+         WHERE coalesce(ak.archivesspace_identifier, '') = '' AND len({ACCESSION_VIOLATIONS.replace('creators', 'ak.creators').replace('rights_statements', 'ak.rights_statements')}) = 0),
+num AS (SELECT akey, CAST(hw.hw + row_number() OVER (ORDER BY ord) AS INTEGER) AS seq FROM cand, hw)"""
+
+ASSIGN_ACCESSION_NUMBERS = f"""
+WITH {_NUMBERED}
+SELECT akey AS accession_key, seq, '2024:' || printf('%03d', seq) AS accession_number FROM num
+"""
+
+ACCESSION_NUMBERING_RUN = f"""
+WITH {_NUMBERED}
+SELECT akey AS accession_key, '2024:' || printf('%03d', seq) AS accession_number, '2024' AS id_0,
+       printf('%03d', seq) AS id_1, 30 AS process_status FROM num
+"""
+
+MERGE_IDENTIFIERS = f"""
+WITH {_ENRICHED}
+SELECT identifier AS package_id, a_url AS aurora_accession, a_id AS archivesspace_accession,
+       a_resource AS archivesspace_resource, g_id AS archivesspace_group, t_id AS archivesspace_archival_object,
+       CAST(len(coalesce(identifiers.archivesspace_digital_objects, [])) + 1 AS INTEGER) AS digital_object_count
+FROM e WHERE coalesce(a_id, '') <> '' AND coalesce(g_id, '') <> '' AND coalesce(t_id, '') <> ''
+"""
+
+_LATEST_TRANSFER = f"""{DISTINCT_TRANSFERS},
+lt AS (SELECT * FROM dt QUALIFY row_number() OVER (PARTITION BY identifier
+                                                    ORDER BY {ts('modified_time')} DESC NULLS LAST, url) = 1)"""
+
+PATCH_RECORDS = f"""
+WITH {CURRENT}, {_LATEST_TRANSFER}
+SELECT c.identifier, lt.identifier IS NOT NULL AS patched,
+       CASE WHEN lt.identifier IS NOT NULL THEN lt.url ELSE c.identifiers.aurora_package END AS aurora_package,
+       CASE WHEN lt.identifier IS NOT NULL THEN lt.archivesspace_identifier
+            ELSE c.identifiers.archivesspace_archival_object END AS archivesspace_archival_object
+FROM cur c LEFT JOIN lt ON lt.identifier = c.identifier
+"""
+
+REPLACE_RECORDS = f"""
+WITH {CURRENT}, {_LATEST_TRANSFER}
+SELECT coalesce(c.identifier, lt.identifier) AS identifier,
+       c.identifier IS NOT NULL AND lt.identifier IS NOT NULL AS replaced,
+       c.identifier IS NULL AS orphan,
+       CASE WHEN lt.identifier IS NOT NULL THEN lt.origin ELSE c.origin END AS origin,
+       CASE WHEN lt.identifier IS NOT NULL THEN lt.metadata.title ELSE c.title END AS title
+FROM cur c FULL OUTER JOIN lt ON lt.identifier = c.identifier
+"""
+
+ALL.update({
+    "mint_public_ids": MINT_PUBLIC_IDS,
+    "build_file_versions": BUILD_FILE_VERSIONS,
+    "validate_records": VALIDATE_RECORDS,
+    "normalize_open_dates": NORMALIZE_OPEN_DATES,
+    "map_rights_statements": MAP_RIGHTS_STATEMENTS,
+    "map_rights_acts": MAP_RIGHTS_ACTS,
+    "decode_records": DECODE_RECORDS,
+    "rights_divergence": RIGHTS_DIVERGENCE,
+    "first_package_per_accession": FIRST_PACKAGE_PER_ACCESSION,
+    "assign_accession_numbers": ASSIGN_ACCESSION_NUMBERS,
+    "accession_numbering_run": ACCESSION_NUMBERING_RUN,
+    "merge_identifiers": MERGE_IDENTIFIERS,
+    "patch_records": PATCH_RECORDS,
+    "replace_records": REPLACE_RECORDS,
+})
+
+DEDUP_EVENTS = """
+WITH RECURSIVE o AS (
+    SELECT message_id, dedup_id, sent_at,
+           row_number() OVER (PARTITION BY dedup_id ORDER BY sent_at, message_id) AS rn
+    FROM notifications),
+chain AS (
+    SELECT dedup_id, rn, message_id, true AS kept, sent_at AS last_kept FROM o WHERE rn = 1
+    UNION ALL
+    SELECT o.dedup_id, o.rn, o.message_id, o.sent_at - c.last_kept >= INTERVAL 5 MINUTE,
+           CASE WHEN o.sent_at - c.last_kept >= INTERVAL 5 MINUTE THEN o.sent_at ELSE c.last_kept END
+    FROM chain c JOIN o ON o.dedup_id = c.dedup_id AND o.rn = c.rn + 1)
+SELECT n.message_id, n.dedup_id, n.package_id, n.outcome, n.sent_at
+FROM chain JOIN notifications n USING (message_id) WHERE chain.kept
+"""
+
+ALL["dedup_events"] = DEDUP_EVENTS
