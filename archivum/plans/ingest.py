@@ -245,10 +245,19 @@ class IngestRun:
         allp = storage_lookup(allp, self.tables.stored_packages, F.col("identifiers.archivematica_uuid"))
         allp = component_lookup(allp, self.tables.catalog_components,
                                 F.when(~F.col("component_new"), F.col("component_ref")))
+        if self.original is not None:
+            # Rights a component had before earlier micro-batches backfilled any.
+            start = self.original.catalog_components.select(
+                F.col("uri").alias("_start_uri"),
+                F.size(F.coalesce(F.col("rights_statements"), F.array())).alias("_start_rights"))
+            allp = allp.join(start, allp["catalog_component_uri"] == start["_start_uri"], "left").drop("_start_uri")
+            rights_at_start = F.coalesce(F.col("_start_rights"), F.col("catalog_rights_count"))
+        else:
+            rights_at_start = F.col("catalog_rights_count")
         comp_exists = F.col("component_new") | F.col("catalog_component_uri").isNotNull()
         bad_pkg_rights = has_bad_rights(normalize_open_dates(F.col("rights_statements")))
         rights_block = (~F.col("is_deposit") & F.col("catalog_component_uri").isNotNull()
-                        & (F.col("catalog_rights_count") == 0) & bad_pkg_rights)
+                        & (rights_at_start == 0) & bad_pkg_rights)
         do_fail = F.col("storage_problem").isNotNull() | ~comp_exists | rights_block
         do_msg = (F.when(F.col("storage_problem") == "no_uuid", F.lit("Package has no preservation UUID"))
                   .when(F.col("storage_problem") == "storage_missing",
