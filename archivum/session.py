@@ -74,16 +74,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint so every consumer sees the same rows after task loss.
+    """Cut lineage by writing the frame as a Parquet table under the shared checkpoint folder.
 
-    The frame is persisted while the checkpoint is written, so it is computed once rather than once
-    for the action and again for the checkpoint files.
+    Every consumer then reads the same rows, also after executor loss, and later reads prune columns
+    and give adaptive execution real sizes. Each call writes a new folder of its own.
     """
-    from pyspark import StorageLevel
-
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/archivum-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
