@@ -562,3 +562,25 @@ def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
         "rights_types": F.transform(R.map_rights_statements(F.col("rights_statements")), lambda r: r["rights_type"]),
     }
     return _map(t, target, rules, defaults={"jsonmodel_type": "archival_object", "level": "file", "publish": False})
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Packages of one run per origin, route, outcome and failing stage, with how many reached a component."""
+    st = ingest_run(spark, root).stages
+    route = F.when(F.col("is_deposit"), F.lit("deposit")).otherwise(F.lit("digital_object_only"))
+    return (st.groupBy("origin", route.alias("route"), "outcome", "stage")
+            .agg(F.count(F.lit(1)).alias("packages"),
+                 F.count("component_uri").alias("with_component")))
+
+
+def accession_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Pending accessions reached by deposit packages: how many packages wait on each, the oldest one,
+    and whether the run numbers it or which violations block it."""
+    run = ingest_run(spark, root)
+    numbered = run.numbered_accessions.select("akey", F.lit(True).alias("_numbered"), "accession_number")
+    pending = run.accession_state.where(F.col("acc_pending")).join(run.triggers, "akey")
+    return (pending.join(numbered, "akey", "left")
+            .select(F.col("akey").alias("accession_key"), F.col("accession.url").alias("accession_url"),
+                    "packages", F.col("accession_trigger").alias("first_package"),
+                    F.coalesce("_numbered", F.lit(False)).alias("numbered"), "accession_number",
+                    F.col("acc_violations").alias("violations")))
