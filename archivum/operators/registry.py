@@ -27,11 +27,15 @@ def _latest_first(ts_text: Column, tie: Column) -> Column:
     return F.struct(F.coalesce(-micros, F.lit(2 ** 62)).alias("t"), tie.alias("k"))
 
 
-def current_records(packages: DataFrame) -> DataFrame:
+def current_records(packages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per identifier, the row with the latest ``modified_time`` instant; exact copies collapse.
 
-    A partial (map-side) aggregate: rows of one identifier are reduced before the shuffle.
+    A partial (map-side) aggregate: rows of one identifier are reduced before the shuffle. Pass the
+    ``columns`` a job needs so that only they are read and carried through the aggregate.
     """
+    if columns is not None:
+        keep = ["identifier", "modified_time"] + [c for c in columns if c not in ("identifier", "modified_time")]
+        packages = packages.select(*keep)
     cols = packages.columns
     order = F.struct(F.coalesce(F.unix_micros(instant(F.col("modified_time"))), F.lit(-(2 ** 62))),
                      F.col("modified_time"))

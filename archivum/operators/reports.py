@@ -18,10 +18,10 @@ from archivum.sources.tables import Tables
 
 def reference_audit(t: Tables) -> DataFrame:
     """Every dangling reference of current registry records, one row per (package, kind of reference)."""
-    cur = current_records(t.packages)
-    tkeys = transfers_by_key(t.transfers).select(F.col("_key").alias("tkey"), F.col("accession").alias("t_accession"),
+    cur = current_records(t.packages, ["origin", "identifiers"])
+    tkeys = transfers_by_key(t.transfers.select("url", "accession", "modified_time")).select(F.col("_key").alias("tkey"), F.col("accession").alias("t_accession"),
                                                  F.lit(True).alias("_t"))
-    akeys = accessions_by_key(t.accessions).select(F.col("_key").alias("akey"), F.lit(True).alias("_acc"))
+    akeys = accessions_by_key(t.accessions.select("url", "last_modified")).select(F.col("_key").alias("akey"), F.lit(True).alias("_acc"))
     matched = (cur.where(is_deposit(F.col("origin")))
                .withColumn("tkey", canonical_key(F.col("identifiers.aurora_package")))
                .join(tkeys, "tkey", "left"))
@@ -72,7 +72,7 @@ def duplicate_agents(catalog_agents: DataFrame) -> DataFrame:
 def rights_divergence(transfers: DataFrame, accessions: DataFrame) -> DataFrame:
     """Deposit transfers whose rights differ from their accession's (groups take the package's rights)."""
     tr = distinct_transfers(transfers).withColumn("akey", canonical_key(F.col("accession")))
-    acc = accessions_by_key(accessions).select(F.col("_key").alias("akey"), F.col("url").alias("accession_url"),
+    acc = accessions_by_key(accessions.select("url", "rights_statements", "last_modified")).select(F.col("_key").alias("akey"), F.col("url").alias("accession_url"),
                                                F.col("rights_statements").alias("a_rights"))
     j = tr.join(acc, "akey", "inner")
     empty = F.array().cast(transfers.schema["rights_statements"].dataType)

@@ -29,7 +29,7 @@ def catalog_records(t: Tables) -> DataFrame:
                                         F.to_json(F.struct(*t.catalog_components.columns)).alias("json"))
     accs = t.catalog_accessions.select(F.lit("accession").alias("kind"), "uri",
                                        F.to_json(F.struct(*t.catalog_accessions.columns)).alias("json"))
-    dos = (current_records(t.packages)
+    dos = (current_records(t.packages, ["identifiers"])
            .select(F.explode("identifiers.archivesspace_digital_objects").alias("uri"))
            .where(F.col("uri").isNotNull()).distinct()
            .select(F.lit("digital_object").alias("kind"), "uri",

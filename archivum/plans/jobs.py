@@ -27,6 +27,9 @@ from archivum.sources.tables import Tables
 
 _RUNS: dict = {}
 
+# Registry columns the storage and component lookups read.
+STORAGE_COLUMNS = ["origin", "created_time", "rights_statements", "identifiers"]
+
 
 def ingest_run(spark: SparkSession, root: str) -> IngestRun:
     """The shared run over ``root`` for this session (stages are computed once)."""
@@ -112,7 +115,7 @@ def build_external_ids(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     acc = t.accessions.select(F.lit("accession").alias("kind"), F.col("url").alias("record"),
                               F.array(F.col("url")).alias("ids"), F.array(F.lit("aurora")).alias("sources"))
-    cur = reg.current_records(t.packages).where(reg.is_deposit(F.col("origin")))
+    cur = reg.current_records(t.packages, ["origin", "identifiers"]).where(reg.is_deposit(F.col("origin")))
     e = rec.component_external_ids()
     comp = cur.select(F.lit("component").alias("kind"), F.col("identifier").alias("record"),
                       F.transform(e, lambda x: x["external_id"]).alias("ids"),
@@ -126,7 +129,7 @@ def normalize_open_dates(spark: SparkSession, root: str) -> DataFrame:
                                                        "rights_statements")
             .unionByName(t.accessions.select(F.lit("accession").alias("source"), F.col("url").alias("record"),
                                              "rights_statements"))
-            .unionByName(reg.current_records(t.packages).select(F.lit("package").alias("source"),
+            .unionByName(reg.current_records(t.packages, ["rights_statements"]).select(F.lit("package").alias("source"),
                                                                 F.col("identifier").alias("record"),
                                                                 "rights_statements")))
     both = recs.select("source", "record", F.arrays_zip(F.col("rights_statements").alias("raw"),
@@ -200,9 +203,9 @@ def read_packages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_deposits(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    tr = reg.transfers_by_key(t.transfers).select(F.lit("transfer").alias("kind"), F.col("_key").alias("canonical_key"),
+    tr = reg.transfers_by_key(t.transfers.select("url", "modified_time")).select(F.lit("transfer").alias("kind"), F.col("_key").alias("canonical_key"),
                                                   "url", F.col("_rows").alias("rows"))
-    ac = reg.accessions_by_key(t.accessions).select(F.lit("accession").alias("kind"), F.col("_key").alias("canonical_key"),
+    ac = reg.accessions_by_key(t.accessions.select("url", "last_modified")).select(F.lit("accession").alias("kind"), F.col("_key").alias("canonical_key"),
                                                     "url", F.col("_rows").alias("rows"))
     return tr.unionByName(ac)
 
@@ -220,7 +223,7 @@ def read_storage(spark: SparkSession, root: str) -> DataFrame:
 # -- filters and predicates --------------------------------------------------------------------------
 
 def route_by_origin(spark: SparkSession, root: str) -> DataFrame:
-    return reg.route_by_origin(reg.current_records(_t(spark, root).packages))
+    return reg.route_by_origin(reg.current_records(_t(spark, root).packages, ["origin"]))
 
 
 def split_pending(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +253,7 @@ def enrich_packages(spark: SparkSession, root: str) -> DataFrame:
 
 def join_stored_objects(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    j = reg.join_stored_objects(reg.current_records(t.packages), t.stored_packages, t.catalog_components)
+    j = reg.join_stored_objects(reg.current_records(t.packages, STORAGE_COLUMNS), t.stored_packages, t.catalog_components)
     return j.select("package_id", "stored_uri", "component_uri", "display_string", "error")
 
 
@@ -320,14 +323,14 @@ def backfill_rights(spark: SparkSession, root: str) -> DataFrame:
     from archivum.operators.linking import backfill_rights as _backfill
 
     t = _t(spark, root)
-    return _backfill(reg.current_records(t.packages), t.catalog_components)
+    return _backfill(reg.current_records(t.packages, STORAGE_COLUMNS), t.catalog_components)
 
 
 def attach_instances(spark: SparkSession, root: str) -> DataFrame:
     from archivum.operators.linking import attach_instances as _attach
 
     t = _t(spark, root)
-    j = reg.join_stored_objects(reg.current_records(t.packages), t.stored_packages, t.catalog_components)
+    j = reg.join_stored_objects(reg.current_records(t.packages, STORAGE_COLUMNS), t.stored_packages, t.catalog_components)
     return _attach(j.where(F.col("error").isNull()), t.catalog_components)
 
 
@@ -421,7 +424,7 @@ def build_digital_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def build_file_versions(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    j = reg.join_stored_objects(reg.current_records(t.packages), t.stored_packages, t.catalog_components)
+    j = reg.join_stored_objects(reg.current_records(t.packages, STORAGE_COLUMNS), t.stored_packages, t.catalog_components)
     ok = j.where(F.col("error").isNull())
     return ok.select("package_id", rec.file_versions(F.col("stored_uri"), F.col("origin"), F.col("component_uri"),
                                                      DEFAULT).alias("file_versions"))
@@ -470,7 +473,7 @@ def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
 
 def cleanup_manifest(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    cur = reg.current_records(t.packages).select(F.col("identifier").alias("package_id"), "origin")
+    cur = reg.current_records(t.packages, ["origin"]).select(F.col("identifier").alias("package_id"), "origin")
     return sto.cleanup_manifest(cur, t.origin_paths, DEFAULT.staging_bucket).select("package_id", "bucket",
                                                                                   "config_key", "key")
 

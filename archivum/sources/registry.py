@@ -13,7 +13,7 @@ def read_requested(packages: DataFrame, requested: DataFrame) -> DataFrame:
     and how many distinct versions it has. Requested ids are joined before anything else is read, so
     only the requested registry rows are reduced."""
     wanted = packages.join(requested.select("identifier").distinct(), "identifier", "left_semi")
-    cur = current_records(wanted)
+    cur = current_records(wanted, ["origin", "title", "organization", "created_time"])
     versions = record_versions(wanted).select("identifier", "versions")
     j = (requested.select("identifier").distinct()
          .join(cur, "identifier", "left").join(versions, "identifier", "left"))
