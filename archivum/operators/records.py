@@ -22,7 +22,7 @@ from archivum.functions.notes import (
 )
 from archivum.functions.public_id import public_id
 from archivum.functions.rights import map_rights_statements
-from archivum.functions.text import blank_to_null, parse_payload_oxum, split_accession_number
+from archivum.functions.text import parse_payload_oxum, split_accession_number
 
 LINKED_DDL = "array<struct<role:string,relator:string,ref:string>>"
 INSTANCES_DDL = "array<struct<instance_type:string,jsonmodel_type:string,digital_object:struct<ref:string>>>"
@@ -166,8 +166,3 @@ def flat_extents(record: str) -> list[Column]:
 def frame_of(df: DataFrame, record_col: str) -> DataFrame:
     return df.select(f"{record_col}.*")
 
-
-__all__ = [
-    "accession_record", "group_record", "component_record", "digital_object_record", "file_versions",
-    "flat_dates", "flat_extents", "frame_of", "group_notes", "component_external_ids", "blank_to_null",
-]

@@ -32,12 +32,15 @@ STORAGE_COLUMNS = ["origin", "created_time", "rights_statements", "identifiers"]
 
 
 def ingest_run(spark: SparkSession, root: str) -> IngestRun:
-    """The shared run over ``root`` for this session (stages are computed once)."""
+    """The shared run over ``root`` for this session (stages are computed once per live session)."""
     key = (id(spark), root)
-    run = _RUNS.get(key)
-    if run is None:
-        run = IngestRun(Tables(spark, root), DEFAULT)
-        _RUNS[key] = run
+    cached = _RUNS.get(key)
+    if cached is not None:
+        session, run = cached
+        if session is spark and spark.sparkContext._jsc is not None:
+            return run
+    run = IngestRun(Tables(spark, root), DEFAULT)
+    _RUNS[key] = (spark, run)
     return run
 
 
