@@ -44,6 +44,22 @@ def ingest_run(spark: SparkSession, root: str) -> IngestRun:
     return run
 
 
+_WRITTEN: dict = {}
+
+
+def written_run(spark: SparkSession, root: str) -> IngestRun:
+    """The shared run, with every output route written once to a fresh folder under the shared
+    checkpoint folder (catalog appends, component rewrites, write-backs, quarantine, events, cleanup)."""
+    from archivum.plans.runs import write_run
+    from archivum.sources.store import scratch_root
+
+    run = ingest_run(spark, root)
+    if _WRITTEN.get((id(spark), root)) is not run:
+        write_run(run, scratch_root(spark, "ingest_run"))
+        _WRITTEN[(id(spark), root)] = run
+    return run
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -245,7 +261,7 @@ def audit_vocabularies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_run(spark, root).quarantine
+    return written_run(spark, root).quarantine
 
 
 # -- joins and lookups -------------------------------------------------------------------------------
@@ -306,6 +322,12 @@ def agent_resolution_run(spark: SparkSession, root: str) -> DataFrame:
     named = resolved.where(F.length("name") > 0)
     known = named.where(F.col("tier") != "none").select(F.col("type").alias("agent_type"), "name", "tier", "agent_uri")
     new = ag.assign_agent_uris(named.where(F.col("tier") == "none").select("type", "name"), t.catalog_agents)
+    from archivum.sources.store import scratch_root, write_batch
+
+    catalog_rows = new.select(F.col("agent_uri").alias("uri"), "type", F.col("name").alias("title"),
+                              F.lit(DEFAULT.as_of).cast("timestamp").alias("system_mtime"),
+                              F.lit(True).alias("indexed"))
+    write_batch(catalog_rows, f"{scratch_root(spark, 'agent_resolution')}/catalog_agents", "run")
     return known.unionByName(new.select(F.col("type").alias("agent_type"), "name", F.lit("new").alias("tier"),
                                         "agent_uri"))
 
@@ -354,7 +376,7 @@ def assign_accession_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accession_numbering_run(spark: SparkSession, root: str) -> DataFrame:
-    run = ingest_run(spark, root)
+    run = written_run(spark, root)
     n = run.numbered_accessions
     p = T.split_accession_number(F.col("accession_number"))
     return n.select(F.col("akey").alias("accession_key"), "accession_number", p["id_0"].alias("id_0"),
@@ -442,13 +464,13 @@ def merge_identifiers(spark: SparkSession, root: str) -> DataFrame:
 # -- write-backs -------------------------------------------------------------------------------------
 
 def accession_writeback(spark: SparkSession, root: str) -> DataFrame:
-    w = ingest_run(spark, root).accession_writeback
+    w = written_run(spark, root).accession_writeback
     return w.select("url", "accession_written", "group_written", "accession_number", "process_status",
                     "archivesspace_identifier", "archivesspace_group_identifier")
 
 
 def package_writeback(spark: SparkSession, root: str) -> DataFrame:
-    run = ingest_run(spark, root)
+    run = written_run(spark, root)
     s = run.settings
     st = run.stages
     ok = F.col("outcome") == "SUCCESS"
@@ -459,19 +481,19 @@ def package_writeback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_sync(spark: SparkSession, root: str) -> DataFrame:
-    p = ingest_run(spark, root).registry_patch
+    p = written_run(spark, root).registry_patch
     return p.select(F.col("identifier").alias("package_id"), "patched",
                     F.size(F.coalesce(F.col("identifiers.archivesspace_digital_objects"), F.array())).cast("int")
                     .alias("digital_object_count"))
 
 
 def catalog_component_update(spark: SparkSession, root: str) -> DataFrame:
-    u = ingest_run(spark, root).component_updates
+    u = written_run(spark, root).component_updates
     return u.select("component_uri", "instances_added", "instance_count", "rights_backfilled", "rights_count")
 
 
 def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_run(spark, root).events
+    return written_run(spark, root).events
 
 
 def cleanup_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -481,6 +503,15 @@ def cleanup_manifest(spark: SparkSession, root: str) -> DataFrame:
                                                                                   "config_key", "key")
 
 
+def cleanup_manifest_written(spark: SparkSession, root: str) -> DataFrame:
+    """The staging cleanup manifest, written as a committed table; nothing is deleted."""
+    from archivum.sources.store import read_committed, scratch_root, write_batch
+
+    table = f"{scratch_root(spark, 'cleanup_manifest')}/manifest"
+    write_batch(cleanup_manifest(spark, root), table, "run")
+    return read_committed(spark, table).drop("batch_id")
+
+
 def staging_leftovers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sto.staging_leftovers(t.staged_objects, cleanup_manifest(spark, root))
