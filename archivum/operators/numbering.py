@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from archivum.functions.dates import instant
 from archivum.functions.rights import has_bad_rights, normalize_open_dates
 from archivum.functions.text import uri_number
+from archivum.operators.storage import bounded_broadcast
 from archivum.session import materialize
 
+# Per-partition offset tables up to this many rows are broadcast to every task.
+OFFSET_ROW_LIMIT = 1_000_000
+
 _IDENTIFIER = r"^([0-9]{4})-([0-9]+)$"
 
 
@@ -49,7 +53,9 @@ def sequence_numbers(df: DataFrame, order_cols: list, group_cols: list | None =
     are range-partitioned and sorted, each partition is tagged with its id and a per-partition row id,
     the result is checkpointed (so recomputation after task loss cannot renumber), and every partition
     adds the number of earlier rows of the same group. The offset table has at most one row per
-    (partition, group) pair, which is what gets broadcast. Order columns must be unique within a group.
+    (partition, group) pair, about as many rows as partitions plus groups; it is broadcast only when
+    its counted size is within the broadcast bound, and joined by shuffle otherwise (many groups).
+    Order columns must be unique within a group.
     """
     group_cols = list(group_cols or [])
     keys = [*group_cols, *order_cols]
@@ -60,7 +66,7 @@ def sequence_numbers(df: DataFrame, order_cols: list, group_cols: list | None =
     counts = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
     offsets = counts.withColumn("_off", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
-    joined = tagged.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
+    joined = tagged.join(bounded_broadcast(offsets, OFFSET_ROW_LIMIT), ["_pid", *group_cols], "inner")
     return (joined.withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1))
             .drop("_pid", "_mid", "_first", "_off"))
 
