@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from archivum.functions.text import first_line
+from archivum.session import materialize
+
+# A missing sent_at orders as the earliest representable microsecond, before every real time.
+_EARLIEST_MICROS = -(2 ** 63) // 1000
 
 
 def first_delivery(notifications: DataFrame) -> DataFrame:
@@ -66,25 +70,49 @@ def hourly_volume(kept: DataFrame) -> DataFrame:
 
 
 def dedup_within_horizon_batch(notifications: DataFrame, horizon_minutes: int) -> DataFrame:
-    """Batch form of horizon dedup: per dedup id, keep the first delivery and each later one that comes
-    at least ``horizon`` after the previously kept one.
+    """Batch form of horizon dedup: per dedup id, keep the first delivery in (sent_at, message_id)
+    order and each later one that comes at least ``horizon`` after the previously kept one.
+
+    The rule is a chain (each kept row decides the next), yet one id may hold a large share of all
+    rows, so no id is gathered into one task:
+
+    1. rows are numbered 1..n within their id, in (sent_at, message_id) order;
+    2. each row's successor, the first row at least the horizon later, is its rank among the id's
+       rows mixed with probes at ``sent_at + horizon`` (a probe counts the rows strictly before it);
+    3. the kept rows are the successor chain from row 1, found by pointer doubling: after round k the
+       kept set holds the first 2^k chain members and the jump table skips 2^k links.
 
-    Rows of one id are grouped with ``applyInPandas`` only as their (id, time, message id) keys; the
-    chain rule is sequential within an id, and a group holds only redeliveries of one message.
+    Rounds = ceil(log2(largest id)); each is a shuffle join on (id, row number), which spreads a hot
+    id over all tasks, and each round's tables are written out to cut lineage. A missing ``sent_at``
+    sorts before every time, as in the streaming form.
     """
-    import pandas as pd
-
-    keys = notifications.select("dedup_id", "sent_at", "message_id")
-    horizon = pd.Timedelta(minutes=horizon_minutes)
-
-    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["sent_at", "message_id"], kind="mergesort")
-        kept, last = [], None
-        for mid, ts in zip(pdf["message_id"], pdf["sent_at"]):
-            if last is None or ts - last >= horizon:
-                kept.append(mid)
-                last = ts
-        return pd.DataFrame({"message_id": kept})
-
-    ids = keys.groupBy("dedup_id").applyInPandas(keep, schema="message_id string")
-    return notifications.join(ids, "message_id", "left_semi")
+    from archivum.operators.numbering import sequence_numbers
+
+    if horizon_minutes <= 0:
+        return notifications
+    horizon_us = horizon_minutes * 60 * 1_000_000
+    # Null ids form one group of their own, like grouping does; the tag keeps them apart from ids.
+    key = F.coalesce(F.concat(F.lit("v"), F.col("dedup_id")), F.lit("n"))
+    t = F.coalesce(F.unix_micros(F.col("sent_at")), F.lit(_EARLIEST_MICROS))
+    rows = notifications.withColumn("_k", key).withColumn("_t", t)
+    numbered = materialize(sequence_numbers(rows, ["_t", "message_id"], group_cols=["_k"], name="_i"))
+
+    data = numbered.select("_k", "_t", F.lit(1).alias("_kind"), "_i")
+    probes = numbered.select("_k", (F.col("_t") + F.lit(horizon_us)).alias("_t"), F.lit(0).alias("_kind"), "_i")
+    ranked = sequence_numbers(data.unionByName(probes), ["_t", "_kind", "_i"], group_cols=["_k"], name="_pos")
+    # Probes come in row order, so i - 1 of the rows before probe i are probes; the rest are data rows.
+    targets = numbered.select("_k", F.col("_i").alias("_next"))
+    jump = materialize(ranked.where(F.col("_kind") == 0)
+                       .select("_k", "_i", (F.col("_pos") - F.col("_i") + F.lit(1)).alias("_next"))
+                       .join(targets, ["_k", "_next"], "inner"))
+
+    largest = numbered.agg(F.max("_i")).first()[0] or 0
+    rounds = max(0, int(largest) - 1).bit_length()
+    kept = numbered.where(F.col("_i") == 1).select("_k", "_i")
+    for r in range(rounds):
+        step = kept.join(jump, ["_k", "_i"], "inner").select("_k", F.col("_next").alias("_i"))
+        kept = materialize(kept.unionByName(step))
+        if r + 1 < rounds:
+            far = jump.select("_k", F.col("_i").alias("_next"), F.col("_next").alias("_far"))
+            jump = materialize(jump.join(far, ["_k", "_next"], "inner").select("_k", "_i", F.col("_far").alias("_next")))
+    return numbered.join(kept, ["_k", "_i"], "left_semi").drop("_k", "_t", "_i")
