@@ -66,9 +66,13 @@ def sequence_numbers(df: DataFrame, order_cols: list, group_cols: list | None =
     counts = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
     offsets = counts.withColumn("_off", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
-    joined = tagged.join(bounded_broadcast(offsets, OFFSET_ROW_LIMIT), ["_pid", *group_cols], "inner")
+    # Group values may be null; such rows are numbered as one group of their own, not dropped.
+    side = offsets.select(F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_og{i}") for i, c in enumerate(group_cols)],
+                          "_first", "_off")
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(f"_og{i}")) for i, c in enumerate(group_cols)]
+    joined = tagged.join(bounded_broadcast(side, OFFSET_ROW_LIMIT), cond, "inner")
     return (joined.withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1))
-            .drop("_pid", "_mid", "_first", "_off"))
+            .drop("_pid", "_mid", "_first", "_off", "_opid", *[f"_og{i}" for i in range(len(group_cols))]))
 
 
 def route_max(uris: DataFrame, uri_col: str, route_prefix: str) -> int:

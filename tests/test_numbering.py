@@ -35,3 +35,17 @@ def test_high_water_numeric_and_filtered(spark):
                                "uri string, identifier string, title string, system_mtime timestamp")
     got = {r["year"]: (r["high_water"], r["identifiers"]) for r in accession_high_water(df).collect()}
     assert got == {2024: (1000, 3), 2023: (5, 1)}
+
+
+def test_sequence_numbers_keep_rows_of_a_null_group(spark):
+    rows = [(None if i % 4 == 0 else f"g{i % 2}", f"k{i:03d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, k string").repartition(7)
+    out = sequence_numbers(df, ["k"], group_cols=["g"], name="n").collect()
+    assert len(out) == 200
+    by_group: dict = {}
+    for r in out:
+        by_group.setdefault(r["g"], []).append((r["k"], r["n"]))
+    for pairs in by_group.values():
+        pairs.sort()
+        assert [n for _, n in pairs] == list(range(1, len(pairs) + 1))
+    assert len(by_group[None]) == 50
