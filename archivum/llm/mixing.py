@@ -9,12 +9,13 @@ from archivum.llm.frames import pack, text_of, unpack
 from archivum.operators.numbering import sequence_numbers
 from archivum.session import materialize
 
-# A word is a run of characters other than ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are what ASCII white space separates.
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+    # Splitting takes linear time; counting the matches of a pattern copies the text for each of them.
+    return F.size(F.array_remove(F.split(text, SPACE), "")).cast("bigint")
 
 
 def _draw(seed: int) -> Column:
