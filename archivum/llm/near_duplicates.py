@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from archivum.llm.frames import pack, row_number_in_storage, text_of, unpack
-from archivum.llm.shingles import gram_set, mix, shared_buckets, shingles, similarity_classes
+from archivum.llm.shingles import mix, shingles, similar_text_classes
 from archivum.session import materialize
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -98,11 +98,7 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, bands: in
     texts = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"),
                               text_of().alias("text")).withColumn("key", text_key(F.col("text")))
     signed = materialize(texts.select("row_id", "doc_id", "key", _buckets(bands, rows).alias("buckets")))
-    shared = shared_buckets(signed.groupBy("key").agg(F.any_value("buckets").alias("buckets")))
-    wanted = materialize(shared.select("key").distinct())
-    sets = materialize(texts.join(wanted, "key", "left_semi").select("key", gram_set("text").alias("grams"))
-                       .groupBy("key").agg(F.any_value("grams").alias("grams")))
-    classes = similarity_classes(shared, sets, threshold)
+    classes = similar_text_classes(signed, texts.select("key", "text"), threshold)
     placed = materialize(signed.select("row_id", "doc_id", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", F.coalesce("component", "key").alias("class")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")

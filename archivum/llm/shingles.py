@@ -121,3 +121,16 @@ def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) ->
         links = found if links is None else links.union(found)
         classes = materialize(connected_components(links))
         turn += 1
+
+
+def similar_text_classes(signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(``key``, ``component``) for texts that are similar to others.
+
+    ``signed`` has ``key`` and ``buckets``, ``texts`` has ``key`` and ``text``; both may repeat a key. Only texts
+    that share a bucket with another one are read again and compared.
+    """
+    shared = shared_buckets(signed.groupBy("key").agg(F.any_value("buckets").alias("buckets")))
+    wanted = materialize(shared.select("key").distinct())
+    sets = materialize(texts.join(wanted, "key", "left_semi").select("key", gram_set("text").alias("grams"))
+                       .groupBy("key").agg(F.any_value("grams").alias("grams")))
+    return similarity_classes(shared, sets, threshold)
