@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of, unpack
+from archivum.llm.frames import join_ids, pack, row_number_in_storage, text_of, unpack
 from archivum.session import materialize
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -88,8 +88,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, one_in: int = 2
     anchors = materialize(items.where(F.size("words") < WINDOW)
                           .select(F.size("words").alias("length"), anchor.alias("a")).select("length", "a.*").distinct())
 
-    texts = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"),
-                              F.xxhash64("row.text").alias("key"), words(text_of()).alias("words"))
+    stored = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"), text_of().alias("text"))
+    texts = stored.select("row_id", "doc_id", F.xxhash64("text").alias("key"), words(F.col("text")).alias("words"))
     scanned = materialize(with_fingerprints(texts).select("row_id", "doc_id", "key", F.size("words").alias("n_words"), "prints"))
     at = F.col("v").bitwiseAND(F.lit(0xFFFFFFFF))
     starts = (scanned.select("row_id", "key", "n_words", F.explode("prints").alias("v"))
@@ -103,7 +103,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, one_in: int = 2
         starts = starts.union(found.select("row_id", "key", F.struct("start", "length").alias("s")))
     seeds = materialize(starts.groupBy("key").agg(F.min("row_id").alias("first_row"), F.collect_set("s").alias("starts")))
 
-    compared = (texts.join(seeds.drop("key"), F.col("row_id") == F.col("first_row"))
+    near = join_ids(stored, seeds.select(F.col("first_row").alias("row_id")), "row_id", "left_semi")
+    compared = (near.join(seeds, F.col("row_id") == F.col("first_row")).select("key", "starts", words(F.col("text")).alias("words"))
                 .select("key", F.explode(_passages(F.col("starts"))).alias("p")).select("key", "p.*"))
     hits = materialize(compared.join(passages.select("passage").distinct(), "passage"))
     spans = hits.groupBy("key").agg(F.array_sort(F.collect_set(
@@ -122,4 +123,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The documents that aren't contaminated, with all their columns; see ``find_contamination``."""
     leaked = materialize(find_contamination(docs, benchmark, **options).where("contaminated").select("row_id"))
     numbered = pack(docs).withColumn("row_id", row_number_in_storage())
-    return unpack(numbered.join(leaked, "row_id", "left_anti"), docs.columns)
+    return unpack(join_ids(numbered, leaked, "row_id", "left_anti"), docs.columns)

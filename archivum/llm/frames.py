@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from archivum.session import ensure_checkpoint_dir
 
 
+BROADCAST_IDS = 1_000_000
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -40,6 +43,14 @@ def row_number_in_storage() -> Column:
     return F.monotonically_increasing_id()
 
 
+def join_ids(df: DataFrame, ids: DataFrame, name: str, how: str) -> DataFrame:
+    """Semi- or anti-join ``df`` with a stored table of 64-bit ids.
+
+    Up to BROADCAST_IDS ids (8 MB) go to every task, so wide rows stay where they are; more are joined by shuffle.
+    """
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, name, how)
+
+
 def new_folder(spark: SparkSession, kind: str) -> str:
     """The path of a folder, not made yet, in the storage that all executors share."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of, unpack
+from archivum.llm.frames import join_ids, pack, row_number_in_storage, text_of, unpack
 from archivum.llm.shingles import mix, shingles, similar_text_classes
 from archivum.session import materialize
 
@@ -111,4 +111,4 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents with all their columns, one of each class; see ``near_duplicate_classes``."""
     dropped = materialize(near_duplicate_classes(docs, **options).where("not kept").select("row_id"))
     numbered = pack(docs).withColumn("row_id", row_number_in_storage())
-    return unpack(numbered.join(dropped, "row_id", "left_anti"), docs.columns)
+    return unpack(join_ids(numbered, dropped, "row_id", "left_anti"), docs.columns)

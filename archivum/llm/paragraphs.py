@@ -53,8 +53,8 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
 
     Null and empty texts have no paragraphs. ``row_id`` needs input that is read from storage.
     """
-    lines = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"),
-                              F.posexplode(F.split(text_of(), "\n")).alias("paragraph", "line"))
+    numbered = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"), text_of().alias("whole"))
+    lines = numbered.select("row_id", "doc_id", F.posexplode(F.split("whole", "\n")).alias("paragraph", "line"))
     text = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
     lines = (lines.select("row_id", "doc_id", "paragraph", text.alias("text"))
              .where(F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) >= min_words - 1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from archivum.llm.components import connected_components
+from archivum.llm.frames import join_ids
 from archivum.session import materialize
 
 WORDS = 5
@@ -76,15 +77,15 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 def candidate_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of members of one bucket that are in different classes so far.
 
-    Each member meets the first and the last of its bucket in an order that differs between turns, never all
-    others. So pairs grow in proportion to rows, and a bucket of any size is reduced before it is shuffled.
+    Each member meets a few partners that are drawn anew for its bucket in every turn, never all others. So pairs
+    grow in proportion to rows, and a bucket of any size is reduced before it is shuffled. The first turn joins
+    most of a bucket through two partners; later ones have few rows left and draw sixteen.
     """
-    rows = (shared.join(classes, "key", "left")
-            .select("bucket", "key", F.coalesce("component", "key").alias("class")))
-    member = F.struct(F.xxhash64("key", F.lit(turn)).alias("order"), "key", "class")
-    ends = (rows.groupBy("bucket").agg(F.min(member).alias("first"), F.max(member).alias("last"),
-                                       F.min("class").alias("low"), F.max("class").alias("high"))
-            .where("low < high").select("bucket", F.array("first", "last").alias("ends")))
+    rows = shared.join(classes, "key").select("bucket", "key", F.col("component").alias("class"))
+    drawn = [F.min(F.struct(F.xxhash64("key", F.lit(100 * turn + i)).alias("order"), "key", "class")).alias(f"end{i}")
+             for i in range(2 if turn == 0 else 16)]
+    mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), *drawn).where("low < high")
+    ends = mixed.select("bucket", F.array(*[f"end{i}" for i in range(len(drawn))]).alias("ends"))
     met = rows.join(ends, "bucket").select("key", "class", F.explode("ends").alias("end"))
     return (met.where("class <> end.class")
             .select(F.least("key", "end.key").alias("a"), F.greatest("key", "end.key").alias("b")).distinct())
@@ -110,16 +111,19 @@ def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) ->
     Turns go on, each with other partners in every bucket that still holds several classes, until one finds
     no further link.
     """
-    spark = shared.sparkSession
-    links = classes = None
+    classes = shared.select("key", F.col("key").alias("component")).distinct()
     turn = 0
     while True:
-        known = classes if classes is not None else spark.createDataFrame([], "key bigint, component bigint")
-        found = materialize(similar_pairs(candidate_pairs(shared, known, turn), sets, threshold).select("a", "b"))
-        if classes is not None and found.isEmpty():
+        classes = materialize(classes)
+        found = materialize(similar_pairs(candidate_pairs(shared, classes, turn), sets, threshold))
+        if found.isEmpty():
             return classes
-        links = found if links is None else links.union(found)
-        classes = materialize(connected_components(links))
+        # Later turns link few classes, so only those are grouped anew.
+        of = classes.select(F.col("key").alias("a"), F.col("component").alias("left"))
+        to = classes.select(F.col("key").alias("b"), F.col("component").alias("right"))
+        merged = connected_components(found.join(of, "a").join(to, "b").select(F.col("left").alias("a"), F.col("right").alias("b")))
+        merged = merged.select(F.col("key").alias("component"), F.col("component").alias("into"))
+        classes = classes.join(merged, "component", "left").select("key", F.coalesce("into", "component").alias("component"))
         turn += 1
 
 
@@ -131,6 +135,6 @@ def similar_text_classes(signed: DataFrame, texts: DataFrame, threshold: float)
     """
     shared = shared_buckets(signed.groupBy("key").agg(F.any_value("buckets").alias("buckets")))
     wanted = materialize(shared.select("key").distinct())
-    sets = materialize(texts.join(wanted, "key", "left_semi").select("key", gram_set("text").alias("grams"))
+    sets = materialize(join_ids(texts, wanted, "key", "left_semi").select("key", gram_set("text").alias("grams"))
                        .groupBy("key").agg(F.any_value("grams").alias("grams")))
     return similarity_classes(shared, sets, threshold)
