@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from archivum.llm.components import connected_components
-from archivum.llm.frames import join_ids
+from archivum.llm.frames import BROADCAST_IDS, join_ids
 from archivum.session import materialize
 
 WORDS = 5
@@ -60,10 +60,10 @@ def gram_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """(``bucket``, ``key``) for buckets that hold several of the rows (``key``, ``buckets``: an array).
+    """(``bucket``, ``key``, ``close``) for buckets that hold several of the rows (``key``, ``buckets``: an array).
 
-    Each bucket also appears joined with the next one of the array: a crowd whose members have only a common
-    passage in common falls apart there, while close copies stay together.
+    Each bucket also appears joined with the next one of the array, marked ``close``: a crowd whose members have
+    only a passage in common falls apart there, while close copies stay together.
     """
     following = F.concat(F.slice("buckets", 2, F.size("buckets")), F.slice("buckets", 1, 1))
     rows = members.where(F.size("buckets") > 0).select(
@@ -71,7 +71,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     rows = rows.select("key", F.col("b.one").alias("bucket"), F.xxhash64("b.one", "b.two").alias("narrow"))
     several = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     rows = materialize(rows.join(several, "bucket"))
-    return rows.select("bucket", "key").union(rows.select("narrow", "key"))
+    return rows.select("bucket", "key", F.lit(False).alias("close")).union(rows.select("narrow", "key", F.lit(True)))
 
 
 def candidate_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
@@ -79,11 +79,11 @@ def candidate_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFra
 
     Each member meets a few partners that are drawn anew for its bucket in every turn, never all others. So pairs
     grow in proportion to rows, and a bucket of any size is reduced before it is shuffled. The first turn joins
-    most of a bucket through two partners; later ones have few rows left and draw sixteen.
+    most of a bucket through two partners; later ones look at close buckets only and draw one.
     """
-    rows = shared.join(classes, "key").select("bucket", "key", F.col("component").alias("class"))
+    rows = (shared if turn == 0 else shared.where("close")).join(classes, "key").select("bucket", "key", F.col("component").alias("class"))
     drawn = [F.min(F.struct(F.xxhash64("key", F.lit(100 * turn + i)).alias("order"), "key", "class")).alias(f"end{i}")
-             for i in range(2 if turn == 0 else 16)]
+             for i in range(2 if turn == 0 else 1)]
     mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), *drawn).where("low < high")
     ends = mixed.select("bucket", F.array(*[f"end{i}" for i in range(len(drawn))]).alias("ends"))
     met = rows.join(ends, "bucket").select("key", "class", F.explode("ends").alias("end"))
@@ -99,9 +99,12 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
             yield pd.Series([jaccard(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32))
                              for a, b in zip(left, right, strict=True)], dtype="float64")
 
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b")
-            .select("a", "b", similarity("left", "right").alias("similarity"))
+    # Sets are wide. If the pairs are few they go to the sets, and only sets in pairs are shuffled.
+    pairs = materialize(pairs)
+    ends = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
+    left = sets.join(ends, F.col("key") == F.col("a")).select("a", "b", F.col("grams").alias("left"))
+    right = sets.join(ends, F.col("key") == F.col("b")).select("a", "b", F.col("grams").alias("right"))
+    return (left.join(right, ["a", "b"]).select("a", "b", similarity("left", "right").alias("similarity"))
             .where(F.col("similarity") >= threshold))
 
 
