@@ -124,8 +124,9 @@ def assign_agent_uris(new_pairs: DataFrame, catalog_agents: DataFrame) -> DataFr
     """Number new agents per route after the route's largest existing number, gap-free."""
     from archivum.operators.numbering import sequence_numbers
 
-    with_route = new_pairs.withColumn("route", route_of(F.col("type")))
-    ranked = sequence_numbers(with_route, ["name"], group_cols=["route"], name="_rank")
+    # Empty names come last, so the numbers of the others don't depend on whether they are included.
+    with_route = new_pairs.withColumn("route", route_of(F.col("type"))).withColumn("_unnamed", F.col("name") == "")
+    ranked = sequence_numbers(with_route, ["_unnamed", "name"], group_cols=["route"], name="_rank").drop("_unnamed")
     maxima = route_maxima(catalog_agents)
     return (ranked.join(F.broadcast(maxima), "route", "left")
             .withColumn("n", F.col("existing_max") + F.col("_rank"))

@@ -18,12 +18,14 @@ _IDENTIFIER = r"^([0-9]{4})-([0-9]+)$"
 
 
 def accession_high_water(catalog_accessions: DataFrame) -> DataFrame:
-    """Highest sequence per year among ``YYYY-NNN`` identifiers, compared as numbers."""
+    """Highest sequence per year among ``YYYY-NNN`` identifiers, compared as numbers.
+
+    Sequences beyond the integer range are typing errors and don't raise the mark."""
     ok = catalog_accessions.where(F.col("identifier").rlike(_IDENTIFIER))
     return (ok.select(F.regexp_extract("identifier", _IDENTIFIER, 1).cast("int").alias("year"),
                       F.regexp_extract("identifier", _IDENTIFIER, 2).cast("decimal(38,0)").alias("seq"))
             .groupBy("year")
-            .agg(F.max("seq").cast("int").alias("high_water"), F.count(F.lit(1)).alias("identifiers")))
+            .agg(F.max(F.when(F.col("seq") < 2**31, F.col("seq"))).cast("int").alias("high_water"), F.count(F.lit(1)).alias("identifiers")))
 
 
 def trigger_order(created_col: str = "created_time", id_col: str = "identifier"):

@@ -398,14 +398,13 @@ class IngestRun:
         agg = dos.groupBy("component_uri").agg(
             F.count(F.lit(1)).cast("int").alias("instances_added"),
             F.array_sort(F.collect_list(F.struct(F.col("ord"), inst.alias("i")))).alias("_new"),
-            F.max(nondeposit.cast("int")).alias("_any_other"),
             F.min_by(F.col("rights_statements"), F.when(nondeposit & has_rights, F.col("ord"))).alias("_rights"),
         )
         comps = self.tables.catalog_components
         joined = agg.join(comps, agg["component_uri"] == comps["uri"], "left")
         existing_n = F.size(F.coalesce(comps["instances"], F.array()))
         own_rights = F.size(F.coalesce(comps["rights_statements"], F.array()))
-        backfill = (own_rights == 0) & (F.col("_any_other") == 1)
+        backfill = (own_rights == 0) & F.col("_rights").isNotNull()
         return joined.select(
             "component_uri", "instances_added",
             (existing_n + F.col("instances_added")).cast("int").alias("instance_count"),

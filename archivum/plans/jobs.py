@@ -1,7 +1,7 @@
 """Named jobs over a folder of input tables: each takes ``(spark, tables_root)`` and returns a DataFrame.
 
 Standardization, lookup and report jobs read only the tables they need. Jobs about one ingest run
-share one ``IngestRun`` per (session, root), so its checkpointed stage table is computed once.
+share one ``IngestRun`` until the tables change, so its stage tables are computed once.
 """
 
 from __future__ import annotations
@@ -31,16 +31,20 @@ _RUNS: dict = {}
 STORAGE_COLUMNS = ["origin", "created_time", "rights_statements", "identifiers"]
 
 
+def tables_state(spark: SparkSession, root: str) -> tuple:
+    """A fingerprint of the files under ``root`` (names, sizes, times); their content isn't read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(root).select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def ingest_run(spark: SparkSession, root: str) -> IngestRun:
-    """The shared run over ``root`` for this session (stages are computed once per live session)."""
-    key = (id(spark), root)
-    cached = _RUNS.get(key)
-    if cached is not None:
-        session, run = cached
-        if session is spark and spark.sparkContext._jsc is not None:
-            return run
-    run = IngestRun(Tables(spark, root), DEFAULT)
-    _RUNS[key] = (spark, run)
+    """The run over the tables as they are now; jobs share it for as long as no file under ``root`` changes."""
+    state = tables_state(spark, root)
+    session, seen, run = _RUNS.get((id(spark), root), (None, None, None))
+    if session is not spark or seen != state:
+        run = IngestRun(Tables(spark, root), DEFAULT)
+        _RUNS[id(spark), root] = (spark, state, run)
     return run
 
 

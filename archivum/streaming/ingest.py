@@ -102,12 +102,12 @@ class OverlayTables(Tables):
         return None if rows is None else rows.select(F.col("record.uri").alias("u"))
 
 
-def package_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Registry packages as a file stream with the declared schema."""
-    return (spark.readStream.schema(schemas.PACKAGES)
-            .option("pathGlobFilter", "packages*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(root))
+def package_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Registry packages as a stream of files, or of folders of files, named ``packages*.parquet``."""
+    stream = spark.readStream.schema(schemas.PACKAGES)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(f"{root.rstrip('/')}/packages*.parquet*")
 
 
 def process_packages(batch: DataFrame, batch_id: int, root: str, out: str, settings: Settings) -> None:
@@ -128,12 +128,12 @@ def process_packages(batch: DataFrame, batch_id: int, root: str, out: str, setti
 
 
 def ingest_stream(spark: SparkSession, root: str, out: str, settings: Settings = DEFAULT,
-                  stream_root: str | None = None) -> DataFrame:
+                  stream_root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Drain the package stream through the ingest; one row per identifier for its latest version.
 
     ``stream_root`` is where registry files arrive (defaults to ``root``); lookups come from ``root``.
     """
-    stream = package_stream(spark, stream_root or root)
+    stream = package_stream(spark, stream_root or root, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         process_packages(batch, batch_id, root, out, settings)

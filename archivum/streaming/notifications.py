@@ -16,16 +16,19 @@ from archivum import schemas
 from archivum.operators import messages as msg
 from archivum.sources import store
 
-DEDUP_OUT = "message_id string, dedup_id string, package_id string, outcome string, sent_at timestamp"
+DEDUP_OUT = "message_id string, dedup_id string, package_id string, outcome string, sent_micros bigint"
 _DEDUP_STATE = "seen string"
 
 
-def notification_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """The message log as a stream (explicit schema; one file per micro-batch by default)."""
-    return (spark.readStream.schema(schemas.NOTIFICATIONS)
-            .option("pathGlobFilter", "notifications.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(root))
+def notification_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The message log as a stream: one file or a folder of files with any names.
+
+    All files that are there form one micro-batch unless ``files_per_trigger`` limits them.
+    """
+    stream = spark.readStream.schema(schemas.NOTIFICATIONS)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(f"{root.rstrip('/')}/notifications.parquet*")
 
 
 def run_available(stream: DataFrame, checkpoint: str, process, output_mode: str = "append") -> None:
@@ -60,8 +63,7 @@ def horizon_dedup_state_fn(horizon_minutes: int):
     def fn(key, pdfs, state):
         seen = {r["message_id"]: r for r in (_json.loads(state.get[0]) if state.exists else [])}
         for pdf in pdfs:
-            micros = pd.to_datetime(pdf["sent_at"], utc=True).astype("int64") // 1000
-            for mid, pkg, outcome, t in zip(pdf["message_id"], pdf["package_id"], pdf["outcome"], micros):
+            for mid, pkg, outcome, t in zip(pdf["message_id"], pdf["package_id"], pdf["outcome"], pdf["sent_micros"]):
                 seen[mid] = {"message_id": mid, "package_id": pkg, "outcome": outcome, "t": int(t)}
         rows = sorted(seen.values(), key=lambda r: (r["t"], r["message_id"]))
         state.update((_json.dumps(rows),))
@@ -75,7 +77,7 @@ def horizon_dedup_state_fn(horizon_minutes: int):
             "dedup_id": [key[0]] * len(kept),
             "package_id": [r["package_id"] for r in kept],
             "outcome": [r["outcome"] for r in kept],
-            "sent_at": pd.to_datetime([r["t"] for r in kept], unit="us", utc=True),
+            "sent_micros": [r["t"] for r in kept],
         })
 
     return fn
@@ -88,7 +90,8 @@ def dedup_events(spark: SparkSession, root: str, out: str, horizon_minutes: int
     ids it touched and the sink keeps the latest emission per id, so a late delivery that changes an
     id's chain replaces that id's rows instead of adding to them.
     """
-    stream = notification_stream(spark, root).select("message_id", "dedup_id", "package_id", "outcome", "sent_at")
+    stream = notification_stream(spark, root).select(
+        "message_id", "dedup_id", "package_id", "outcome", F.unix_micros("sent_at").alias("sent_micros"))
     kept = stream.groupBy("dedup_id").applyInPandasWithState(
         horizon_dedup_state_fn(horizon_minutes), DEDUP_OUT, _DEDUP_STATE, "update", GroupStateTimeout.NoTimeout)
 
@@ -101,9 +104,9 @@ def dedup_events(spark: SparkSession, root: str, out: str, horizon_minutes: int
 
 def read_dedup_result(spark: SparkSession, out: str) -> DataFrame:
     rows = store.read_committed(spark, f"{out}/kept")
-    if rows is None:
-        return spark.createDataFrame([], DEDUP_OUT)
-    return latest_version(rows, ["dedup_id"]).select("message_id", "dedup_id", "package_id", "outcome", "sent_at")
+    rows = spark.createDataFrame([], DEDUP_OUT) if rows is None else latest_version(rows, ["dedup_id"])
+    # The state function gets instants as numbers: Python would see timestamps in the session's time zone.
+    return rows.select("message_id", "dedup_id", "package_id", "outcome", F.timestamp_micros("sent_micros").alias("sent_at"))
 
 
 # -- reports recomputed per micro-batch from the accumulated log -------------------------------------

@@ -38,7 +38,7 @@ def _split_registry(spark, root, parts: int) -> str:
 def test_ingest_stream_matches_batch_for_single_version_packages(spark, small):
     stream_root = _split_registry(spark, small, 3)
     out = tempfile.mkdtemp(prefix="archivum-test-stream-")
-    got = ingest_streaming.ingest_stream(spark, small, out, stream_root=stream_root)
+    got = ingest_streaming.ingest_stream(spark, small, out, stream_root=stream_root, files_per_trigger=1)
     batch = IngestRun(Tables(spark, small)).outcomes
     single = (Tables(spark, small).packages.dropDuplicates(["identifier", "modified_time"])
               .groupBy("identifier").count().where(F.col("count") == 1).select(F.col("identifier").alias("package_id")))
@@ -48,5 +48,5 @@ def test_ingest_stream_matches_batch_for_single_version_packages(spark, small):
     assert a == b
     assert got.count() == got.select("package_id").distinct().count()
     # A restart from the checkpoint finds nothing new and repeats nothing.
-    again = ingest_streaming.ingest_stream(spark, small, out, stream_root=stream_root)
+    again = ingest_streaming.ingest_stream(spark, small, out, stream_root=stream_root, files_per_trigger=1)
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in got.collect()}
