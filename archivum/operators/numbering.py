@@ -77,14 +77,14 @@ def sequence_numbers(df: DataFrame, order_cols: list, group_cols: list | None =
             .drop("_pid", "_mid", "_first", "_off", "_opid", *[f"_og{i}" for i in range(len(group_cols))]))
 
 
-def route_max(uris: DataFrame, uri_col: str, route_prefix: str) -> int:
-    """The largest trailing number of URIs on a route (0 when there are none).
+def route_maxima(uris: DataFrame, uri_col: str, routes: list[str]) -> dict[str, int]:
+    """The largest trailing number of URIs on each route (0 when there are none).
 
-    A distributed aggregate; only the single resulting number reaches the driver.
+    One distributed aggregate; only one number per route reaches the driver.
     """
-    row = (uris.where(F.col(uri_col).startswith(route_prefix + "/"))
-           .agg(F.max(uri_number(F.col(uri_col))).alias("m")).first())
-    return int(row["m"] or 0)
+    uri = F.col(uri_col)
+    row = uris.agg(*[F.max(F.when(uri.startswith(route + "/"), uri_number(uri))) for route in routes]).first()
+    return {route: int(number or 0) for route, number in zip(routes, row, strict=True)}
 
 
 def assign_route_uris(new: DataFrame, order_cols: list, route: str, existing_max: int,

@@ -27,6 +27,12 @@ def _latest_first(ts_text: Column, tie: Column) -> Column:
     return F.struct(F.coalesce(-micros, F.lit(2 ** 62)).alias("t"), tie.alias("k"))
 
 
+def version_order() -> Column:
+    """Ordering key of the versions of one registry record; the latest is the greatest."""
+    return F.struct(F.coalesce(F.unix_micros(instant(F.col("modified_time"))), F.lit(-(2 ** 62))).alias("t"),
+                    F.coalesce("modified_time", F.lit("")).alias("text"))
+
+
 def current_records(packages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per identifier, the row with the latest ``modified_time`` instant; exact copies collapse.
 
@@ -37,10 +43,8 @@ def current_records(packages: DataFrame, columns: list[str] | None = None) -> Da
         keep = ["identifier", "modified_time"] + [c for c in columns if c not in ("identifier", "modified_time")]
         packages = packages.select(*keep)
     cols = packages.columns
-    order = F.struct(F.coalesce(F.unix_micros(instant(F.col("modified_time"))), F.lit(-(2 ** 62))),
-                     F.col("modified_time"))
     return (packages.groupBy("identifier")
-            .agg(F.max_by(F.struct(*cols), order).alias("_r"))
+            .agg(F.max_by(F.struct(*cols), version_order()).alias("_r"))
             .select("_r.*"))
 
 

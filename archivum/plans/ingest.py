@@ -14,7 +14,7 @@ table is checkpointed so every output of a run sees the same numbers.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from archivum.operators.numbering import (
     accession_high_water,
     assign_route_uris,
     first_package_per_accession,
-    route_max,
+    route_maxima,
     sequence_numbers,
     trigger_order,
 )
@@ -93,6 +93,33 @@ class IngestRun:
 
     # -- accession numbering ---------------------------------------------------------------------------
 
+    @cached_property
+    def last_numbers(self) -> dict[str, int]:
+        """Per catalog route, the largest number that any table names.
+
+        A URI counts as taken wherever it is mentioned, also when the record behind it is gone: a new record
+        under that URI would inherit whatever still points at it.
+        """
+        t, s = self.tables, self.settings
+
+        def registry(packages: DataFrame) -> DataFrame:
+            ids = F.col("identifiers")
+            own = F.array(ids["archivesspace_accession"], ids["archivesspace_group"], ids["archivesspace_archival_object"])
+            return packages.select(F.explode(F.concat(own, F.coalesce(ids["archivesspace_digital_objects"], F.array()))).alias("u"))
+
+        instances = F.transform(F.coalesce("instances", F.array()), lambda i: i["digital_object"]["ref"])
+        named = [
+            registry(t.packages), registry(self._packages),
+            t.accessions.select(F.explode(F.array("archivesspace_identifier", "archivesspace_group_identifier")).alias("u")),
+            t.transfers.select(F.explode(F.array("archivesspace_identifier", "archivesspace_parent_identifier")).alias("u")),
+            t.catalog_accessions.select(F.col("uri").alias("u")),
+            t.catalog_components.select(F.explode(F.concat(F.array("uri", "parent_ref"), instances)).alias("u")),
+        ]
+        if self._known_dos is not None:
+            named.append(self._known_dos.select("u"))
+        routes = [f"{s.repository}/{kind}" for kind in ("accessions", "archival_objects", "digital_objects")]
+        return route_maxima(reduce(DataFrame.union, named), "u", routes)
+
     @cached_property
     def high_water(self) -> DataFrame:
         return accession_high_water(self.tables.catalog_accessions)
@@ -109,7 +136,7 @@ class IngestRun:
         cand = (self.accession_state.join(self.triggers, "akey")
                 .where(F.col("acc_pending") & (F.size("acc_violations") == 0)))
         route = f"{s.repository}/accessions"
-        existing = route_max(self.tables.catalog_accessions, "uri", route)
+        existing = self.last_numbers[route]
         ranked = sequence_numbers(cand, ["trigger_order"], name="rank")
         seq = F.lit(self.run_high_water) + F.col("rank")
         return ranked.select(
@@ -161,11 +188,15 @@ class IngestRun:
 
     @cached_property
     def groups_to_build(self) -> DataFrame:
-        """Pending groups of reached accessions that have a trigger package with mappable rights."""
+        """Pending groups of reached accessions that have a trigger package with mappable rights.
+
+        An accession that is itself pending and invalid is never created, and neither is its group.
+        """
         trig_rights = self.enriched_ok.select(F.col("identifier").alias("group_trigger"),
                                               F.col("transfer.rights_statements").alias("trigger_rights"))
         return (self.accession_state.join(self.triggers, "akey")
-                .where(F.col("grp_pending") & F.col("group_trigger").isNotNull())
+                .where(F.col("grp_pending") & F.col("group_trigger").isNotNull()
+                       & ~(F.col("acc_pending") & (F.size("acc_violations") > 0)))
                 .join(trig_rights, "group_trigger", "left"))
 
     @cached_property
@@ -181,8 +212,7 @@ class IngestRun:
                                              F.col("akey").alias("record_key"))
         comps = self.components_to_build.select(F.lit(1).alias("kind_rank"), trigger_order().alias("ord"),
                                                 F.col("identifier").alias("record_key"))
-        existing = route_max(self.tables.catalog_components, "uri", route)
-        return assign_route_uris(groups.unionByName(comps), ["kind_rank", "ord"], route, existing)
+        return assign_route_uris(groups.unionByName(comps), ["kind_rank", "ord"], route, self.last_numbers[route])
 
     @cached_property
     def group_uris(self) -> DataFrame:
@@ -363,20 +393,13 @@ class IngestRun:
         s = self.settings
         route = f"{s.repository}/digital_objects"
         ok = self.stages.where(F.col("outcome") == "SUCCESS")
-        registry_refs = self._packages.select(F.explode("identifiers.archivesspace_digital_objects").alias("u"))
-        instance_refs = self.tables.catalog_components.select(
-            F.explode("instances").alias("i")).select(F.col("i.digital_object.ref").alias("u"))
-        refs = registry_refs.unionByName(instance_refs)
-        if self._known_dos is not None:
-            refs = refs.unionByName(self._known_dos.select("u"))
-        existing = route_max(refs, "u", route)
         cand = ok.select(
             F.col("package_id").alias("identifier"), "origin", "created_time", "component_uri", "is_deposit",
             "rights_statements", F.col("display_title").alias("title"),
             is_published(F.col("origin")).alias("publish"),
             rec.file_versions(F.col("stored_uri"), F.col("origin"), F.col("component_uri"), s).alias("file_versions"),
         ).withColumn("ord", trigger_order())
-        return assign_route_uris(cand, ["ord"], route, existing)
+        return assign_route_uris(cand, ["ord"], route, self.last_numbers[route])
 
     @cached_property
     def digital_object_records(self) -> DataFrame:
@@ -416,6 +439,22 @@ class IngestRun:
             F.when(backfill, F.col("_rights")).alias("backfill_source_rights"),
         )
 
+    @cached_property
+    def created_components(self) -> DataFrame:
+        """The new component records as they are stored: with the digital objects this run made for them."""
+        made = self.component_updates.select(F.col("component_uri").alias("_uri"), "new_instances")
+        new = self.component_records
+        return (new.join(made, new["record.uri"] == made["_uri"], "left")
+                .select("package_id", F.col("record").withField(
+                    "instances", F.coalesce("new_instances", "record.instances")).alias("record")))
+
+    @cached_property
+    def updates_without_target(self) -> DataFrame:
+        """Component updates whose component neither exists nor was made in this run."""
+        made = self.archival_object_uris.select(F.col("uri").alias("component_uri"))
+        return (self.component_updates.where(~F.col("component_exists")).join(made, "component_uri", "left_anti")
+                .select("component_uri", "instances_added", "new_instances"))
+
     @cached_property
     def updated_components(self) -> DataFrame:
         """Existing catalog components rewritten with appended instances and backfilled rights.
@@ -511,10 +550,11 @@ class IngestRun:
     @cached_property
     def registry_patch(self) -> DataFrame:
         """Current registry records with final identifiers merged in for successful packages."""
-        st = self.stages
-        do = self.digital_objects.select(F.col("identifier").alias("_id"), F.col("uri").alias("_do"))
-        j = st.join(do, st["package_id"] == do["_id"], "left")
-        ok = F.col("outcome") == "SUCCESS"
+        st = self.stages.select(F.col("package_id").alias("identifier"), "outcome", "is_deposit", "accession_url",
+                                "accession_uri", "resource_uri", "group_uri", "component_uri")
+        do = self.digital_objects.select("identifier", F.col("uri").alias("_do"))
+        j = self.current.drop("is_deposit").join(st, "identifier", "left").join(do, "identifier", "left")
+        ok = F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False))
         dep = ok & F.col("is_deposit")
         ids = F.col("identifiers")
         old_dos = F.coalesce(ids["archivesspace_digital_objects"], F.array().cast("array<string>"))
@@ -522,22 +562,17 @@ class IngestRun:
         def pick(field: str, value):
             return F.when(dep, value).otherwise(ids[field])
 
-        merged = F.struct(
-            ids["aurora_package"].alias("aurora_package"),
-            ids["archivematica_uuid"].alias("archivematica_uuid"),
-            pick("aurora_accession", F.col("accession_url")).alias("aurora_accession"),
-            pick("archivesspace_accession", F.col("accession_uri")).alias("archivesspace_accession"),
-            pick("archivesspace_resource", F.col("resource_uri")).alias("archivesspace_resource"),
-            pick("archivesspace_group", F.col("group_uri")).alias("archivesspace_group"),
-            pick("archivesspace_archival_object", F.col("component_uri")).alias("archivesspace_archival_object"),
-            F.when(ok, F.concat(old_dos, F.array(F.col("_do")))).otherwise(ids["archivesspace_digital_objects"])
-            .alias("archivesspace_digital_objects"),
-        )
-        new_ids = F.when(ok, merged).otherwise(ids)
-        return j.select(
-            F.col("package_id").alias("identifier"), "origin", "title", "organization", "rights_statements",
-            "created_time", "modified_time", new_ids.alias("identifiers"), ok.alias("patched"),
-        )
+        final = {
+            "aurora_accession": pick("aurora_accession", F.col("accession_url")),
+            "archivesspace_accession": pick("archivesspace_accession", F.col("accession_uri")),
+            "archivesspace_resource": pick("archivesspace_resource", F.col("resource_uri")),
+            "archivesspace_group": pick("archivesspace_group", F.col("group_uri")),
+            "archivesspace_archival_object": pick("archivesspace_archival_object", F.col("component_uri")),
+            "archivesspace_digital_objects": F.concat(old_dos, F.array(F.col("_do"))),
+        }
+        merged = reduce(lambda record, name: record.withField(name, final[name]), final, ids)
+        return j.select(*[F.when(ok, merged).otherwise(ids).alias(c) if c == "identifiers" else F.col(c)
+                          for c in self.current.columns if c != "is_deposit"], ok.alias("patched"))
 
     @cached_property
     def events(self) -> DataFrame:

@@ -57,13 +57,11 @@ def replace_records(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cur = current_records(t.packages)
     upd = _latest_transfer_by_identifier(t.transfers)
-    new_rows = (upd.select("identifier", "origin", "metadata")
-                .join(cur.select("identifier", "identifiers", "rights_statements", "organization",
-                                 "created_time", "modified_time"), "identifier", "left")
-                .select("identifier", "origin", F.col("metadata.title").alias("title"), "organization",
-                        "rights_statements", "created_time", "modified_time", "identifiers"))
-    replaced, orphans = store.replace_records(cur, new_rows.join(cur.select("identifier"), "identifier", "left_semi"),
-                                              "identifier")
+    # The transfer's fields replace those of the registry; what transfers lack, identifiers among them, stays.
+    taken = upd.select("identifier", "origin", F.col("metadata.title").alias("title"), "rights_statements",
+                       "created_time", "modified_time")
+    kept = cur.drop(*[c for c in taken.columns if c != "identifier"])
+    replaced, _ = store.replace_records(cur, taken.join(kept, "identifier").select(*cur.columns), "identifier")
     out = store.scratch_root(spark, "replace_records")
     store.write_batch(replaced, f"{out}/registry", "replace")
     orphan_rows = upd.join(cur.select("identifier"), "identifier", "left_anti")

@@ -5,13 +5,33 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from archivum import schemas
 
 
+# Tables that jobs write back as whole records.
+WRITTEN_BACK = ("packages", "transfers", "accessions", "catalog_components")
+
+
+def with_undeclared(declared: StructType, stored: StructType) -> StructType:
+    """The declared fields, followed by those that only the stored table has, in nested records too."""
+    found = {f.name: f for f in stored}
+    own = [StructField(f.name, with_undeclared(f.dataType, found[f.name].dataType))
+           if f.name in found and isinstance(f.dataType, StructType) and isinstance(found[f.name].dataType, StructType)
+           else f for f in declared]
+    return StructType(own + [f for f in stored if f.name not in declared.names])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema (never inferred)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read ``<root>/<name>.parquet`` with its declared schema.
+
+    Tables that are written back also keep the fields that their files have beyond it.
+    """
+    path, schema = f"{root.rstrip('/')}/{name}.parquet", schemas.TABLES[name]
+    if name in WRITTEN_BACK:
+        schema = with_undeclared(schema, spark.read.parquet(path).schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from archivum import schemas
 from archivum.config import DEFAULT, Settings
+from archivum.operators.registry import version_order
 from archivum.plans.ingest import IngestRun
 from archivum.plans.runs import route_frames
 from archivum.sources import store
@@ -94,7 +95,7 @@ class OverlayTables(Tables):
                 F.lit(False).alias("publish"), F.col("record.parent.ref").alias("parent_ref"),
                 F.col("record.resource.ref").alias("resource_ref"),
                 IngestRun._catalog_rights_of_mapped(F.col("record.rights_statements")).alias("rights_statements"),
-                F.col("record.instances").alias("instances")))
+                F.col("record.instances").alias("instances")), allowMissingColumns=True)
         return base
 
     def digital_object_uris(self) -> DataFrame | None:
@@ -111,12 +112,13 @@ def package_stream(spark: SparkSession, root: str, files_per_trigger: int | None
 
 
 def process_packages(batch: DataFrame, batch_id: int, root: str, out: str, settings: Settings) -> None:
-    """Ingest one micro-batch of registry rows; versions already processed are skipped."""
+    """Ingest one micro-batch of registry rows; versions no later than one already processed are skipped."""
     spark = batch.sparkSession
     processed = committed_before(spark, f"{out}/processed", batch_id)
     rows = batch.dropDuplicates(["identifier", "modified_time"])
     if processed is not None:
-        rows = rows.join(processed.select("identifier", "modified_time"), ["identifier", "modified_time"], "left_anti")
+        seen = processed.groupBy("identifier").agg(F.max(version_order()).alias("_seen"))
+        rows = rows.join(seen, "identifier", "left").where(F.col("_seen").isNull() | (version_order() > F.col("_seen"))).drop("_seen")
     overlay = OverlayTables(Tables(spark, root), out, settings, batch_id)
     run = IngestRun(overlay, settings, packages=rows, known_digital_objects=overlay.digital_object_uris(),
                     original=Tables(spark, root))
