@@ -73,33 +73,51 @@ def grow_tree(sample: np.ndarray, leaves: int, branches: int = 8, seed: int = 11
     return Tree(np.array(centers), children)
 
 
-def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products in double precision, summed in the order of the dimensions, so equal vectors tie."""
-    out = np.zeros((len(left), len(right)))
-    for i in range(left.shape[1]):
-        out += np.multiply.outer(left[:, i], right[:, i])
-    return out
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
+def at_least(products: np.ndarray, k: int) -> np.ndarray:
+    """For each row of ``products`` its ``k``-th largest value; without so many, minus infinity."""
+    if products.shape[1] < k:
+        return np.full(len(products), -np.inf)
+    return np.partition(products, -k, axis=1)[:, -k]
 
 
 def _top(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best rows, other than itself; ties go to the smaller id."""
+    """Each query's ``k`` best rows, other than itself and below its ``bound``; ties go to the smaller id.
+
+    A matrix product finds the rows that may be among them. Their scores are then summed in the order of the
+    dimensions, so equal vectors tie wherever they are compared.
+    """
+    columns = ["query_id", "query_row", "vec_id", "score", "row_id"]
     if not len(queries) or not len(rows):
-        return pd.DataFrame(columns=["query_id", "query_row", "vec_id", "score", "row_id"])
-    rows = rows.sort_values("vec_id", kind="stable")
-    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy()).astype(np.float64)
+        return pd.DataFrame(columns=columns)
+    rows = rows.sort_values("row_id")
+    ids, row_ids, vectors = rows["vec_id"].to_numpy(), rows["row_id"].to_numpy(), _matrix(rows["embedding"])
+    longest = np.sqrt((vectors**2).sum(axis=1).max())
     found = []
     for start in range(0, len(queries), 256):
         part = queries.iloc[start:start + 256]
-        scores = products(np.stack(part["embedding"].to_numpy()).astype(np.float64), vectors)
-        for query, row_id, score in zip(part["query_id"], part["query_row"], scores, strict=True):
-            score = np.where(rows["row_id"].to_numpy() == row_id, -np.inf, score)
-            best = np.argsort(-score, kind="stable")[:k]
-            best = best[score[best] > -np.inf]
-            found.append(pd.DataFrame({"query_id": query, "query_row": row_id, "vec_id": ids[best], "score": score[best],
-                                       "row_id": rows["row_id"].to_numpy()[best]}))
-    return pd.concat(found)
-
-
+        asked, asking = _matrix(part["embedding"]), part["query_row"].to_numpy()
+        scores = asked @ vectors.T
+        own = np.minimum(np.searchsorted(row_ids, asking), len(row_ids) - 1)
+        itself = row_ids[own] == asking
+        scores[np.flatnonzero(itself), own[itself]] = -np.inf
+        rounding = 1e-9 * longest * np.sqrt((asked**2).sum(axis=1))
+        query, row = np.nonzero(scores >= (np.maximum(at_least(scores, k), part["bound"].to_numpy()) - rounding)[:, None])
+        kept = row_ids[row] != asking[query]
+        query, row = query[kept], row[kept]
+        exact = np.concatenate([np.zeros(0), *[np.cumsum(asked[query[i:i + 65536]] * vectors[row[i:i + 65536]], axis=1)[:, -1]
+                                               for i in range(0, len(query), 65536)]])
+        best = pd.DataFrame({"query_id": part["query_id"].to_numpy()[query], "query_row": asking[query], "vec_id": ids[row],
+                             "score": exact, "row_id": row_ids[row]})
+        best = best.sort_values(["query_row", "score", "vec_id", "row_id"], ascending=[True, False, True, True])
+        found.append(best.groupby("query_row").head(k))
+    return pd.concat(found)[columns]
+
+
+MOST_LEAVES = 256
 FOUND = "query_id bigint, query_row bigint, vec_id bigint, score double, row_id bigint"
 
 
@@ -116,6 +134,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _calibrate(tree: Tree, rows: DataFrame, tests: pd.DataFrame, k: int, recall: float) -> int:
     """How many leaves queries must visit to find ``recall`` of their true neighbours among all rows."""
+    tests = tests.assign(bound=-np.inf)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
@@ -130,13 +150,15 @@ def _calibrate(tree: Tree, rows: DataFrame, tests: pd.DataFrame, k: int, recall:
     return int(np.quantile(turns, recall, method="higher")) if turns else 1
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, recall: float = 0.96, leaf_rows: int = 250,
-                       max_sample: int = 20_000, tests: int = 200, block: int = 4000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, recall: float = 0.96, leaf_rows: int = 1000,
+                       max_sample: int = 20_000, tests: int = 200, block: int = 16_000) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row of ``vectors`` for which ``queries`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``; the result has ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``. A tree is grown from at most ``max_sample`` vectors, with about ``leaf_rows`` rows to a leaf, and
-    every row is put into a leaf. Queries visit leaves best first. The number of visits is the one at which
+    ``score``. A tree is grown from at most ``max_sample`` vectors, with about ``leaf_rows`` rows to a leaf (more in
+    tables that would need over ``MOST_LEAVES`` leaves, since each visit costs a copy of the query), and every row is
+    put into a leaf. The sample also gives each query a score that its neighbours must reach, so most
+    leaves return few others. Queries visit leaves best first. The number of visits is the one at which
     ``tests`` queries find ``recall`` of what a scan of all rows finds for them; a query goes on while its leaves
     hold fewer than ``k`` other rows. Leaves with many rows or queries are split into blocks that meet pairwise.
 
@@ -152,7 +174,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, reca
     if not len(chosen):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = np.stack(chosen.to_numpy())
-    tree = grow_tree(sample, min(max(1, count // leaf_rows), max(1, len(sample) // 8)))
+    tree = grow_tree(sample, min(max(1, count // leaf_rows), MOST_LEAVES, max(1, len(sample) // 8)))
 
     @F.pandas_udf("bigint")
     def leaf_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -164,8 +186,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, reca
     visits = _calibrate(tree, rows, asked.orderBy(F.xxhash64("query_row")).limit(tests).toPandas(), k, recall)
     held = {r["leaf"]: r["count"] for r in rows.groupBy("leaf").count().collect()}
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<struct<leaf:bigint,open:boolean>>")
     def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """Leaves to visit. Those that come before ``k`` other rows are seen are ``open``: no bound holds there."""
         for batch in batches:
             found = []
             for query in batch:
@@ -173,18 +196,29 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, reca
                 for turn, leaf in enumerate(tree.leaves_for(query)):
                     if turn >= visits and seen > k:
                         break
-                    seen += held.get(leaf, 0)
                     if leaf in held:
-                        leaves.append(leaf)
+                        leaves.append({"leaf": leaf, "open": seen <= k})
+                    seen += held.get(leaf, 0)
                 found.append(leaves)
             yield pd.Series(found)
 
-    trips = materialize(asked.select("query_id", "query_row", "embedding", visited("embedding").alias("leaves")))
-    blocks = materialize(trips.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("asking"))
+    @F.pandas_udf("double")
+    def bound(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """The score of the ``k``-th neighbour within the sample, which may hold the query itself."""
+        for batch in batches:
+            parts = [_matrix(batch.iloc[i:i + 256]) for i in range(0, len(batch), 256)]
+            longest = np.sqrt((sample**2).sum(axis=1).max())
+            yield pd.Series(np.concatenate([np.zeros(0), *[
+                at_least(part @ sample.T, k + 1) - 1e-9 * longest * np.sqrt((part**2).sum(axis=1)) for part in parts]]))
+
+    trips = materialize(asked.select("query_id", "query_row", "embedding", bound("embedding").alias("bound"),
+                                     visited("embedding").alias("leaves")))
+    blocks = materialize(trips.select(F.explode("leaves.leaf").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("asking"))
                          .join(rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("held")), "leaf")
                          .select("leaf", F.ceil(F.col("asking") / block).alias("q"), F.ceil(F.col("held") / block).alias("r")))
-    asking = (trips.select("query_id", "query_row", "embedding", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
-              .select("query_id", "query_row", "embedding", F.col("leaf").alias("at"), F.pmod(F.xxhash64("query_row"), "q").alias("part"),
+    asking = (trips.select("query_id", "query_row", "embedding", "bound", F.inline("leaves"))
+              .withColumn("bound", F.when(F.col("open"), float("-inf")).otherwise(F.col("bound"))).join(blocks, "leaf")
+              .select("query_id", "query_row", "embedding", "bound", F.col("leaf").alias("at"), F.pmod(F.xxhash64("query_row"), "q").alias("part"),
                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("r") - 1)).alias("other")))
     answering = (rows.select("row_id", "vec_id", "embedding", "leaf").join(blocks, "leaf")
                  .select("row_id", "vec_id", "embedding", "leaf", F.pmod(F.xxhash64("row_id"), "r").alias("own"),
