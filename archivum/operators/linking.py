@@ -44,6 +44,29 @@ def attach_instances(linked: DataFrame, components: DataFrame) -> DataFrame:
                     types.alias("instance_types"))
 
 
+def audit_digital_object_links(current: DataFrame, components: DataFrame) -> DataFrame:
+    """One row per digital object, telling whether registry and catalog link it alike.
+
+    ``unattached``: no component holds it. ``unrecorded``: no registry record lists it. ``linked``: one of each
+    does, and the record names that component. Anything else is a ``conflict``. Stopped runs leave the first two.
+    """
+    listed = (current.select("identifier", F.col("identifiers.archivesspace_archival_object").alias("named"),
+                             F.explode(F.array_distinct("identifiers.archivesspace_digital_objects")).alias("uri"))
+              .where(F.col("uri").isNotNull()).groupBy("uri")
+              .agg(F.count(F.lit(1)).alias("packages"), F.min("identifier").alias("package_id"), F.min("named").alias("named")))
+    held = (components.select(F.col("uri").alias("component_uri"), F.explode("instances").alias("i"))
+            .select("component_uri", F.col("i.digital_object.ref").alias("uri")).where(F.col("uri").isNotNull()).distinct()
+            .groupBy("uri").agg(F.count(F.lit(1)).alias("components"), F.min("component_uri").alias("component_uri")))
+    both = listed.join(held, "uri", "full_outer").fillna(0, ["packages", "components"])
+    one_each = (F.col("packages") == 1) & (F.col("components") == 1)
+    state = (F.when(F.col("components") == 0, "unattached").when(F.col("packages") == 0, "unrecorded")
+             .when(one_each & (F.col("named") == F.col("component_uri")), "linked").otherwise("conflict"))
+    return both.select(
+        F.col("uri").alias("digital_object_uri"), state.alias("state"), "packages", "components",
+        F.when(F.col("packages") == 1, F.col("package_id")).alias("package_id"),
+        F.when(F.col("components") == 1, F.col("component_uri")).alias("component_uri"))
+
+
 def merge_existing_identifiers(enriched_ok: DataFrame) -> DataFrame:
     """Identifiers of deposit packages whose accession, group and component already exist, merged."""
     has = lambda c: F.length(F.col(c)) > 0

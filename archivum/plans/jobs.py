@@ -363,6 +363,14 @@ def attach_instances(spark: SparkSession, root: str) -> DataFrame:
     return _attach(j.where(F.col("error").isNull()), t.catalog_components)
 
 
+def digital_object_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Digital objects that the registry and the catalog link differently."""
+    from archivum.operators.linking import audit_digital_object_links
+
+    t = _t(spark, root)
+    return audit_digital_object_links(reg.current_records(t.packages, ["identifiers"]), t.catalog_components)
+
+
 # -- aggregations and numbering ----------------------------------------------------------------------
 
 def accession_high_water(spark: SparkSession, root: str) -> DataFrame:
