@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from archivum.llm.frames import join_ids, pack, row_number_in_storage, text_of, unpack
-from archivum.llm.shingles import mix, shingles, similar_text_classes
+from archivum.llm.shingles import mix, shingles, similar_text_classes, sketch
 from archivum.session import materialize
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -60,11 +60,11 @@ def band_hashes(signatures: np.ndarray, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _buckets(bands: int, rows: int) -> Column:
-    @F.pandas_udf("array<bigint>")
-    def buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _signature(bands: int, rows: int) -> Column:
+    @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = []
+            found, sketches = [], []
             for start in range(0, len(texts), 256):
                 bags = [shingles(t) for t in texts.iloc[start:start + 256]]
                 sizes = np.array([len(ids) for ids, _ in bags])
@@ -72,10 +72,10 @@ def _buckets(bands: int, rows: int) -> Column:
                                       np.concatenate([b[1] for b in bags]).astype(np.float64), len(bags), bands * rows)
                 hashes = band_hashes(signed, rows)
                 found += [h if n else h[:0] for h, n in zip(hashes, sizes, strict=True)]
-            yield pd.Series(found)
-
-    return buckets("text")
+                sketches += list(sketch(signed))
+            yield pd.DataFrame({"buckets": found, "sketch": sketches})
 
+    return signature("text")
 
 
 def text_key(text: Column) -> Column:
@@ -97,8 +97,9 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, bands: in
     """
     texts = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"),
                               text_of().alias("text")).withColumn("key", text_key(F.col("text")))
-    signed = materialize(texts.select("row_id", "doc_id", "key", _buckets(bands, rows).alias("buckets")))
-    classes = similar_text_classes(signed, texts.select("key", "text"), threshold)
+    signed = materialize(texts.select("row_id", "doc_id", "key", _signature(bands, rows).alias("s"))
+                         .select("row_id", "doc_id", "key", "s.*"))
+    classes = similar_text_classes(signed, texts.select("key", "text"), bands * rows, threshold)
     placed = materialize(signed.select("row_id", "doc_id", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", F.coalesce("component", "key").alias("class")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")

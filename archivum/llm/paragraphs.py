@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from archivum.llm.frames import pack, row_number_in_storage, text_of, unpack
 from archivum.llm.near_duplicates import band_hashes
-from archivum.llm.shingles import mix, shingles, similar_text_classes
+from archivum.llm.shingles import mix, shingles, similar_text_classes, sketch
 from archivum.session import materialize
 
 
@@ -28,17 +28,19 @@ def minhash(sets: list[np.ndarray], length: int) -> np.ndarray:
     return np.stack([np.minimum.reduceat((elements * f) ^ (elements >> np.uint64(29)), starts) for f in factors], axis=1)
 
 
-def _buckets(bands: int, rows: int) -> Column:
-    @F.pandas_udf("array<bigint>")
-    def buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _signature(bands: int, rows: int) -> Column:
+    @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = []
+            found, sketches = [], []
             for start in range(0, len(texts), 1024):
                 sets = [shingles(t)[0] for t in texts.iloc[start:start + 1024]]
-                found += list(band_hashes(minhash(sets, bands * rows), rows))
-            yield pd.Series(found)
+                signed = minhash(sets, bands * rows)
+                found += list(band_hashes(signed, rows))
+                sketches += list(sketch(signed))
+            yield pd.DataFrame({"buckets": found, "sketch": sketches})
 
-    return buckets("text")
+    return signature("text")
 
 
 def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: float = 0.998,
@@ -60,9 +62,10 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
              .where(F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) >= min_words - 1)
              .withColumn("key", F.xxhash64("text")))
     rows = 4
-    signed = materialize(lines.select("row_id", "doc_id", "paragraph", "key",
-                                      _buckets(tune_bands(threshold, recall, rows), rows).alias("buckets")))
-    classes = similar_text_classes(signed, lines.select("key", "text"), threshold)
+    bands = tune_bands(threshold, recall, rows)
+    signed = materialize(lines.select("row_id", "doc_id", "paragraph", "key", _signature(bands, rows).alias("s"))
+                         .select("row_id", "doc_id", "paragraph", "key", "s.*"))
+    classes = similar_text_classes(signed, lines.select("key", "text"), bands * rows, threshold)
     placed = materialize(signed.select("row_id", "doc_id", "paragraph", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", "paragraph", F.coalesce("component", "key").alias("class_id")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "paragraph")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -47,6 +47,31 @@ def numbered_shingles(text: str) -> np.ndarray:
     return np.unique((mix(np.repeat(ids, counts) + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32))
 
 
+def sketch(signatures: np.ndarray) -> np.ndarray:
+    """Two bits of each coordinate of each signature, as 64-bit numbers: all first bits, then all second ones."""
+    values = mix(signatures)
+    bits = np.stack([values & np.uint64(1), values >> np.uint64(63)], axis=1).astype(np.uint8)
+    padded = np.pad(bits, ((0, 0), (0, 0), (0, -signatures.shape[1] % 64)))
+    return np.packbits(padded, axis=2).reshape(len(signatures), -1).view(np.int64)
+
+
+def differing(a: Column, b: Column, length: int) -> Column:
+    """In how many of their ``length`` coordinates two signatures differ, as far as their sketches tell."""
+    words = -(-length // 64)
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + words].bitwiseXOR(b[i + words])))
+                for i in range(words)), F.lit(0))
+
+
+def most_differing(length: int, threshold: float) -> int:
+    """The most coordinates that the sketches of two texts with a similarity of ``threshold`` differ in.
+
+    Each differs with a probability of 3/4 of the dissimilarity. Five standard deviations more are let through, so
+    about one similar pair in three million is turned away.
+    """
+    p = 0.75 * (1 - threshold)
+    return int(length * p + 5 * (length * p * (1 - p)) ** 0.5)
+
+
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both / max(1, len(a) + len(b) - both)
@@ -74,21 +99,32 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return rows.select("bucket", "key", F.lit(False).alias("close")).union(rows.select("narrow", "key", F.lit(True)))
 
 
-def candidate_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of members of one bucket that are in different classes so far.
+def candidate_pairs(shared: DataFrame, classes: DataFrame, turn: int, length: int, threshold: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of members of one bucket that are in different classes so far and have like sketches.
 
     Each member meets a few partners that are drawn anew for its bucket in every turn, never all others. So pairs
     grow in proportion to rows, and a bucket of any size is reduced before it is shuffled. The first turn joins
-    most of a bucket through two partners; later ones look at close buckets only and draw one.
+    most of a bucket through two partners, the same ones in all buckets of a group of copies. Later turns look at
+    close buckets only, draw eight partners in each, and leave every member the one whose sketch is most like its own.
     """
-    rows = (shared if turn == 0 else shared.where("close")).join(classes, "key").select("bucket", "key", F.col("component").alias("class"))
-    drawn = [F.min(F.struct(F.xxhash64("key", F.lit(100 * turn + i)).alias("order"), "key", "class")).alias(f"end{i}")
-             for i in range(2 if turn == 0 else 1)]
+    first = turn == 0
+    rows = ((shared if first else shared.where("close")).join(classes, "key")
+            .select("bucket", "key", F.col("component").alias("class"), "sketch"))
+    draws = range(2 if first else 8)
+    order = [F.xxhash64("key", F.lit(100 * turn + i), *([] if first else ["bucket"])) for i in draws]
+    drawn = [F.min(F.struct(order[i].alias("order"), "key", "class", "sketch")).alias(f"end{i}") for i in draws]
     mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), *drawn).where("low < high")
-    ends = mixed.select("bucket", F.array(*[f"end{i}" for i in range(len(drawn))]).alias("ends"))
-    met = rows.join(ends, "bucket").select("key", "class", F.explode("ends").alias("end"))
-    return (met.where("class <> end.class")
-            .select(F.least("key", "end.key").alias("a"), F.greatest("key", "end.key").alias("b")).distinct())
+    ends = mixed.select("bucket", F.array(*[f"end{i}" for i in draws]).alias("ends"))
+    others = F.filter("ends", lambda end: end["class"] != F.col("class"))
+    met = F.transform(others, lambda end: F.struct(differing(end["sketch"], F.col("sketch"), length).alias("differing"),
+                                                   end["key"].alias("key")))
+    like = F.filter(met, lambda end: end["differing"] <= most_differing(length, threshold))
+    pairs = rows.join(ends, "bucket").select("key", like.alias("like"))
+    if first:
+        pairs = pairs.select("key", F.explode("like").alias("end"))
+    else:
+        pairs = pairs.select("key", F.array_min("like").alias("end")).where("end is not null").groupBy("key").agg(F.min("end").alias("end"))
+    return pairs.select(F.least("key", "end.key").alias("a"), F.greatest("key", "end.key").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -108,36 +144,38 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
             .where(F.col("similarity") >= threshold))
 
 
-def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def similarity_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, length: int, threshold: float) -> DataFrame:
     """(``key``, ``component``) for the texts that exact similarity links, directly or through others.
 
     Turns go on, each with other partners in every bucket that still holds several classes, until one finds
     no further link.
     """
-    classes = shared.select("key", F.col("key").alias("component")).distinct()
+    classes = sketches.withColumn("component", F.col("key"))
     turn = 0
     while True:
         classes = materialize(classes)
-        found = materialize(similar_pairs(candidate_pairs(shared, classes, turn), sets, threshold))
+        found = materialize(similar_pairs(candidate_pairs(shared, classes, turn, length, threshold), sets, threshold))
         if found.isEmpty():
-            return classes
+            return classes.drop("sketch")
         # Later turns link few classes, so only those are grouped anew.
         of = classes.select(F.col("key").alias("a"), F.col("component").alias("left"))
         to = classes.select(F.col("key").alias("b"), F.col("component").alias("right"))
         merged = connected_components(found.join(of, "a").join(to, "b").select(F.col("left").alias("a"), F.col("right").alias("b")))
         merged = merged.select(F.col("key").alias("component"), F.col("component").alias("into"))
-        classes = classes.join(merged, "component", "left").select("key", F.coalesce("into", "component").alias("component"))
+        classes = classes.join(merged, "component", "left").select("key", "sketch", F.coalesce("into", "component").alias("component"))
         turn += 1
 
 
-def similar_text_classes(signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def similar_text_classes(signed: DataFrame, texts: DataFrame, length: int, threshold: float) -> DataFrame:
     """(``key``, ``component``) for texts that are similar to others.
 
-    ``signed`` has ``key`` and ``buckets``, ``texts`` has ``key`` and ``text``; both may repeat a key. Only texts
-    that share a bucket with another one are read again and compared.
+    ``signed`` has ``key``, ``buckets`` and the ``sketch`` of a signature of ``length`` coordinates, ``texts`` has
+    ``key`` and ``text``; both may repeat a key. Only texts that share a bucket with another one are read again and
+    compared.
     """
     shared = shared_buckets(signed.groupBy("key").agg(F.any_value("buckets").alias("buckets")))
     wanted = materialize(shared.select("key").distinct())
+    sketches = join_ids(signed, wanted, "key", "left_semi").groupBy("key").agg(F.any_value("sketch").alias("sketch"))
     sets = materialize(join_ids(texts, wanted, "key", "left_semi").select("key", gram_set("text").alias("grams"))
                        .groupBy("key").agg(F.any_value("grams").alias("grams")))
-    return similarity_classes(shared, sets, threshold)
+    return similarity_classes(shared, sketches, sets, length, threshold)
