@@ -48,7 +48,8 @@ def agent_mentions(accessions: DataFrame, transfers: DataFrame) -> DataFrame:
     return agent_mentions_of(
         accessions.where(is_pending(F.col("archivesspace_identifier"))),
         accessions.where(is_pending(F.col("archivesspace_group_identifier"))),
-        distinct_transfers(transfers).where(is_pending(F.col("archivesspace_identifier"))),
+        distinct_transfers(transfers, ["archivesspace_identifier", "metadata.record_creators", "metadata.source_organization"])
+        .where(is_pending(F.col("archivesspace_identifier"))),
     )
 
 

@@ -12,19 +12,19 @@ from archivum.session import materialize
 _EARLIEST_MICROS = -(2 ** 63) // 1000
 
 
-def first_delivery(notifications: DataFrame) -> DataFrame:
+def first_delivery(notifications: DataFrame, columns: list[str]) -> DataFrame:
     """One row per dedup id: the delivery with the earliest ``sent_at``, ties to the smallest message id.
 
-    A partial aggregate, so a much-redelivered id is reduced map-side.
+    A partial aggregate, so a much-redelivered id is reduced map-side. It carries ``sent_at`` and ``columns`` only.
     """
-    cols = notifications.columns
+    cols = ["sent_at", *columns]
     return (notifications.groupBy("dedup_id")
             .agg(F.min_by(F.struct(*cols), F.struct("sent_at", "message_id")).alias("_r"))
             .select("_r.*"))
 
 
 def failure_summary(notifications: DataFrame) -> DataFrame:
-    kept = first_delivery(notifications).where(F.col("outcome") == "FAILURE")
+    kept = first_delivery(notifications, ["service", "outcome", "message", "package_id"]).where(F.col("outcome") == "FAILURE")
     return (kept.withColumn("reason", first_line(F.col("message")))
             .groupBy("service", "reason")
             .agg(F.count(F.lit(1)).alias("failures"), F.countDistinct("package_id").alias("packages"),
@@ -52,7 +52,7 @@ def _status_rank():
 def package_status(notifications: DataFrame) -> DataFrame:
     """Latest known status per (service, package) from first deliveries; all deliveries counted."""
     deliveries = notifications.groupBy("service", "package_id").agg(F.count(F.lit(1)).alias("deliveries"))
-    kept = first_delivery(notifications)
+    kept = first_delivery(notifications, ["service", "outcome", "message", "package_id"])
     latest = kept.groupBy("service", "package_id").agg(
         F.max_by(F.struct("outcome", "sent_at", "message"), _status_rank()).alias("_l"),
         F.min(F.when(F.col("outcome") == "STARTED", F.col("sent_at"))).alias("started_at"),

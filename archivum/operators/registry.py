@@ -61,8 +61,16 @@ def record_versions(packages: DataFrame) -> DataFrame:
     ))
 
 
-def distinct_transfers(transfers: DataFrame) -> DataFrame:
-    """Transfer rows with exact repeats collapsed (rows equal in url are copies)."""
+def distinct_transfers(transfers: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Transfer rows with exact repeats collapsed (rows equal in url are copies).
+
+    Name the ``fields`` a job needs, ``metadata.<name>`` for those in the metadata record. Only they are read and
+    shuffled; the result has ``url`` and them, in their usual places. Descriptions alone run to tens of kilobytes.
+    """
+    if fields is not None:
+        inner = [F.col(f) for f in fields if f.startswith("metadata.")]
+        plain = [f for f in fields if not f.startswith("metadata.") and f != "url"]
+        transfers = transfers.select("url", *plain, *([F.struct(*inner).alias("metadata")] if inner else []))
     return transfers.dropDuplicates(["url"])
 
 
@@ -149,7 +157,9 @@ def component_lookup(df: DataFrame, components: DataFrame, ref: Column) -> DataF
         F.col("display_string").alias("catalog_display_string"),
         F.size(F.coalesce(F.col("rights_statements"), F.array())).alias("catalog_rights_count"),
     )
-    return df.withColumn("_ref", ref).join(side, "_ref", "left").drop("_ref")
+    # Packages without a reference match nothing. A key of their own keeps them from meeting in one task.
+    spread = F.coalesce(ref, F.concat(F.lit("none:"), F.col("identifier")))
+    return df.withColumn("_ref", spread).join(side, "_ref", "left").drop("_ref")
 
 
 def join_stored_objects(current: DataFrame, stored_packages: DataFrame, components: DataFrame) -> DataFrame:
@@ -164,7 +174,7 @@ def join_stored_objects(current: DataFrame, stored_packages: DataFrame, componen
         F.col("catalog_component_uri").alias("component_uri"),
         F.col("catalog_display_string").alias("display_string"),
         error.alias("error"),
-        F.col("origin"), F.col("created_time"), F.col("rights_statements"), F.col("identifiers"),
+        F.col("origin"),
     )
 
 
@@ -175,7 +185,7 @@ def split_pending(accessions: DataFrame, transfers: DataFrame) -> DataFrame:
             is_pending(F.col(id_col)).alias("pending"),
             F.when(~is_pending(F.col(id_col)), F.col(id_col)).alias("existing_uri"),
         )
-    t = distinct_transfers(transfers)
+    t = distinct_transfers(transfers, ["archivesspace_identifier"])
     return (rows(accessions, "accession", "archivesspace_identifier")
             .unionByName(rows(accessions, "group", "archivesspace_group_identifier"))
             .unionByName(rows(t, "component", "archivesspace_identifier")))

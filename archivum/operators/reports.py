@@ -71,7 +71,7 @@ def duplicate_agents(catalog_agents: DataFrame) -> DataFrame:
 
 def rights_divergence(transfers: DataFrame, accessions: DataFrame) -> DataFrame:
     """Deposit transfers whose rights differ from their accession's (groups take the package's rights)."""
-    tr = distinct_transfers(transfers).withColumn("akey", canonical_key(F.col("accession")))
+    tr = distinct_transfers(transfers, ["accession", "rights_statements"]).withColumn("akey", canonical_key(F.col("accession")))
     acc = accessions_by_key(accessions.select("url", "rights_statements", "last_modified")).select(F.col("_key").alias("akey"), F.col("url").alias("accession_url"),
                                                F.col("rights_statements").alias("a_rights"))
     j = tr.join(acc, "akey", "inner")

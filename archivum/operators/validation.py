@@ -67,7 +67,7 @@ def audit_vocabularies(transfers: DataFrame, accessions: DataFrame, vocabularies
     The vocabulary is a fixed configuration table, joined after the values are reduced to distinct
     (value, record) pairs, so nothing large is ever moved for it.
     """
-    t = distinct_transfers(transfers).select("url", F.explode("metadata.record_creators").alias("c"))
+    t = distinct_transfers(transfers, ["metadata.record_creators"]).select("url", F.explode("metadata.record_creators").alias("c"))
     a = accessions.select("url", F.explode("creators").alias("c"))
     values = t.unionByName(a).select("url", F.col("c.type").alias("value"))
     per_record = values.groupBy("value", "url").agg(F.count(F.lit(1)).alias("n"))

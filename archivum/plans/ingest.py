@@ -33,6 +33,7 @@ from archivum.operators.numbering import (
     trigger_order,
 )
 from archivum.operators.registry import (
+    accessions_by_key,
     component_lookup,
     current_records,
     enrich_packages,
@@ -70,7 +71,9 @@ class IngestRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return materialize(enrich_packages(self.current, self.tables.transfers, self.tables.accessions))
+        """Deposit packages with their transfer, and of their accession only what every package needs."""
+        return materialize(enrich_packages(self.current, self.tables.transfers,
+                                           self.tables.accessions.select("url", "resource", "last_modified")))
 
     @cached_property
     def enriched_ok(self) -> DataFrame:
@@ -79,13 +82,15 @@ class IngestRun:
     @cached_property
     def accession_state(self) -> DataFrame:
         """One row per accession reached by a deposit package, with its pending flags and violations."""
-        acc = self.enriched_ok.select("akey", "accession").dropDuplicates(["akey"])
-        return acc.select(
+        records = accessions_by_key(self.tables.accessions).select(
+            F.col("_key").alias("akey"), F.struct(*self.tables.accessions.columns).alias("accession"))
+        acc = records.join(self.enriched_ok.select("akey").distinct(), "akey", "left_semi")
+        return materialize(acc.select(
             "akey", "accession",
             is_pending(F.col("accession.archivesspace_identifier")).alias("acc_pending"),
             is_pending(F.col("accession.archivesspace_group_identifier")).alias("grp_pending"),
             accession_violations("accession.").alias("acc_violations"),
-        )
+        ))
 
     @cached_property
     def triggers(self) -> DataFrame:
@@ -153,8 +158,6 @@ class IngestRun:
         """Deposit packages with the first failing stage among transfer, accession, group, component."""
         st = self.enriched.join(self.accession_state.drop("accession"), "akey", "left")
         if self.original is not None:
-            from archivum.operators.registry import accessions_by_key
-
             first = accessions_by_key(self.original.accessions).select(
                 F.col("_key").alias("akey"),
                 is_pending(F.col("archivesspace_group_identifier")).alias("grp_pending_at_start"))

@@ -22,13 +22,18 @@ from archivum.operators import registry as reg
 from archivum.operators import storage as sto
 from archivum.operators import validation as val
 from archivum.operators.numbering import accession_high_water as _high_water
+from archivum.operators.numbering import first_package_per_accession as _first_package
 from archivum.plans.ingest import IngestRun
 from archivum.sources.tables import Tables
 
 _RUNS: dict = {}
 
 # Registry columns the storage and component lookups read.
-STORAGE_COLUMNS = ["origin", "created_time", "rights_statements", "identifiers"]
+STORAGE_COLUMNS = ["origin", "identifiers"]
+
+# Transfer fields that a preview of catalog components shows.
+PREVIEW_FIELDS = ["identifier", "origin", "metadata.title", "metadata.date_start", "metadata.date_end",
+                  "metadata.payload_oxum", "metadata.language"]
 
 
 def tables_state(spark: SparkSession, root: str) -> tuple:
@@ -94,7 +99,7 @@ def mint_public_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_dates(spark: SparkSession, root: str) -> DataFrame:
-    t = reg.distinct_transfers(_t(spark, root).transfers)
+    t = reg.distinct_transfers(_t(spark, root).transfers, ["metadata.date_start", "metadata.date_end"])
     d = D.describe_dates_of_texts(F.col("metadata.date_start"), F.col("metadata.date_end"))
     return t.select("url", d["date_type"].alias("date_type"), d["expression"].alias("expression"),
                     d["begin"].alias("begin"), d["end"].alias("end"), d["label"].alias("label"))
@@ -109,14 +114,14 @@ def build_extents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_payload_oxum(spark: SparkSession, root: str) -> DataFrame:
-    t = reg.distinct_transfers(_t(spark, root).transfers)
+    t = reg.distinct_transfers(_t(spark, root).transfers, ["metadata.payload_oxum"])
     p = T.parse_payload_oxum(F.col("metadata.payload_oxum"))
     return t.select("url", F.col("metadata.payload_oxum").alias("payload_oxum"), p["bytes"].alias("bytes"),
                     p["files"].alias("files"), p["error"].alias("error"))
 
 
 def build_languages(spark: SparkSession, root: str) -> DataFrame:
-    t = reg.distinct_transfers(_t(spark, root).transfers)
+    t = reg.distinct_transfers(_t(spark, root).transfers, ["metadata.language"])
     codes = F.coalesce(F.col("metadata.language"), F.array().cast("array<string>"))
     return t.select("url", codes.alias("lang_materials"), N.language_code(codes).alias("language"),
                     (F.size(codes) == 0).alias("error"))
@@ -126,7 +131,7 @@ def build_notes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     g = (t.accessions.select(F.lit("group").alias("kind"), "url", F.struct(*t.accessions.columns).alias("a"))
          .select("kind", "url", rec.group_notes("a").alias("n")))
-    c = reg.distinct_transfers(t.transfers).select(
+    c = reg.distinct_transfers(t.transfers, ["metadata.internal_sender_description"]).select(
         F.lit("component").alias("kind"), "url",
         N.multipart_notes([("scopecontent", F.col("metadata.internal_sender_description"))]).alias("n"))
     both = g.unionByName(c)
@@ -148,7 +153,7 @@ def build_external_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_open_dates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    recs = (reg.distinct_transfers(t.transfers).select(F.lit("transfer").alias("source"), F.col("url").alias("record"),
+    recs = (reg.distinct_transfers(t.transfers, ["rights_statements"]).select(F.lit("transfer").alias("source"), F.col("url").alias("record"),
                                                        "rights_statements")
             .unionByName(t.accessions.select(F.lit("accession").alias("source"), F.col("url").alias("record"),
                                              "rights_statements"))
@@ -172,7 +177,7 @@ def normalize_open_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_rights_statements(spark: SparkSession, root: str) -> DataFrame:
-    t = reg.distinct_transfers(_t(spark, root).transfers)
+    t = reg.distinct_transfers(_t(spark, root).transfers, ["rights_statements"])
     z = F.arrays_zip(F.col("rights_statements").alias("src"),
                      R.map_rights_statements(F.col("rights_statements")).alias("out"))
     ex = t.select("url", F.posexplode(z).alias("p", "s"))
@@ -187,7 +192,7 @@ def map_rights_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_rights_acts(spark: SparkSession, root: str) -> DataFrame:
-    t = reg.distinct_transfers(_t(spark, root).transfers)
+    t = reg.distinct_transfers(_t(spark, root).transfers, ["rights_statements"])
     norm = R.normalize_open_dates(F.col("rights_statements"))
     st = t.select("url", F.posexplode(norm).alias("sp", "s"))
     acts = st.select("url", (F.col("sp") + 1).cast("int").alias("spos"),
@@ -205,7 +210,7 @@ def map_rights_acts(spark: SparkSession, root: str) -> DataFrame:
 
 def split_person_names(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    names = (reg.distinct_transfers(t.transfers).select(F.explode("metadata.record_creators").alias("c"))
+    names = (reg.distinct_transfers(t.transfers, ["metadata.record_creators"]).select(F.explode("metadata.record_creators").alias("c"))
              .unionByName(t.accessions.select(F.explode("creators").alias("c")))
              .where((F.col("c.type") == "person") & F.col("c.name").isNotNull())
              .select(F.col("c.name").alias("name")).distinct())
@@ -270,8 +275,17 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # -- joins and lookups -------------------------------------------------------------------------------
 
+def _enriched(spark: SparkSession, root: str, transfer_columns: list, accession_columns: list[str]) -> DataFrame:
+    """Deposit packages with the given columns of their transfers and accessions."""
+    t = _t(spark, root)
+    return reg.enrich_packages(reg.current_records(t.packages, ["origin", "created_time", "identifiers"]),
+                               t.transfers.select("url", "accession", "modified_time", *transfer_columns),
+                               t.accessions.select("url", "last_modified", *accession_columns))
+
+
 def enrich_packages(spark: SparkSession, root: str) -> DataFrame:
-    return reg.enrich_packages_report(ingest_run(spark, root).enriched)
+    title = F.struct("metadata.title").alias("metadata")
+    return reg.enrich_packages_report(_enriched(spark, root, ["origin", title], []))
 
 
 def join_stored_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +366,7 @@ def backfill_rights(spark: SparkSession, root: str) -> DataFrame:
     from archivum.operators.linking import backfill_rights as _backfill
 
     t = _t(spark, root)
-    return _backfill(reg.current_records(t.packages, STORAGE_COLUMNS), t.catalog_components)
+    return _backfill(reg.current_records(t.packages, [*STORAGE_COLUMNS, "created_time", "rights_statements"]), t.catalog_components)
 
 
 def attach_instances(spark: SparkSession, root: str) -> DataFrame:
@@ -378,8 +392,8 @@ def accession_high_water(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_package_per_accession(spark: SparkSession, root: str) -> DataFrame:
-    tr = ingest_run(spark, root).triggers
-    return tr.select(F.col("akey").alias("accession_key"), "accession_trigger", "group_trigger", "packages")
+    found = _enriched(spark, root, ["rights_statements"], []).where(F.col("enrich_error").isNull())
+    return _first_package(found).select(F.col("akey").alias("accession_key"), "accession_trigger", "group_trigger", "packages")
 
 
 def assign_accession_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -470,7 +484,9 @@ def build_file_versions(spark: SparkSession, root: str) -> DataFrame:
 def merge_identifiers(spark: SparkSession, root: str) -> DataFrame:
     from archivum.operators.linking import merge_existing_identifiers
 
-    return merge_existing_identifiers(ingest_run(spark, root).enriched_ok)
+    found = _enriched(spark, root, ["archivesspace_identifier"],
+                      ["resource", "archivesspace_identifier", "archivesspace_group_identifier"])
+    return merge_existing_identifiers(found.where(F.col("enrich_error").isNull()))
 
 
 # -- write-backs -------------------------------------------------------------------------------------
@@ -542,7 +558,7 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def deposit_component_preview(spark: SparkSession, root: str) -> DataFrame:
     """What catalog component each deposit transfer becomes, without writing anything."""
-    t = reg.distinct_transfers(_t(spark, root).transfers).where(reg.is_deposit(F.col("origin")))
+    t = reg.distinct_transfers(_t(spark, root).transfers, PREVIEW_FIELDS).where(reg.is_deposit(F.col("origin")))
     d = D.describe_dates_of_texts(F.col("metadata.date_start"), F.col("metadata.date_end"))
     ox = T.parse_payload_oxum(F.col("metadata.payload_oxum"))
     return t.select("url", F.col("identifier").alias("package_id"), F.col("metadata.title").alias("title"),
@@ -593,7 +609,7 @@ def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
 
     from archivum.operators.mapping import apply_mapping as _map
 
-    t = reg.distinct_transfers(_t(spark, root).transfers)
+    t = reg.distinct_transfers(_t(spark, root).transfers, [*PREVIEW_FIELDS, "rights_statements"])
     s = StringType()
     target = StructType([
         StructField("url", s), StructField("identifier", s), StructField("origin", s), StructField("title", s),

@@ -112,9 +112,9 @@ def read_dedup_result(spark: SparkSession, out: str) -> DataFrame:
 # -- reports recomputed per micro-batch from the accumulated log -------------------------------------
 
 def _accumulate(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Append the micro-batch to the run's own copy of the log; return the whole log so far."""
-    store.write_batch(batch, f"{out}/rows", str(batch_id))
-    return store.read_committed(batch.sparkSession, f"{out}/rows", schemas.NOTIFICATIONS).drop("batch_id")
+    """Append the micro-batch to the run's own copy of the log, without bodies; return the whole log so far."""
+    store.write_batch(batch.drop("body"), f"{out}/rows", str(batch_id))
+    return store.read_committed(batch.sparkSession, f"{out}/rows", schemas.NOTIFICATIONS).drop("batch_id", "body")
 
 
 def package_status_report(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -139,7 +139,7 @@ def notification_volume_hourly(spark: SparkSession, root: str, out: str) -> Data
         ids = batch.select("dedup_id").distinct()
         hours = (log.join(ids, "dedup_id", "left_semi")
                  .select(F.window("sent_at", "1 hour").start.alias("window_start")).distinct())
-        kept = msg.first_delivery(log).withColumn("window_start", F.window("sent_at", "1 hour").start)
+        kept = msg.first_delivery(log, ["service", "outcome", "package_id"]).withColumn("window_start", F.window("sent_at", "1 hour").start)
         counts = msg.hourly_volume(kept.join(hours, "window_start", "left_semi").drop("window_start"))
         # Every touched hour gets a version, empty ones included, so a count that drops to zero is replaced.
         marker = hours.select("window_start", F.lit(None).cast("string").alias("service"),
