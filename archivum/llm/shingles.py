@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from archivum.llm.components import connected_components
 from archivum.llm.frames import BROADCAST_IDS, join_ids
@@ -144,26 +144,93 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
             .where(F.col("similarity") >= threshold))
 
 
+def rarity_order(sets: DataFrame, *, sample: int = 5000, most: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
+    """The elements that several of about ``sample`` sets have, in ascending order, and how many sets have each."""
+    share = max(1, sets.count() // sample)
+    counted = (sets.where(F.pmod(F.xxhash64("key", F.lit(1)), F.lit(share)) == 0).select(F.explode(elements("grams")).alias("token"))
+               .groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy(F.desc("n"), "token").limit(most).toPandas()
+               .sort_values("token"))
+    return counted["token"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def elements(sets: pd.Series) -> pd.Series:
+    return sets.map(lambda grams: np.frombuffer(grams, np.uint32).astype(np.int64))
+
+
+def rarest(common: np.ndarray, counts: np.ndarray, threshold: float) -> Column:
+    """The elements of ``grams``, rarest first, as far as a similar set must have one of them."""
+    @F.pandas_udf("array<bigint>")
+    def prefix(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def of(grams: bytes) -> np.ndarray:
+            tokens = np.frombuffer(grams, np.uint32).astype(np.int64)
+            at = np.minimum(np.searchsorted(common, tokens), max(0, len(common) - 1))
+            often = np.where(common[at] == tokens, counts[at], 0) if len(common) else np.zeros(len(tokens), np.int64)
+            return tokens[np.lexsort((tokens, often))][:int((1 - threshold) * len(tokens) + 1e-6) + 1]
+
+        for sets in batches:
+            yield sets.map(of)
+
+    return prefix("grams")
+
+
+def prefix_pairs(sets: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of sets in different classes, among them every pair that is similar.
+
+    Elements have one order for all sets. If two sets of n and m elements are similar, the first element that they
+    share, at places i and j, leaves min(n - i, m - j) >= threshold / (1 + threshold) * (n + m) elements to share.
+    So only the first elements of each set are joined, and fewer of the smaller set than of the larger one. The
+    result holds for any order; with rare elements first, few other pairs meet. Members of the class that has most
+    of an element's sets are not joined with each other.
+    """
+    need = threshold / (1 + threshold)
+    first = rarest(*rarity_order(sets), threshold)
+    rows = materialize(sets.select("key", (F.length("grams") / 4).cast("int").alias("size"), F.posexplode(first).alias("place", "token"))
+                       .join(classes.select("key", F.col("component").alias("class")), "key"))
+    main = (rows.groupBy("token", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("token")
+            .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1"))
+    rows = materialize(rows.join(main.drop("classes"), "token").select(
+        "token", "key", "size", "class", (F.col("size") - F.col("place")).alias("rest"), (F.col("class") == F.col("main")).alias("of_main")))
+    small = rows.where(F.col("rest") + 1e-6 >= 2 * need * F.col("size")).select(
+        "token", "of_main", *[F.col(c).alias(f"{c}_a") for c in ("key", "size", "class", "rest")])
+    meets = F.when(F.col("of_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    large = rows.select("token", F.explode(meets).alias("of_main"), "key", "size", "class", "rest")
+    pairs = small.join(large, ["token", "of_main"]).where(
+        (F.col("class") != F.col("class_a")) & (F.struct("size_a", "key_a") < F.struct("size", "key"))
+        & (F.least("rest", "rest_a") + 1e-6 >= need * (F.col("size") + F.col("size_a"))))
+    return pairs.select(F.least("key", "key_a").alias("a"), F.greatest("key", "key_a").alias("b")).distinct()
+
+
+def merge_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """``classes`` (``key``, ``component``, ``sketch``) after the links ``found`` (``a``, ``b``); only linked classes are grouped anew."""
+    of = classes.select(F.col("key").alias("a"), F.col("component").alias("left"))
+    to = classes.select(F.col("key").alias("b"), F.col("component").alias("right"))
+    merged = connected_components(found.join(of, "a").join(to, "b").select(F.col("left").alias("a"), F.col("right").alias("b")))
+    merged = merged.select(F.col("key").alias("component"), F.col("component").alias("into"))
+    return materialize(classes.join(merged, "component", "left").select("key", "sketch", F.coalesce("into", "component").alias("component")))
+
+
 def similarity_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, length: int, threshold: float) -> DataFrame:
     """(``key``, ``component``) for the texts that exact similarity links, directly or through others.
 
-    Turns go on, each with other partners in every bucket that still holds several classes, until one finds
-    no further link.
+    Turns with drawn partners first join most of each large group, until one finds few links (fewer than the root of
+    the number of texts). Then all texts in buckets that still hold several classes are compared through
+    ``prefix_pairs``, which finds every link that is left.
     """
-    classes = sketches.withColumn("component", F.col("key"))
-    turn = 0
-    while True:
-        classes = materialize(classes)
+    classes = materialize(sketches.withColumn("component", F.col("key")))
+    texts, turn, links = classes.count(), 0, None
+    while links is None or links**2 > texts:
         found = materialize(similar_pairs(candidate_pairs(shared, classes, turn, length, threshold), sets, threshold))
-        if found.isEmpty():
-            return classes.drop("sketch")
-        # Later turns link few classes, so only those are grouped anew.
-        of = classes.select(F.col("key").alias("a"), F.col("component").alias("left"))
-        to = classes.select(F.col("key").alias("b"), F.col("component").alias("right"))
-        merged = connected_components(found.join(of, "a").join(to, "b").select(F.col("left").alias("a"), F.col("right").alias("b")))
-        merged = merged.select(F.col("key").alias("component"), F.col("component").alias("into"))
-        classes = classes.join(merged, "component", "left").select("key", "sketch", F.coalesce("into", "component").alias("component"))
+        links = found.count()
+        if links:
+            classes = merge_classes(classes, found)
         turn += 1
+    members = shared.where("not close").join(classes, "key").select("bucket", "key", F.col("component").alias("class"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    open_keys = materialize(members.join(mixed, "bucket").select("key").distinct())
+    rest = materialize(join_ids(sets, open_keys, "key", "left_semi"))
+    found = materialize(similar_pairs(prefix_pairs(rest, classes, threshold), rest, threshold))
+    return (classes if found.isEmpty() else merge_classes(classes, found)).drop("sketch")
 
 
 def similar_text_classes(signed: DataFrame, texts: DataFrame, length: int, threshold: float) -> DataFrame:

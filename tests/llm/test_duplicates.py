@@ -72,3 +72,15 @@ def test_repeated_paragraphs(spark):
 def test_bands_reach_the_recall():
     bands = tune_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**4) ** bands >= 0.99 > 1 - (1 - 0.8**4) ** (bands - 1)
+
+
+def test_similar_pairs_in_a_large_family_are_all_found(spark):
+    form, rows = prose(5, 164), []
+    for n in range(400):
+        own = prose(1000 + n, 40)
+        rows.append((2 * n, " ".join(form + own)))
+        if n % 4 == 0:
+            # Of 200 runs of five words each, 178 are shared: a similarity of 0.802.
+            rows.append((2 * n + 1, " ".join(form + own[:18] + prose(5000 + n, 22))))
+    found = near_duplicate_classes(stored(spark, rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
