@@ -44,13 +44,13 @@ def _signature(bands: int, rows: int) -> Column:
 
 
 def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: float = 0.998,
-                        min_words: int = 20) -> DataFrame:
+                        min_words: int = 5) -> DataFrame:
     """One row for each paragraph that occurs more than once, exactly or nearly.
 
     Columns: ``row_id``, ``doc_id``, ``paragraph`` (number of the line in the text, from 0), ``class_id`` (equal
     for all versions of one paragraph), ``occurrences`` (of the class), ``in_documents`` and ``removable`` (true for
-    all but the first occurrence, by ``doc_id``). Paragraphs are lines of at least ``min_words`` words; shorter
-    ones are headings, list items and table cells. Two are linked if the exact Jaccard similarity of their
+    all but the first occurrence, by ``doc_id``). Paragraphs are lines of at least ``min_words`` words, as
+    many as one shingle has; ``passages`` finds what repeats across lines or within them. Two are linked if the exact Jaccard similarity of their
     five-word shingles is at least ``threshold``. Equal paragraphs, but for case and white space, are compared once.
 
     Null and empty texts have no paragraphs. ``row_id`` needs input that is read from storage.

@@ -84,3 +84,9 @@ def test_similar_pairs_in_a_large_family_are_all_found(spark):
             rows.append((2 * n + 1, " ".join(form + own[:18] + prose(5000 + n, 22))))
     found = near_duplicate_classes(stored(spark, rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_short_lines_are_compared(spark):
+    line = " ".join(prose(6, 12))
+    docs = stored(spark, [(i, " ".join(prose(60 + i, 12)) + "\n" + line) for i in (1, 2)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.paragraph, r.removable) for r in repeated_paragraphs(docs).collect()) == [(1, 1, False), (2, 1, True)]
