@@ -10,6 +10,7 @@ from archivum.llm.frames import new_folder
 from archivum.llm.mixing import mix_sources
 from archivum.llm.near_duplicates import near_duplicate_classes
 from archivum.llm.paragraphs import repeated_paragraphs
+from archivum.llm.passages import repeated_passages
 from archivum.llm.quality import score_quality
 from archivum.llm.secrets import SHAPES, find_secrets
 from archivum.llm.sharding import write_shards
@@ -23,8 +24,12 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def paragraph_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Paragraphs that occur in several places of the corpus, with the class of each occurrence."""
-    return repeated_paragraphs(read(spark, root, "documents"))
+    """Paragraphs and passages that occur in several places of the corpus, with the class of each occurrence.
+
+    ``start`` and ``words`` place a passage in its text; they are null for whole paragraphs.
+    """
+    docs = read(spark, root, "documents")
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

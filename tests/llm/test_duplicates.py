@@ -9,6 +9,7 @@ import numpy as np
 from archivum.llm.components import connected_components
 from archivum.llm.near_duplicates import dart_minhash, drop_near_duplicates, near_duplicate_classes
 from archivum.llm.paragraphs import remove_repeated_paragraphs, repeated_paragraphs, tune_bands
+from archivum.llm.passages import repeated_passages
 from tests.llm.test_filters import stored
 
 
@@ -90,3 +91,19 @@ def test_short_lines_are_compared(spark):
     line = " ".join(prose(6, 12))
     docs = stored(spark, [(i, " ".join(prose(60 + i, 12)) + "\n" + line) for i in (1, 2)], "doc_id long, text string")
     assert sorted((r.doc_id, r.paragraph, r.removable) for r in repeated_paragraphs(docs).collect()) == [(1, 1, False), (2, 1, True)]
+
+
+def test_passages_repeat_within_lines_and_across_them(spark):
+    def wrapped(words, n):
+        return "\n".join(" ".join(words[i:i + n]) for i in range(0, len(words), n))
+
+    shared = prose(7, 55)
+    rows = [(1, " ".join(prose(71, 80) + shared + prose(72, 80))), (2, "title\n" + " ".join(prose(73, 90) + shared)),
+            (3, wrapped(prose(74, 24) + shared, 12)), (4, wrapped(shared, 7).upper()), (5, " ".join(prose(75, 200))), (6, None)]
+    found = repeated_passages(stored(spark, rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.occurrences, r.in_documents, r.removable) for r in found) == [
+        (1, 4, 4, False), (2, 4, 4, True), (3, 4, 4, True), (4, 4, 4, True)]
+    assert len({r.class_id for r in found}) == 1
+    for r in found:
+        words = rows[r.doc_id - 1][1].lower().split()[r.start:r.start + r.words]
+        assert len(words) == r.words >= 27 and " ".join(words) in " ".join(shared)
