@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from archivum.llm.centroids import cluster_vectors
 from archivum.llm.decontamination import find_contamination
+from archivum.llm.filter_audit import audit_filters, failure_profile
 from archivum.llm.frames import new_folder
 from archivum.llm.mixing import mix_sources
 from archivum.llm.near_duplicates import near_duplicate_classes
+from archivum.llm.packing import pack_documents
 from archivum.llm.paragraphs import repeated_paragraphs
 from archivum.llm.passages import repeated_passages
 from archivum.llm.quality import score_quality
@@ -93,3 +96,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes in which sources have weights 1, 2 and 3 in turn."""
     return mix_sources(read(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, per language, and each filter's Shapley share."""
+    return audit_filters(failure_profile(read(spark, root, "documents"), read(spark, root, "labels")))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each vector after ten exact rounds of k-means around eight centroids."""
+    return cluster_vectors(read(spark, root, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's token ids lie in training sequences of at most 2048 ids."""
+    return pack_documents(read(spark, root, "documents")).drop("ids")
