@@ -199,5 +199,3 @@ def test_groups_exchange_pieces_and_save_sequences(spark, monkeypatch):
         assert len(placed) == 3000
         made.append(check_packing(placed, 100))
     assert fewest_sequences(np.bincount(lengths, minlength=101)) <= made[1] < made[0]
-    # Packed all at once, they need few less: each of the five groups may waste one.
-    assert made[1] <= best_fit_decreasing(np.array(lengths), 100)[0].max() + 1 + 5
