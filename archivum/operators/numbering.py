@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from archivum.functions.dates import instant
@@ -20,12 +20,12 @@ _IDENTIFIER = r"^([0-9]{4})-([0-9]+)$"
 def accession_high_water(catalog_accessions: DataFrame) -> DataFrame:
     """Highest sequence per year among ``YYYY-NNN`` identifiers, compared as numbers.
 
-    Sequences beyond the integer range are typing errors and don't raise the mark."""
+    Sequences beyond the integer range are typing errors and don't raise the mark; a year with no other has mark 0."""
     ok = catalog_accessions.where(F.col("identifier").rlike(_IDENTIFIER))
     return (ok.select(F.regexp_extract("identifier", _IDENTIFIER, 1).cast("int").alias("year"),
-                      F.regexp_extract("identifier", _IDENTIFIER, 2).cast("decimal(38,0)").alias("seq"))
+                      F.regexp_extract("identifier", _IDENTIFIER, 2).try_cast("int").alias("seq"))
             .groupBy("year")
-            .agg(F.max(F.when(F.col("seq") < 2**31, F.col("seq"))).cast("int").alias("high_water"), F.count(F.lit(1)).alias("identifiers")))
+            .agg(F.coalesce(F.max("seq"), F.lit(0)).alias("high_water"), F.count(F.lit(1)).alias("identifiers")))
 
 
 def trigger_order(created_col: str = "created_time", id_col: str = "identifier"):
@@ -33,11 +33,13 @@ def trigger_order(created_col: str = "created_time", id_col: str = "identifier")
     return F.struct(instant(F.col(created_col)).alias("t"), F.col(id_col).alias("id"))
 
 
-def first_package_per_accession(enriched_ok: DataFrame) -> DataFrame:
+def first_package_per_accession(enriched_ok: DataFrame, bad_rights: Column | None = None) -> DataFrame:
     """Per accession key: the first package (creates the accession) and the first with mappable rights
-    (seeds the group). A partial aggregate, so a hot accession is reduced map-side."""
+    (seeds the group). A partial aggregate, so a hot accession is reduced map-side.
+
+    ``bad_rights`` tells whether a package's rights can't be mapped; without it, its transfer's rights are judged."""
     order = trigger_order()
-    good = ~has_bad_rights(normalize_open_dates(F.col("transfer.rights_statements")))
+    good = ~(has_bad_rights(normalize_open_dates(F.col("transfer.rights_statements"))) if bad_rights is None else bad_rights)
     return (enriched_ok.groupBy("akey").agg(
         F.min_by("identifier", order).alias("accession_trigger"),
         F.min(order).alias("trigger_order"),

@@ -95,6 +95,12 @@ def accessions_by_key(accessions: DataFrame) -> DataFrame:
     return latest_by_key(accessions, canonical_key(F.col("url")), "last_modified")
 
 
+def whole_records(records: DataFrame, urls: DataFrame, modified_col: str) -> DataFrame:
+    """The latest record under each of the given ``urls``; other records are dropped before any is compared."""
+    wanted = records.join(urls.distinct(), "url", "left_semi")
+    return latest_by_key(wanted, F.col("url"), modified_col).drop("_key", "_rows")
+
+
 def route_by_origin(current: DataFrame) -> DataFrame:
     return current.select(
         "identifier", "origin",
@@ -139,11 +145,19 @@ def enrich_packages_report(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _spread(reference: Column) -> Column:
+    """A join key for a reference that may be null.
+
+    Packages without a reference match nothing. A key of their own keeps them from meeting in one task.
+    """
+    return F.coalesce(reference, F.concat(F.lit("none:"), F.col("identifier")))
+
+
 def storage_lookup(df: DataFrame, stored_packages: DataFrame, uuid: Column) -> DataFrame:
     """Attach ``stored_uri`` and ``storage_problem`` (no_uuid, storage_missing, storage_error)."""
-    side = stored_packages.select(F.col("uuid").alias("_uuid"), F.col("resource_uri").alias("stored_uri"),
+    side = stored_packages.select(F.col("uuid").alias("_lookup"), F.col("resource_uri").alias("stored_uri"),
                                   F.col("error_code").alias("_error_code"), F.lit(True).alias("_stored"))
-    out = df.withColumn("_uuid", uuid).join(side, "_uuid", "left")
+    out = df.withColumn("_uuid", uuid).withColumn("_lookup", _spread(F.col("_uuid"))).join(side, "_lookup", "left").drop("_lookup")
     problem = (F.when(F.col("_uuid").isNull(), F.lit("no_uuid"))
                .when(F.col("_stored").isNull(), F.lit("storage_missing"))
                .when(F.col("_error_code").isNotNull(), F.lit("storage_error")))
@@ -157,9 +171,7 @@ def component_lookup(df: DataFrame, components: DataFrame, ref: Column) -> DataF
         F.col("display_string").alias("catalog_display_string"),
         F.size(F.coalesce(F.col("rights_statements"), F.array())).alias("catalog_rights_count"),
     )
-    # Packages without a reference match nothing. A key of their own keeps them from meeting in one task.
-    spread = F.coalesce(ref, F.concat(F.lit("none:"), F.col("identifier")))
-    return df.withColumn("_ref", spread).join(side, "_ref", "left").drop("_ref")
+    return df.withColumn("_ref", _spread(ref)).join(side, "_ref", "left").drop("_ref")
 
 
 def join_stored_objects(current: DataFrame, stored_packages: DataFrame, components: DataFrame) -> DataFrame:

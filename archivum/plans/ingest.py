@@ -9,7 +9,10 @@ A package stops at its first failing stage; records from its earlier stages stay
 Records shared by several packages (accessions, groups, agents) are reduced to one row per record
 before anything is created, so each is created once. Numbers and URIs are assigned gap-free in arrival
 order (``created_time`` instant, then identifier) with a distributed numbering step, and the stage
-table is checkpointed so every output of a run sees the same numbers.
+tables are written, so every output of a run sees the same numbers.
+
+Stage tables hold keys, flags, violation codes and short fields only. Whole registry, transfer and accession
+records, with descriptions of tens of kilobytes, are fetched where an output record is built from them.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from archivum.config import DEFAULT, Settings
-from archivum.functions.rights import has_bad_rights, normalize_open_dates
+from archivum.functions.rights import has_bad_rights, map_rights_statements, normalize_open_dates, statement_count
 from archivum.functions.text import is_pending, parse_payload_oxum
 from archivum.operators import agents as ag
 from archivum.operators import records as rec
@@ -40,24 +43,31 @@ from archivum.operators.registry import (
     is_deposit,
     is_published,
     storage_lookup,
+    whole_records,
 )
 from archivum.operators.validation import accession_violations, transfer_violations
-from archivum.session import materialize, tune
+from archivum.session import tune
+from archivum.sources.stages import StageTables
 from archivum.sources.tables import Tables
 
 STAGES = ("transfer", "accession", "group", "component", "digital_object")
 
 
 class IngestRun:
-    """Lazily computed stages of one ingest run over ``tables`` (or over ``packages`` if given)."""
+    """Lazily computed stages of one ingest run over ``tables`` (or over ``packages`` if given).
+
+    ``stored`` holds the stage tables; give a run those of a stopped one to continue it.
+    """
 
     def __init__(self, tables: Tables, settings: Settings = DEFAULT, packages: DataFrame | None = None,
-                 known_digital_objects: DataFrame | None = None, original: Tables | None = None):
+                 known_digital_objects: DataFrame | None = None, original: Tables | None = None,
+                 stored: StageTables | None = None):
         tune(tables.spark)
         self.tables = tables
         # Tables as they were before any earlier micro-batch; the group rule judges pending groups there.
         self.original = original
         self.settings = settings
+        self.stored = stored or StageTables(tables.spark)
         self._packages = packages if packages is not None else tables.packages
         # Digital-object URIs created earlier (for example by earlier micro-batches), column ``u``.
         self._known_dos = known_digital_objects
@@ -66,14 +76,31 @@ class IngestRun:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current registry records with the deposit flag."""
-        return materialize(current_records(self._packages).withColumn("is_deposit", is_deposit(F.col("origin"))))
+        """Keys and flags of the current registry records."""
+        rights = F.col("rights_statements")
+        keys = F.struct("identifiers.aurora_package", "identifiers.archivematica_uuid", "identifiers.archivesspace_archival_object")
+        narrow = self._packages.select(
+            "identifier", "modified_time", "created_time", "origin", is_deposit(F.col("origin")).alias("is_deposit"),
+            keys.alias("identifiers"), has_bad_rights(normalize_open_dates(rights)).alias("bad_rights"),
+            F.size(F.coalesce(rights, F.array())).alias("rights_count"))
+        return self.stored.keep("current", lambda: current_records(narrow))
+
+    def _judged_transfers(self) -> DataFrame:
+        """What the stages need to know of each transfer, its descriptions reduced to violation codes."""
+        rights, meta = F.col("rights_statements"), "metadata."
+        problems = F.array_compact(F.concat(transfer_violations(), F.array(
+            F.when(parse_payload_oxum(F.col(meta + "payload_oxum"))["error"], F.lit("bad_payload_oxum")),
+            F.when(F.size(F.coalesce(F.col(meta + "language"), F.array())) == 0, F.lit("empty_language")))))
+        return self.tables.transfers.select(
+            "url", "accession", "modified_time", "process_status", "archivesspace_identifier", F.col(meta + "title").alias("title"),
+            problems.alias("problems"), has_bad_rights(normalize_open_dates(rights)).alias("bad_rights"),
+            statement_count(rights).alias("rights_count"))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Deposit packages with their transfer, and of their accession only what every package needs."""
-        return materialize(enrich_packages(self.current, self.tables.transfers,
-                                           self.tables.accessions.select("url", "resource", "last_modified")))
+        """Deposit packages with what the stages need of their transfer and accession."""
+        return self.stored.keep("enriched", lambda: enrich_packages(
+            self.current, self._judged_transfers(), self.tables.accessions.select("url", "resource", "last_modified")))
 
     @cached_property
     def enriched_ok(self) -> DataFrame:
@@ -81,20 +108,19 @@ class IngestRun:
 
     @cached_property
     def accession_state(self) -> DataFrame:
-        """One row per accession reached by a deposit package, with its pending flags and violations."""
-        records = accessions_by_key(self.tables.accessions).select(
-            F.col("_key").alias("akey"), F.struct(*self.tables.accessions.columns).alias("accession"))
-        acc = records.join(self.enriched_ok.select("akey").distinct(), "akey", "left_semi")
-        return materialize(acc.select(
-            "akey", "accession",
-            is_pending(F.col("accession.archivesspace_identifier")).alias("acc_pending"),
-            is_pending(F.col("accession.archivesspace_group_identifier")).alias("grp_pending"),
-            accession_violations("accession.").alias("acc_violations"),
-        ))
+        """One row per accession reached by a deposit package: pending flags, violations, trigger packages."""
+        narrow = self.tables.accessions.select(
+            "url", "last_modified", "archivesspace_identifier", "archivesspace_group_identifier",
+            accession_violations().alias("acc_violations"))
 
-    @cached_property
-    def triggers(self) -> DataFrame:
-        return first_package_per_accession(self.enriched_ok)
+        def build() -> DataFrame:
+            triggers = first_package_per_accession(self.enriched_ok, F.col("transfer.bad_rights"))
+            return (accessions_by_key(narrow).withColumnRenamed("_key", "akey").join(triggers, "akey")
+                    .withColumnRenamed("url", "accession_url").drop("_rows", "last_modified")
+                    .withColumn("acc_pending", is_pending(F.col("archivesspace_identifier")))
+                    .withColumn("grp_pending", is_pending(F.col("archivesspace_group_identifier"))))
+
+        return self.stored.keep("accession_state", build)
 
     # -- accession numbering ---------------------------------------------------------------------------
 
@@ -138,40 +164,38 @@ class IngestRun:
     def numbered_accessions(self) -> DataFrame:
         """Valid pending accessions with consecutive run-year numbers and new catalog URIs."""
         s = self.settings
-        cand = (self.accession_state.join(self.triggers, "akey")
-                .where(F.col("acc_pending") & (F.size("acc_violations") == 0)))
         route = f"{s.repository}/accessions"
-        existing = self.last_numbers[route]
-        ranked = sequence_numbers(cand, ["trigger_order"], name="rank")
-        seq = F.lit(self.run_high_water) + F.col("rank")
-        return ranked.select(
-            "akey", "accession", "accession_trigger", "trigger_order",
-            seq.cast("int").alias("seq"),
-            F.concat(F.lit(f"{s.run_year}:"), F.format_string("%03d", seq)).alias("accession_number"),
-            F.concat(F.lit(route + "/"), (F.lit(existing) + F.col("rank")).cast("string")).alias("uri"),
-        )
+
+        def build() -> DataFrame:
+            valid = self.accession_state.where(F.col("acc_pending") & (F.size("acc_violations") == 0))
+            seq = F.lit(self.run_high_water) + F.col("rank")
+            return sequence_numbers(valid.select("akey", "accession_url", "trigger_order"), ["trigger_order"], name="rank").select(
+                "akey", "accession_url", seq.cast("int").alias("seq"),
+                F.concat(F.lit(f"{s.run_year}:"), F.format_string("%03d", seq)).alias("accession_number"),
+                F.concat(F.lit(route + "/"), (F.lit(self.last_numbers[route]) + F.col("rank")).cast("string")).alias("uri"))
+
+        return self.stored.keep("numbered_accessions", build)
 
     # -- package stages before the digital object ------------------------------------------------------
 
     @cached_property
     def deposit_stages(self) -> DataFrame:
         """Deposit packages with the first failing stage among transfer, accession, group, component."""
-        st = self.enriched.join(self.accession_state.drop("accession"), "akey", "left")
+        return self.stored.keep("deposit_stages", self._judge_deposits)
+
+    def _judge_deposits(self) -> DataFrame:
+        st = self.enriched.join(self.accession_state.select("akey", "acc_pending", "grp_pending", "acc_violations"), "akey", "left")
         if self.original is not None:
-            first = accessions_by_key(self.original.accessions).select(
+            first = accessions_by_key(self.original.accessions.select("url", "last_modified", "archivesspace_group_identifier")).select(
                 F.col("_key").alias("akey"),
                 is_pending(F.col("archivesspace_group_identifier")).alias("grp_pending_at_start"))
             st = st.join(first, "akey", "left")
         else:
             st = st.withColumn("grp_pending_at_start", F.col("grp_pending"))
-        bad_tr = has_bad_rights(normalize_open_dates(F.col("transfer.rights_statements")))
         t_pending = is_pending(F.col("transfer.archivesspace_identifier"))
-        t_viol = transfer_violations("transfer.")
-        oxum = parse_payload_oxum(F.col("transfer.metadata.payload_oxum"))
-        no_lang = F.size(F.coalesce(F.col("transfer.metadata.language"), F.array())) == 0
         f_acc = F.col("acc_pending") & (F.size("acc_violations") > 0)
-        f_grp = F.coalesce(F.col("grp_pending_at_start"), F.col("grp_pending")) & bad_tr
-        f_comp = t_pending & ((F.size(t_viol) > 0) | oxum["error"] | no_lang)
+        f_grp = F.coalesce(F.col("grp_pending_at_start"), F.col("grp_pending")) & F.col("transfer.bad_rights")
+        f_comp = t_pending & (F.size("transfer.problems") > 0)
         stage = (F.when(F.col("enrich_error").isNotNull(), F.lit("transfer"))
                  .when(f_acc, F.lit("accession")).when(f_grp, F.lit("group"))
                  .when(f_comp, F.lit("component")))
@@ -181,13 +205,8 @@ class IngestRun:
                          F.concat(F.lit("No accession for "), F.coalesce(F.col("transfer.accession"), F.lit("null reference"))))
                    .when(f_acc, F.concat(F.lit("Invalid accession: "), F.array_join("acc_violations", ", ")))
                    .when(f_grp, F.lit("Invalid rights statements for the record group: bad_rights"))
-                   .when(f_comp, F.concat(F.lit("Invalid transfer: "), F.array_join(F.array_compact(F.concat(
-                       t_viol, F.array(F.when(oxum["error"], F.lit("bad_payload_oxum")),
-                                       F.when(no_lang, F.lit("empty_language"))))), ", "))))
-        return materialize(st.withColumns({
-            "early_stage": stage, "early_message": message, "transfer_pending": t_pending,
-            "bad_transfer_rights": bad_tr,
-        }))
+                   .when(f_comp, F.concat(F.lit("Invalid transfer: "), F.array_join("transfer.problems", ", "))))
+        return st.withColumns({"early_stage": stage, "early_message": message, "transfer_pending": t_pending}).drop("acc_violations")
 
     @cached_property
     def groups_to_build(self) -> DataFrame:
@@ -195,12 +214,8 @@ class IngestRun:
 
         An accession that is itself pending and invalid is never created, and neither is its group.
         """
-        trig_rights = self.enriched_ok.select(F.col("identifier").alias("group_trigger"),
-                                              F.col("transfer.rights_statements").alias("trigger_rights"))
-        return (self.accession_state.join(self.triggers, "akey")
-                .where(F.col("grp_pending") & F.col("group_trigger").isNotNull()
-                       & ~(F.col("acc_pending") & (F.size("acc_violations") > 0)))
-                .join(trig_rights, "group_trigger", "left"))
+        return self.accession_state.where(F.col("grp_pending") & F.col("group_trigger").isNotNull()
+                                          & ~(F.col("acc_pending") & (F.size("acc_violations") > 0)))
 
     @cached_property
     def components_to_build(self) -> DataFrame:
@@ -209,32 +224,31 @@ class IngestRun:
     @cached_property
     def archival_object_uris(self) -> DataFrame:
         """New groups then new components, numbered on the archival-object route."""
-        s = self.settings
-        route = f"{s.repository}/archival_objects"
-        groups = self.groups_to_build.select(F.lit(0).alias("kind_rank"), F.col("group_order").alias("ord"),
-                                             F.col("akey").alias("record_key"))
-        comps = self.components_to_build.select(F.lit(1).alias("kind_rank"), trigger_order().alias("ord"),
-                                                F.col("identifier").alias("record_key"))
-        return assign_route_uris(groups.unionByName(comps), ["kind_rank", "ord"], route, self.last_numbers[route])
+        route = f"{self.settings.repository}/archival_objects"
+
+        def build() -> DataFrame:
+            groups = self.groups_to_build.select(F.lit(0).alias("kind_rank"), F.col("group_order").alias("ord"),
+                                                 F.col("akey").alias("record_key"))
+            comps = self.components_to_build.select(F.lit(1).alias("kind_rank"), trigger_order().alias("ord"),
+                                                    F.col("identifier").alias("record_key"))
+            return assign_route_uris(groups.unionByName(comps), ["kind_rank", "ord"], route, self.last_numbers[route])
+
+        return self.stored.keep("archival_object_uris", build)
 
     @cached_property
     def group_uris(self) -> DataFrame:
         """Per reached accession key: the group URI after this run (existing or new)."""
         new = (self.archival_object_uris.where(F.col("kind_rank") == 0)
                .select(F.col("record_key").alias("akey"), F.col("uri").alias("new_group_uri")))
-        return (self.accession_state.select("akey", "grp_pending",
-                                            F.col("accession.archivesspace_group_identifier").alias("_g"))
-                .join(new, "akey", "left")
-                .select("akey", F.when(F.col("grp_pending"), F.col("new_group_uri")).otherwise(F.col("_g"))
-                        .alias("group_uri")))
+        return (self.accession_state.join(new, "akey", "left")
+                .select("akey", F.when(F.col("grp_pending"), F.col("new_group_uri"))
+                        .otherwise(F.col("archivesspace_group_identifier")).alias("group_uri")))
 
     @cached_property
     def accession_uris(self) -> DataFrame:
         new = self.numbered_accessions.select("akey", F.col("uri").alias("_new"), "accession_number")
-        return (self.accession_state.select("akey", "acc_pending",
-                                            F.col("accession.archivesspace_identifier").alias("_a"))
-                .join(new, "akey", "left")
-                .select("akey", F.when(F.col("acc_pending"), F.col("_new")).otherwise(F.col("_a"))
+        return (self.accession_state.join(new, "akey", "left")
+                .select("akey", F.when(F.col("acc_pending"), F.col("_new")).otherwise(F.col("archivesspace_identifier"))
                         .alias("accession_uri"), "accession_number"))
 
     # -- all packages: the digital-object stage --------------------------------------------------------
@@ -243,16 +257,19 @@ class IngestRun:
     def stages(self) -> DataFrame:
         """One row per current package with its stage, message, component and digital-object inputs.
 
-        Checkpointed: every output of the run reads this one table.
+        Every output of the run reads this one table.
         """
+        return self.stored.keep("stages", self._judge_packages)
+
+    def _judge_packages(self) -> DataFrame:
         new_comp = (self.archival_object_uris.where(F.col("kind_rank") == 1)
                     .select(F.col("record_key").alias("identifier"), F.col("uri").alias("new_component_uri")))
         dep = (self.deposit_stages.join(new_comp, "identifier", "left")
                .join(self.group_uris, "akey", "left")
                .join(self.accession_uris, "akey", "left"))
+        common = ["identifier", "origin", "is_deposit", "created_time", "identifiers", "bad_rights", "rights_count"]
         dep = dep.select(
-            "identifier", "origin", "is_deposit", "created_time", "modified_time", "title", "organization",
-            "identifiers", "rights_statements", "early_stage", "early_message", "akey",
+            *common, "early_stage", "early_message", "akey",
             F.col("transfer.url").alias("transfer_url"),
             F.col("transfer.process_status").alias("transfer_status"),
             F.col("accession.url").alias("accession_url"),
@@ -261,20 +278,12 @@ class IngestRun:
             F.when(F.col("transfer_pending"), F.col("new_component_uri"))
             .otherwise(F.col("transfer.archivesspace_identifier")).alias("component_ref"),
             (F.col("transfer_pending") & F.col("new_component_uri").isNotNull()).alias("component_new"),
-            F.col("transfer.metadata.title").alias("new_component_title"),
+            F.col("transfer.title").alias("new_component_title"),
+            F.col("transfer.rights_count").alias("new_component_rights"),
         )
         others = self.current.where(~F.col("is_deposit")).select(
-            "identifier", "origin", "is_deposit", "created_time", "modified_time", "title", "organization",
-            "identifiers", "rights_statements",
-            F.lit(None).cast("string").alias("early_stage"), F.lit(None).cast("string").alias("early_message"),
-            F.lit(None).cast("string").alias("akey"),
-            F.lit(None).cast("string").alias("transfer_url"), F.lit(None).cast("int").alias("transfer_status"),
-            F.lit(None).cast("string").alias("accession_url"), F.lit(None).cast("string").alias("resource_uri"),
-            F.lit(None).cast("string").alias("accession_uri"), F.lit(None).cast("string").alias("group_uri"),
-            F.col("identifiers.archivesspace_archival_object").alias("component_ref"),
-            F.lit(False).alias("component_new"), F.lit(None).cast("string").alias("new_component_title"),
-        )
-        allp = dep.unionByName(others)
+            *common, F.col("identifiers.archivesspace_archival_object").alias("component_ref"), F.lit(False).alias("component_new"))
+        allp = dep.unionByName(others, allowMissingColumns=True)
         allp = storage_lookup(allp, self.tables.stored_packages, F.col("identifiers.archivematica_uuid"))
         allp = component_lookup(allp, self.tables.catalog_components,
                                 F.when(~F.col("component_new"), F.col("component_ref")))
@@ -288,9 +297,8 @@ class IngestRun:
         else:
             rights_at_start = F.col("catalog_rights_count")
         comp_exists = F.col("component_new") | F.col("catalog_component_uri").isNotNull()
-        bad_pkg_rights = has_bad_rights(normalize_open_dates(F.col("rights_statements")))
         rights_block = (~F.col("is_deposit") & F.col("catalog_component_uri").isNotNull()
-                        & (rights_at_start == 0) & bad_pkg_rights)
+                        & (rights_at_start == 0) & F.col("bad_rights"))
         do_fail = F.col("storage_problem").isNotNull() | ~comp_exists | rights_block
         do_msg = (F.when(F.col("storage_problem") == "no_uuid", F.lit("Package has no preservation UUID"))
                   .when(F.col("storage_problem") == "storage_missing",
@@ -306,16 +314,13 @@ class IngestRun:
         component_uri = F.when(~early, F.when(F.col("component_new"), F.col("component_ref"))
                                .otherwise(F.col("catalog_component_uri")))
         title = F.when(F.col("component_new"), F.col("new_component_title")).otherwise(F.col("catalog_display_string"))
-        out = allp.select(
-            F.col("identifier").alias("package_id"), "origin", "is_deposit", "created_time", "modified_time",
-            "title", "organization", "identifiers", "rights_statements", "akey", "transfer_url",
-            "transfer_status", "accession_url", "resource_uri", "accession_uri", "group_uri",
-            component_uri.alias("component_uri"), "component_new", "stored_uri",
-            title.alias("display_title"), F.col("catalog_rights_count"),
-            stage.alias("stage"), message.alias("message"),
+        return allp.select(
+            F.col("identifier").alias("package_id"), "origin", "is_deposit", "created_time", "rights_count", "akey",
+            "transfer_url", "transfer_status", "accession_url", "resource_uri", "accession_uri", "group_uri",
+            component_uri.alias("component_uri"), "component_new", "new_component_rights", "stored_uri",
+            title.alias("display_title"), stage.alias("stage"), message.alias("message"),
             F.when(stage.isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAILURE")).alias("outcome"),
         )
-        return materialize(out)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -330,23 +335,29 @@ class IngestRun:
     @cached_property
     def created_mentions(self) -> DataFrame:
         """Mentions of the records this run creates (validated first, so no orphan agents)."""
-        accs = self.numbered_accessions.select(F.col("accession.*"))
-        grps = self.groups_to_build.select(F.col("accession.*"))
-        comps = (self.components_to_build.select(F.col("transfer.*"))
-                 .dropDuplicates(["url"]))
+        named = self.tables.accessions.select("url", "last_modified", "creators", "organization")
+        accs, grps = (whole_records(named, keys.select(F.col("accession_url").alias("url")), "last_modified")
+                      for keys in (self.numbered_accessions, self.groups_to_build))
+        names = F.struct("metadata.record_creators", "metadata.source_organization").alias("metadata")
+        comps = whole_records(self.tables.transfers.select("url", "modified_time", names),
+                              self.components_to_build.select("transfer.url"), "modified_time")
         return ag.agent_mentions_of(accs, grps, comps)
 
     @cached_property
     def agent_resolution(self) -> DataFrame:
         """(type, name) -> agent URI for every valid mention of created records; new agents numbered."""
         s = self.settings
-        mentions = self.created_mentions.where(F.col("name").isNotNull())
-        resolved = ag.resolve_agents(mentions, self.tables.catalog_agents, s.as_of, s.recent_agent_seconds)
-        known = resolved.where(F.col("tier") != "none")
-        new = ag.assign_agent_uris(resolved.where(F.col("tier") == "none").select("type", "name"),
-                                   self.tables.catalog_agents)
-        return materialize(known.select("type", "name", "tier", "agent_uri")
-                           .unionByName(new.select("type", "name", F.lit("new").alias("tier"), "agent_uri")))
+
+        def build() -> DataFrame:
+            mentions = self.created_mentions.where(F.col("name").isNotNull())
+            resolved = ag.resolve_agents(mentions, self.tables.catalog_agents, s.as_of, s.recent_agent_seconds)
+            known = resolved.where(F.col("tier") != "none")
+            new = ag.assign_agent_uris(resolved.where(F.col("tier") == "none").select("type", "name"),
+                                       self.tables.catalog_agents)
+            return (known.select("type", "name", "tier", "agent_uri")
+                    .unionByName(new.select("type", "name", F.lit("new").alias("tier"), "agent_uri")))
+
+        return self.stored.keep("agent_resolution", build)
 
     @cached_property
     def new_agent_records(self) -> DataFrame:
@@ -356,53 +367,80 @@ class IngestRun:
 
     @cached_property
     def linked_agents(self) -> DataFrame:
-        return materialize(ag.link_agents(self.created_mentions, self.agent_resolution))
+        return self.stored.keep("linked_agents", lambda: ag.link_agents(self.created_mentions, self.agent_resolution))
 
-    def _with_links(self, df: DataFrame, kind: str, url_col: str) -> DataFrame:
-        links = (self.linked_agents.where(F.col("kind") == kind)
-                 .select(F.col("url").alias("_link_url"), "linked_agents"))
-        return df.join(links, df[url_col] == links["_link_url"], "left").drop("_link_url")
+    def _with_links(self, df: DataFrame, kind: str) -> DataFrame:
+        return df.join(self.linked_agents.where(F.col("kind") == kind).select("url", "linked_agents"), "url", "left")
 
     # -- catalog records -----------------------------------------------------------------------------
 
+    def _with_accessions(self, keys: DataFrame) -> DataFrame:
+        """``keys`` with the whole accession behind ``accession_url`` as a struct."""
+        keys = keys.withColumnRenamed("accession_url", "url")
+        found = whole_records(self.tables.accessions, keys.select("url"), "last_modified")
+        return keys.join(found.select("url", F.struct(*found.columns).alias("accession")), "url")
+
+    @cached_property
+    def built_accessions(self) -> DataFrame:
+        """New catalog accessions (``record``) beside the deposit accessions they come from."""
+        df = self._with_links(self._with_accessions(self.numbered_accessions), "accession")
+        return df.select("akey", "accession", rec.accession_record("accession", self.settings).alias("record"))
+
     @cached_property
     def accession_records(self) -> DataFrame:
-        df = self._with_links(self.numbered_accessions.withColumn("_url", F.col("accession.url")),
-                              "accession", "_url")
-        return df.select("akey", rec.accession_record("accession", self.settings).alias("record"))
+        return self.built_accessions.select("akey", "record")
+
+    @cached_property
+    def built_groups(self) -> DataFrame:
+        """New record groups beside their accession and the rights of their trigger package."""
+        keys = (self.groups_to_build.select("akey", "accession_url", "group_trigger")
+                .join(self.group_uris.withColumnRenamed("group_uri", "uri"), "akey")
+                .join(self.enriched_ok.select(F.col("identifier").alias("group_trigger"), F.col("transfer.url").alias("_t")), "group_trigger"))
+        rights = whole_records(self.tables.transfers.select("url", "modified_time", "rights_statements"),
+                               keys.select(F.col("_t").alias("url")), "modified_time")
+        keys = keys.join(rights.select(F.col("url").alias("_t"), F.col("rights_statements").alias("trigger_rights")), "_t").drop("_t")
+        df = self._with_links(self._with_accessions(keys), "group")
+        return df.select("akey", "group_trigger", "accession", "trigger_rights",
+                         rec.group_record("accession", F.col("trigger_rights"), self.settings).alias("record"))
 
     @cached_property
     def group_records(self) -> DataFrame:
-        g = self.groups_to_build.join(self.group_uris.withColumnRenamed("group_uri", "uri"), "akey")
-        df = self._with_links(g.withColumn("_url", F.col("accession.url")), "group", "_url")
-        return df.select("akey", "group_trigger",
-                         rec.group_record("accession", F.col("trigger_rights"), self.settings).alias("record"))
+        return self.built_groups.select("akey", "group_trigger", "record")
 
     @cached_property
-    def component_records(self) -> DataFrame:
+    def built_components(self) -> DataFrame:
+        """New file components beside the transfers they come from."""
         new_comp = (self.archival_object_uris.where(F.col("kind_rank") == 1)
                     .select(F.col("record_key").alias("identifier"), "uri"))
-        c = (self.components_to_build.join(new_comp, "identifier")
-             .join(self.group_uris, "akey", "left")
-             .withColumn("resource_uri", F.col("accession.resource"))
-             .withColumn("_url", F.col("transfer.url")))
-        df = self._with_links(c, "component", "_url")
-        return df.select(F.col("identifier").alias("package_id"),
+        keys = (self.components_to_build.select("identifier", "identifiers", "akey", F.col("transfer.url").alias("url"),
+                                                F.col("accession.resource").alias("resource_uri"))
+                .join(new_comp, "identifier").join(self.group_uris, "akey", "left"))
+        pending = self.tables.transfers.where(is_pending(F.col("archivesspace_identifier")))
+        found = whole_records(pending, keys.select("url"), "modified_time")
+        df = self._with_links(keys.join(found.select("url", F.struct(*found.columns).alias("transfer")), "url"), "component")
+        return df.select(F.col("identifier").alias("package_id"), "transfer",
                          rec.component_record("transfer", self.settings).alias("record"))
 
+    @cached_property
+    def component_records(self) -> DataFrame:
+        return self.built_components.select("package_id", "record")
+
     @cached_property
     def digital_objects(self) -> DataFrame:
         """One new digital object per successful package, numbered on the digital-object route."""
         s = self.settings
         route = f"{s.repository}/digital_objects"
-        ok = self.stages.where(F.col("outcome") == "SUCCESS")
-        cand = ok.select(
-            F.col("package_id").alias("identifier"), "origin", "created_time", "component_uri", "is_deposit",
-            "rights_statements", F.col("display_title").alias("title"),
-            is_published(F.col("origin")).alias("publish"),
-            rec.file_versions(F.col("stored_uri"), F.col("origin"), F.col("component_uri"), s).alias("file_versions"),
-        ).withColumn("ord", trigger_order())
-        return assign_route_uris(cand, ["ord"], route, self.last_numbers[route])
+
+        def build() -> DataFrame:
+            cand = self.stages.where(F.col("outcome") == "SUCCESS").select(
+                F.col("package_id").alias("identifier"), "origin", "created_time", "component_uri", "is_deposit",
+                "rights_count", "new_component_rights", F.col("display_title").alias("title"),
+                is_published(F.col("origin")).alias("publish"),
+                rec.file_versions(F.col("stored_uri"), F.col("origin"), F.col("component_uri"), s).alias("file_versions"),
+            ).withColumn("ord", trigger_order())
+            return assign_route_uris(cand, ["ord"], route, self.last_numbers[route])
+
+        return self.stored.keep("digital_objects", build)
 
     @cached_property
     def digital_object_records(self) -> DataFrame:
@@ -419,27 +457,28 @@ class IngestRun:
         dos = self.digital_objects
         inst = F.struct(F.lit("digital_object").alias("instance_type"), F.lit("instance").alias("jsonmodel_type"),
                         F.struct(F.col("uri").alias("ref")).alias("digital_object"))
-        nondeposit = ~F.col("is_deposit")
-        has_rights = F.size(F.coalesce(F.col("rights_statements"), F.array())) > 0
+        with_rights = ~F.col("is_deposit") & (F.col("rights_count") > 0)
         agg = dos.groupBy("component_uri").agg(
             F.count(F.lit(1)).cast("int").alias("instances_added"),
             F.array_sort(F.collect_list(F.struct(F.col("ord"), inst.alias("i")))).alias("_new"),
-            F.min_by(F.col("rights_statements"), F.when(nondeposit & has_rights, F.col("ord"))).alias("_rights"),
+            F.min_by(F.struct("identifier", "rights_count"), F.when(with_rights, F.col("ord"))).alias("_source"),
+            F.max("new_component_rights").alias("_made_with"),
         )
-        comps = self.tables.catalog_components
+        comps = self.tables.catalog_components.select(
+            "uri", F.size(F.coalesce("instances", F.array())).alias("_instances"),
+            F.size(F.coalesce("rights_statements", F.array())).alias("_rights"))
         joined = agg.join(comps, agg["component_uri"] == comps["uri"], "left")
-        existing_n = F.size(F.coalesce(comps["instances"], F.array()))
-        own_rights = F.size(F.coalesce(comps["rights_statements"], F.array()))
-        backfill = (own_rights == 0) & F.col("_rights").isNotNull()
+        # A component that the run made has the rights it was made with.
+        own_rights = F.coalesce("_rights", "_made_with", F.lit(0))
+        backfill = (own_rights == 0) & F.col("_source").isNotNull()
         return joined.select(
             "component_uri", "instances_added",
-            (existing_n + F.col("instances_added")).cast("int").alias("instance_count"),
-            F.coalesce(backfill, F.lit(False)).alias("rights_backfilled"),
-            F.when(backfill, F.size(F.coalesce(F.col("_rights"), F.array()))).otherwise(own_rights).cast("int")
-            .alias("rights_count"),
-            comps["uri"].isNotNull().alias("component_exists"),
+            (F.coalesce("_instances", F.lit(0)) + F.col("instances_added")).cast("int").alias("instance_count"),
+            backfill.alias("rights_backfilled"),
+            F.when(backfill, F.col("_source.rights_count")).otherwise(own_rights).cast("int").alias("rights_count"),
+            F.col("uri").isNotNull().alias("component_exists"),
             F.transform("_new", lambda e: e["i"]).alias("new_instances"),
-            F.when(backfill, F.col("_rights")).alias("backfill_source_rights"),
+            F.when(backfill, F.col("_source.identifier")).alias("rights_package"),
         )
 
     @cached_property
@@ -466,8 +505,13 @@ class IngestRun:
         """
         comps = self.tables.catalog_components
         upd = self.component_updates.where(F.col("component_exists"))
+        # Only the packages whose rights are taken are read as whole records.
+        givers = upd.where("rights_package IS NOT NULL").select(F.col("rights_package").alias("identifier")).distinct()
+        rights = current_records(self._packages.join(givers, "identifier", "left_semi"), ["rights_statements"]).select(
+            F.col("identifier").alias("rights_package"), F.col("rights_statements").alias("_given"))
+        upd = upd.join(rights, "rights_package", "left")
         j = comps.join(upd, comps["uri"] == upd["component_uri"], "inner")
-        mapped = self._catalog_rights(F.col("backfill_source_rights"))
+        mapped = self._catalog_rights_of_mapped(map_rights_statements(F.col("_given")))
         return j.select(*[
             (F.concat(F.coalesce(comps["instances"], F.array()), F.col("new_instances")).alias("instances")
              if c == "instances" else
@@ -486,23 +530,16 @@ class IngestRun:
                 a["act_type"].alias("act_type"), a["restriction"].alias("restriction"),
                 a["start_date"].alias("start_date"), a["end_date"].alias("end_date"))).alias("acts")))
 
-    @classmethod
-    def _catalog_rights(cls, source_rights) -> "F.Column":
-        from archivum.functions.rights import map_rights_statements
-
-        return cls._catalog_rights_of_mapped(map_rights_statements(source_rights))
-
     # -- write-backs and events ------------------------------------------------------------------------
 
     @cached_property
     def accession_writeback(self) -> DataFrame:
         s = self.settings
         acc = self.tables.accessions
-        new_acc = self.numbered_accessions.select(F.col("accession.url").alias("_u"),
-                                                  F.col("uri").alias("_new_uri"), F.col("accession_number").alias("_num"))
-        new_grp = (self.group_records.select(F.col("record.uri").alias("_g"), "akey")
-                   .join(self.accession_state.select("akey", F.col("accession.url").alias("_gu")), "akey")
-                   .drop("akey"))
+        new_acc = self.numbered_accessions.select(F.col("accession_url").alias("_u"), F.col("uri").alias("_new_uri"),
+                                                  F.col("accession_number").alias("_num"))
+        new_grp = (self.groups_to_build.select("akey", F.col("accession_url").alias("_gu")).join(self.group_uris, "akey")
+                   .select("_gu", F.col("group_uri").alias("_g")))
         j = acc.join(new_acc, acc["url"] == new_acc["_u"], "left").join(new_grp, acc["url"] == new_grp["_gu"], "left")
         aw = F.col("_u").isNotNull()
         gw = F.col("_gu").isNotNull()
@@ -548,15 +585,20 @@ class IngestRun:
                 cols.append(F.when(done, F.lit(s.package_complete_status)).otherwise(tr[c]).cast("int").alias(c))
             else:
                 cols.append(tr[c])
-        return j.select(*cols, done.alias("transfer_updated"))
+        changed = done | F.col("_new_comp").isNotNull()
+        return j.select(*cols, done.alias("transfer_updated"), changed.alias("transfer_changed"))
 
     @cached_property
     def registry_patch(self) -> DataFrame:
         """Current registry records with final identifiers merged in for successful packages."""
+        return self.stored.keep("registry_patch", self._patch_registry)
+
+    def _patch_registry(self) -> DataFrame:
         st = self.stages.select(F.col("package_id").alias("identifier"), "outcome", "is_deposit", "accession_url",
                                 "accession_uri", "resource_uri", "group_uri", "component_uri")
         do = self.digital_objects.select("identifier", F.col("uri").alias("_do"))
-        j = self.current.drop("is_deposit").join(st, "identifier", "left").join(do, "identifier", "left")
+        whole = current_records(self._packages)
+        j = whole.join(st, "identifier", "left").join(do, "identifier", "left")
         ok = F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False))
         dep = ok & F.col("is_deposit")
         ids = F.col("identifiers")
@@ -575,16 +617,16 @@ class IngestRun:
         }
         merged = reduce(lambda record, name: record.withField(name, final[name]), final, ids)
         return j.select(*[F.when(ok, merged).otherwise(ids).alias(c) if c == "identifiers" else F.col(c)
-                          for c in self.current.columns if c != "is_deposit"], ok.alias("patched"))
+                          for c in whole.columns], ok.alias("patched"))
 
     @cached_property
     def events(self) -> DataFrame:
         """Two lifecycle events per package: STARTED, then SUCCESS or FAILURE."""
         s = self.settings
         reg = self.registry_patch
-        body = F.to_json(F.struct("identifier", "origin", "title", "organization", "rights_statements",
-                                  "created_time", "modified_time", "identifiers"),
-                         {"ignoreNullFields": "false"})
+        declared = ["identifier", "origin", "title", "organization", "rights_statements", "created_time", "modified_time", "identifiers"]
+        others = [c for c in reg.columns if c not in (*declared, "patched")]
+        body = F.to_json(F.struct(*declared, *others), {"ignoreNullFields": "false"})
         st = self.stages.select("package_id", "outcome", "stage", "message")
         j = st.join(reg.select(F.col("identifier").alias("package_id"), body.alias("_body")), "package_id", "left")
         group = F.concat(F.lit(s.service + "-"), F.col("package_id"))

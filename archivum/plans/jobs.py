@@ -24,7 +24,7 @@ from archivum.operators import validation as val
 from archivum.operators.numbering import accession_high_water as _high_water
 from archivum.operators.numbering import first_package_per_accession as _first_package
 from archivum.plans.ingest import IngestRun
-from archivum.sources.tables import Tables
+from archivum.sources.tables import Tables, tables_state
 
 _RUNS: dict = {}
 
@@ -36,13 +36,6 @@ PREVIEW_FIELDS = ["identifier", "origin", "metadata.title", "metadata.date_start
                   "metadata.payload_oxum", "metadata.language"]
 
 
-def tables_state(spark: SparkSession, root: str) -> tuple:
-    """A fingerprint of the files under ``root`` (names, sizes, times); their content isn't read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-             .load(root).select("path", "length", "modificationTime"))
-    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
-
-
 def ingest_run(spark: SparkSession, root: str) -> IngestRun:
     """The run over the tables as they are now; jobs share it for as long as no file under ``root`` changes."""
     state = tables_state(spark, root)
@@ -412,8 +405,7 @@ def accession_numbering_run(spark: SparkSession, root: str) -> DataFrame:
 # -- record builders ---------------------------------------------------------------------------------
 
 def build_accessions(spark: SparkSession, root: str) -> DataFrame:
-    run = ingest_run(spark, root)
-    r = run.accession_records.join(run.numbered_accessions.select("akey", "accession"), "akey")
+    r = ingest_run(spark, root).built_accessions
     x = lambda n: F.col(f"record.{n}")
     return r.select(
         F.col("akey").alias("accession_key"), x("title").alias("title"), x("accession_date").alias("accession_date"),
@@ -431,8 +423,7 @@ def build_accessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_groups(spark: SparkSession, root: str) -> DataFrame:
-    run = ingest_run(spark, root)
-    r = run.group_records.join(run.groups_to_build.select("akey", "accession", "trigger_rights"), "akey")
+    r = ingest_run(spark, root).built_groups
     x = lambda n: F.col(f"record.{n}")
     d = rec.flat_dates("record")
     return r.select(
@@ -447,9 +438,7 @@ def build_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_components(spark: SparkSession, root: str) -> DataFrame:
-    run = ingest_run(spark, root)
-    src = run.components_to_build.select(F.col("identifier").alias("package_id"), "transfer")
-    r = run.component_records.join(src, "package_id")
+    r = ingest_run(spark, root).built_components
     x = lambda n: F.col(f"record.{n}")
     d = rec.flat_dates("record")
     return r.select(
@@ -643,9 +632,9 @@ def accession_backlog(spark: SparkSession, root: str) -> DataFrame:
     and whether the run numbers it or which violations block it."""
     run = ingest_run(spark, root)
     numbered = run.numbered_accessions.select("akey", F.lit(True).alias("_numbered"), "accession_number")
-    pending = run.accession_state.where(F.col("acc_pending")).join(run.triggers, "akey")
+    pending = run.accession_state.where(F.col("acc_pending"))
     return (pending.join(numbered, "akey", "left")
-            .select(F.col("akey").alias("accession_key"), F.col("accession.url").alias("accession_url"),
+            .select(F.col("akey").alias("accession_key"), "accession_url",
                     "packages", F.col("accession_trigger").alias("first_package"),
                     F.coalesce("_numbered", F.lit(False)).alias("numbered"), "accession_number",
                     F.col("acc_violations").alias("violations")))

@@ -12,12 +12,12 @@ def decode_bodies(notifications: DataFrame) -> DataFrame:
     Parsing is the JVM's variant parser, so malformed text becomes a null instead of failing the job.
     """
     rows = notifications.where(F.col("body").isNotNull())
-    # The parser stops after the first value. So the body goes into a wrapper that ends with the body's own digest,
-    # which is only found if nothing but one value comes before it.
+    # The parser stops after the first value. So the body becomes the first element of an array that ends with the
+    # body's own digest, which is the second element only if the body is exactly one value.
     digest = F.md5(F.col("body").cast("binary"))
-    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end_of_body":"'), digest, F.lit('"}')))
-    v = F.try_variant_get(wrapped, "$.body", "variant")
-    complete = F.try_variant_get(wrapped, "$.end_of_body", "string") == digest
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
+    v = F.try_variant_get(wrapped, "$[0]", "variant")
+    complete = F.try_variant_get(wrapped, "$[1]", "string") == digest
     is_object = F.coalesce(complete & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     get = lambda path: F.when(is_object, F.try_variant_get(v, path, "string"))
     return rows.select(

@@ -19,7 +19,7 @@ from archivum import schemas
 from archivum.config import DEFAULT, Settings
 from archivum.operators.registry import version_order
 from archivum.plans.ingest import IngestRun
-from archivum.plans.runs import route_frames
+from archivum.plans.runs import write_run
 from archivum.sources import store
 from archivum.sources.tables import Tables
 from archivum.streaming.notifications import latest_version, run_available
@@ -123,8 +123,7 @@ def process_packages(batch: DataFrame, batch_id: int, root: str, out: str, setti
     run = IngestRun(overlay, settings, packages=rows, known_digital_objects=overlay.digital_object_uris(),
                     original=Tables(spark, root))
     bid = str(batch_id)
-    for route, df in route_frames(run).items():
-        store.write_batch(df, f"{out}/{route}", bid)
+    write_run(run, out, bid)
     store.write_batch(run.outcomes, f"{out}/outcome", bid)
     store.write_batch(run.current.select("identifier", "modified_time"), f"{out}/processed", bid)
 

@@ -42,15 +42,18 @@ def test_shared_run_follows_its_tables(spark, small):
 
 @pytest.mark.parametrize("body, malformed", [
     ('{"identifier": "a"}', False), ('{"identifier": "a"} junk', True), ('{"identifier": "a"}{"identifier": "b"}', True),
-    ('{"identifier": "a"},"end_of_body":1} {', True), ("[1]", True), ("", True), ('{"identifier"', True)])
+    ('{"identifier": "a"},"end_of_body":1} {', True), ('{"identifier": "a"},"x":1', True), ('{"identifier": "a"},{}', True),
+    ('{"identifier": "a"}]', True), (' {"identifier": "a"}\n', False), ("[1]", True), ("", True), ('{"identifier"', True)])
 def test_bodies_are_one_object(spark, body, malformed):
     row = decode_bodies(spark.createDataFrame([("m", body)], "message_id string, body string")).first()
     assert (row.malformed, row.identifier, row.raw) == (malformed, None if malformed else "a", body if malformed else None)
 
 
-def test_overlong_accession_number_is_ignored(spark):
-    rows = spark.createDataFrame([("2024-007",), ("2024-99999999999",)], "identifier string")
-    assert accession_high_water(rows).first().high_water == 7
+@pytest.mark.parametrize("identifiers, mark", [
+    (["2024-007", "2024-99999999999"], 7), (["2024-007", "2024-" + "9" * 46], 7), (["2024-99999999999"], 0)])
+def test_overlong_accession_number_is_ignored(spark, identifiers, mark):
+    row = accession_high_water(spark.createDataFrame([(i,) for i in identifiers], "identifier string")).first()
+    assert (row.high_water, row.identifiers) == (mark, len(identifiers))
 
 
 def test_agent_numbers_do_not_depend_on_empty_names(spark):
