@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import join_ids, pack, row_number_in_storage, text_of, unpack
+from archivum.llm.frames import identify, join_ids, text_of, unpack
 from archivum.session import materialize
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -73,8 +73,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, one_in: int = 2
     compared word for word, once for equal texts. Items under 13 words have no such fingerprint; they are
     looked up by their word of smallest hash, and only if there are any.
 
-    Null texts have no words. Items without id mark words but are not listed. ``row_id`` needs input that is
-    read from storage.
+    Null texts have no words. Items without id mark words but are not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
                              words(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") > 0)
@@ -88,7 +87,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, one_in: int = 2
     anchors = materialize(items.where(F.size("words") < WINDOW)
                           .select(F.size("words").alias("length"), anchor.alias("a")).select("length", "a.*").distinct())
 
-    stored = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"), text_of().alias("text"))
+    stored = identify(docs, "doc_id", "text").select("row_id", F.col("row.doc_id").alias("doc_id"), text_of().alias("text"))
     texts = stored.select("row_id", "doc_id", F.xxhash64("text").alias("key"), words(F.col("text")).alias("words"))
     scanned = materialize(with_fingerprints(texts).select("row_id", "doc_id", "key", F.size("words").alias("n_words"), "prints"))
     at = F.col("v").bitwiseAND(F.lit(0xFFFFFFFF))
@@ -122,5 +121,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, one_in: int = 2
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that aren't contaminated, with all their columns; see ``find_contamination``."""
     leaked = materialize(find_contamination(docs, benchmark, **options).where("contaminated").select("row_id"))
-    numbered = pack(docs).withColumn("row_id", row_number_in_storage())
-    return unpack(join_ids(numbered, leaked, "row_id", "left_anti"), docs.columns)
+    return unpack(join_ids(identify(docs, "doc_id", "text"), leaked, "row_id", "left_anti"), docs.columns)

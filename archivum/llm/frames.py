@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivum.session import ensure_checkpoint_dir
+from archivum.session import ensure_checkpoint_dir, materialize
 
 
 BROADCAST_IDS = 1_000_000
@@ -34,13 +37,40 @@ def text_of(column: str = "row.text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def row_number_in_storage() -> Column:
-    """A number that tells equal rows apart.
+def row_number() -> Column:
+    """A number that tells the rows of one scan apart. Another scan may split files elsewhere and number them otherwise."""
+    return F.monotonically_increasing_id()
+
 
-    It follows from a row's file split and position, so every scan of the same stored table gives a row the
-    same number, also when a lost task runs again. Frames that end in a shuffle must be stored first.
+def identify(df: DataFrame, *content: str) -> DataFrame:
+    """All input columns as the struct ``row``, and a ``row_id`` that each row has whenever the table is read.
+
+    It is the row's place in its Parquet file, which doesn't depend on how tasks split the files, and a hash of the
+    ``content`` columns, which tells apart rows made from one stored row, as by a join. Frames that come from no such
+    file are stored first.
     """
-    return F.monotonically_increasing_id()
+    try:
+        place = df.metadataColumn("_metadata")
+        return df.select(F.struct(*[F.col(quoted(c)) for c in df.columns]).alias("row"), F.struct(
+            F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("line"),
+            F.xxhash64(*[F.col(quoted(c)) for c in content]).alias("content")).alias("row_id"))
+    except AnalysisException:
+        return identify(materialize(df), *content)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Send Python workers few rows at a time while the block runs.
+
+    Documents may be long, and a worker keeps the memory that its largest batch took.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def join_ids(df: DataFrame, ids: DataFrame, name: str, how: str) -> DataFrame:

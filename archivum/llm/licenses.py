@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of
+from archivum.llm.frames import identify, text_of
 from archivum.session import materialize
 
 # Notices by which licences are recognized: the usual one-line forms and the first sentences of the texts.
@@ -67,10 +67,9 @@ def find_licences(files: DataFrame, notices: DataFrame | None = None, *, least:
     that has a licence file (``origin`` 'inherited'), or none. Directories are joined once each, not per file.
 
     Ties go to the licence that is last in the alphabet. Null texts have no notice; null paths inherit nothing.
-    ``row_id`` needs input that is read from storage.
     """
     notices = notices if notices is not None else files.sparkSession.createDataFrame(NOTICES, "licence string, text string")
-    all_files = pack(files).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"),
+    all_files = identify(files, "path", "text").select("row_id", F.col("row.doc_id").alias("doc_id"),
                                    F.col("row.path").alias("path"), text_of().alias("text"))
     lines = (all_files.where(F.col("text").rlike(CUE)).select("row_id", F.explode(F.split("text", "\n")).alias("text"))
              .where(F.col("text").rlike(CUE)))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import join_ids, pack, row_number_in_storage, text_of, unpack
+from archivum.llm.frames import identify, join_ids, small_batches, text_of, unpack
 from archivum.llm.shingles import mix, shingles, similar_text_classes, sketch
 from archivum.session import materialize
 
@@ -64,16 +64,14 @@ def _signature(bands: int, rows: int) -> Column:
     @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found, sketches = [], []
-            for start in range(0, len(texts), 256):
-                bags = [shingles(t) for t in texts.iloc[start:start + 256]]
+            for start in range(0, len(texts), 128):
+                bags = [shingles(t) for t in texts.iloc[start:start + 128]]
                 sizes = np.array([len(ids) for ids, _ in bags])
                 signed = dart_minhash(np.repeat(np.arange(len(bags)), sizes), np.concatenate([b[0] for b in bags]),
                                       np.concatenate([b[1] for b in bags]).astype(np.float64), len(bags), bands * rows)
                 hashes = band_hashes(signed, rows)
-                found += [h if n else h[:0] for h, n in zip(hashes, sizes, strict=True)]
-                sketches += list(sketch(signed))
-            yield pd.DataFrame({"buckets": found, "sketch": sketches})
+                yield pd.DataFrame({"buckets": [h if n else h[:0] for h, n in zip(hashes, sizes, strict=True)],
+                                    "sketch": list(sketch(signed))})
 
     return signature("text")
 
@@ -93,13 +91,13 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, bands: in
 
     ``class_id`` is the smallest ``doc_id`` of the class; the document that has it is kept, and of repeated
     rows one. Null or empty texts are equal to each other and to nothing else. A class without any ``doc_id``
-    has a null ``class_id``. ``row_id`` needs input that is read from storage.
+    has a null ``class_id``.
     """
-    texts = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"),
-                              text_of().alias("text")).withColumn("key", text_key(F.col("text")))
-    signed = materialize(texts.select("row_id", "doc_id", "key", _signature(bands, rows).alias("s"))
-                         .select("row_id", "doc_id", "key", "s.*"))
-    classes = similar_text_classes(signed, texts.select("key", "text"), bands * rows, threshold)
+    texts = identify(docs, "doc_id", "text").select("row_id", F.col("row.doc_id").alias("doc_id"), text_of().alias("text")).withColumn("key", text_key(F.col("text")))
+    with small_batches(docs.sparkSession):
+        signed = materialize(texts.select("row_id", "doc_id", "key", _signature(bands, rows).alias("s"))
+                             .select("row_id", "doc_id", "key", "s.*"))
+        classes = similar_text_classes(signed, texts.select("key", "text"), bands * rows, threshold)
     placed = materialize(signed.select("row_id", "doc_id", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", F.coalesce("component", "key").alias("class")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
@@ -111,5 +109,4 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, bands: in
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents with all their columns, one of each class; see ``near_duplicate_classes``."""
     dropped = materialize(near_duplicate_classes(docs, **options).where("not kept").select("row_id"))
-    numbered = pack(docs).withColumn("row_id", row_number_in_storage())
-    return unpack(join_ids(numbered, dropped, "row_id", "left_anti"), docs.columns)
+    return unpack(join_ids(identify(docs, "doc_id", "text"), dropped, "row_id", "left_anti"), docs.columns)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of, unpack
+from archivum.llm.frames import identify, small_batches, text_of, unpack
 from archivum.llm.near_duplicates import band_hashes
 from archivum.llm.shingles import mix, shingles, similar_text_classes, sketch
 from archivum.session import materialize
@@ -32,13 +32,10 @@ def _signature(bands: int, rows: int) -> Column:
     @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found, sketches = [], []
             for start in range(0, len(texts), 1024):
                 sets = [shingles(t)[0] for t in texts.iloc[start:start + 1024]]
                 signed = minhash(sets, bands * rows)
-                found += list(band_hashes(signed, rows))
-                sketches += list(sketch(signed))
-            yield pd.DataFrame({"buckets": found, "sketch": sketches})
+                yield pd.DataFrame({"buckets": list(band_hashes(signed, rows)), "sketch": list(sketch(signed))})
 
     return signature("text")
 
@@ -53,9 +50,9 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
     many as one shingle has; ``passages`` finds what repeats across lines or within them. Two are linked if the exact Jaccard similarity of their
     five-word shingles is at least ``threshold``. Equal paragraphs, but for case and white space, are compared once.
 
-    Null and empty texts have no paragraphs. ``row_id`` needs input that is read from storage.
+    Null and empty texts have no paragraphs.
     """
-    numbered = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"), text_of().alias("whole"))
+    numbered = identify(docs, "doc_id", "text").select("row_id", F.col("row.doc_id").alias("doc_id"), text_of().alias("whole"))
     lines = numbered.select("row_id", "doc_id", F.posexplode(F.split("whole", "\n")).alias("paragraph", "line"))
     text = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
     lines = (lines.select("row_id", "doc_id", "paragraph", text.alias("text"))
@@ -63,9 +60,10 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
              .withColumn("key", F.xxhash64("text")))
     rows = 4
     bands = tune_bands(threshold, recall, rows)
-    signed = materialize(lines.select("row_id", "doc_id", "paragraph", "key", _signature(bands, rows).alias("s"))
-                         .select("row_id", "doc_id", "paragraph", "key", "s.*"))
-    classes = similar_text_classes(signed, lines.select("key", "text"), bands * rows, threshold)
+    with small_batches(docs.sparkSession, 2000):
+        signed = materialize(lines.select("row_id", "doc_id", "paragraph", "key", _signature(bands, rows).alias("s"))
+                             .select("row_id", "doc_id", "paragraph", "key", "s.*"))
+        classes = similar_text_classes(signed, lines.select("key", "text"), bands * rows, threshold)
     placed = materialize(signed.select("row_id", "doc_id", "paragraph", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", "paragraph", F.coalesce("component", "key").alias("class_id")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "paragraph")
@@ -81,7 +79,7 @@ def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
     """The documents with all their columns, without the repeats of paragraphs seen elsewhere."""
     repeats = materialize(repeated_paragraphs(docs, **options).where("removable")
                           .groupBy("row_id").agg(F.collect_set("paragraph").alias("gone")))
-    joined = pack(docs).withColumn("row_id", row_number_in_storage()).join(repeats, "row_id", "left")
+    joined = identify(docs, "doc_id", "text").join(repeats, "row_id", "left")
     rest = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i))
     return unpack(joined, docs.columns, text=F.when(F.col("gone").isNull(), F.col("row.text"))
                   .otherwise(F.array_join(rest, "\n"))).select(*docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of
+from archivum.llm.frames import identify, small_batches, text_of
 from archivum.llm.shingles import mix
 from archivum.session import materialize
 
@@ -52,19 +52,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     text stops to follow the same first occurrence.
 
     Every repeat of RUN + WINDOW - 1 = 30 words or more is found, and shorter ones from RUN words on by chance. Up to
-    WINDOW - 1 words at either end of a repeat may be left out of its row. ``row_id`` needs input that is read from
-    storage.
+    WINDOW - 1 words at either end of a repeat may be left out of its row.
     """
     @F.pandas_udf(StructType.fromDDL("start array<int>, run array<bigint>, paragraph array<int>"))
     def runs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [(*chosen_runs(t), t) for t in texts]
-            yield pd.DataFrame({"start": [p for p, _, _ in found], "run": [r for _, r, _ in found],
-                                "paragraph": [lines_of(t, p) for p, _, t in found]})
+            for start in range(0, len(texts), 128):
+                found = [(*chosen_runs(t), t) for t in texts.iloc[start:start + 128]]
+                yield pd.DataFrame({"start": [p for p, _, _ in found], "run": [r for _, r, _ in found],
+                                    "paragraph": [lines_of(t, p) for p, _, t in found]})
 
-    rows = pack(docs).select(row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"), runs(text_of()).alias("r"))
-    rows = materialize(rows.select("row_id", "doc_id", F.posexplode(F.arrays_zip("r.start", "r.run", "r.paragraph")).alias("nth", "r"))
-                       .select("row_id", "doc_id", "nth", "r.*"))
+    rows = identify(docs, "doc_id", "text").select("row_id", F.col("row.doc_id").alias("doc_id"), runs(text_of()).alias("r"))
+    with small_batches(docs.sparkSession):
+        rows = materialize(rows.select("row_id", "doc_id", F.posexplode(F.arrays_zip("r.start", "r.run", "r.paragraph")).alias("nth", "r"))
+                           .select("row_id", "doc_id", "nth", "r.*"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "start")
     repeated = materialize(rows.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1"))
     hits = materialize(rows.join(repeated, "run").select(

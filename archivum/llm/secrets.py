@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of
+from archivum.llm.frames import pack, row_number, text_of
 from archivum.session import materialize
 
 # Known shapes: kind, pattern, the group whose length counts, and its least length.
@@ -116,12 +116,12 @@ def find_secrets(docs: DataFrame, *, rate: float = 0.05) -> DataFrame:
     key in their encoding. Lengths are tested apart, as short runs give weaker evidence. Offsets count code
     points, and the end is exclusive.
 
-    Null and empty texts have no secrets. Equal rows are reported each. ``row_id`` needs input read from storage.
+    Null and empty texts have no secrets. Equal rows are reported each.
     """
     text = text_of()
     known = F.concat(*[_spans(text, *shape) for shape in SHAPES])
     scanned = materialize(pack(docs).select(
-        row_number_in_storage().alias("row_id"), F.col("row.doc_id").alias("doc_id"), known.alias("known"),
+        row_number().alias("row_id"), F.col("row.doc_id").alias("doc_id"), known.alias("known"),
         _spans(text, "random", CANDIDATE, 2, 20).alias("runs")))
     runs = scanned.where(F.size("runs") > 0).select("row_id", F.explode(F.filter("runs", lambda r: ~F.exists(
         "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))).alias("span")).select("row_id", "span", "span.found")

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage, text_of, unpack
+from archivum.llm.frames import pack, row_number, text_of, unpack
 from archivum.session import materialize
 
 
@@ -20,7 +20,7 @@ def record_bytes() -> Column:
 
 def _order() -> list[Column]:
     """Key order. Equal keys go by content, and equal rows by 16 random bits, so that a boundary can split them."""
-    salt = F.xxhash64(row_number_in_storage()).bitwiseAND(F.lit(0xFFFF))
+    salt = F.xxhash64(row_number()).bitwiseAND(F.lit(0xFFFF))
     content = F.xxhash64(F.col("row.text")).bitwiseAND(F.lit(~0xFFFF))
     return [F.coalesce(F.col("row.doc_id").cast("bigint"), F.lit(-(2**63))).alias("key"),
             content.bitwiseOR(salt).alias("tie")]

@@ -81,7 +81,8 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> float:
 def gram_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The numbered shingles of each text, as bytes."""
     for texts in batches:
-        yield texts.map(lambda text: numbered_shingles(text).tobytes())
+        for start in range(0, len(texts), 128):
+            yield texts.iloc[start:start + 128].map(lambda text: numbered_shingles(text).tobytes())
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:

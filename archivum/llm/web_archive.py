@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import pack, row_number_in_storage
+from archivum.llm.frames import identify
 from archivum.session import materialize
 
 EOL = "\r\n"
@@ -39,12 +39,11 @@ def write_archive(pages: DataFrame, path: str, *, date: str = "2024-01-01T00:00:
     the payload; the others become revisit records that refer to it. Which one it is comes from a maximum per
     digest, so many equal pages are no burden. Files are gzipped, one for each task.
 
-    Null html: an empty payload. Null url or id: no such header. Of repeated rows one keeps the payload. Pages
-    must be read from storage.
+    Null html: an empty payload. Null url or id: no such header. Of repeated rows one keeps the payload.
     """
     html = F.coalesce("row.html", F.lit(""))
-    numbered = pack(pages).select(
-        row_number_in_storage().alias("row_id"), F.col("row.page_id").alias("page_id"),
+    numbered = identify(pages, "page_id", "html").select(
+        "row_id", F.col("row.page_id").alias("page_id"),
         F.regexp_replace("row.url", r"[\r\n]", "").alias("url"), html.alias("html"),
         F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
     keepers = materialize(numbered.where(F.col("bytes") >= least_revisit)
