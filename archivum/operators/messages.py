@@ -70,31 +70,54 @@ def hourly_volume(kept: DataFrame) -> DataFrame:
 
 
 def dedup_within_horizon_batch(notifications: DataFrame, horizon_minutes: int) -> DataFrame:
-    """Batch form of horizon dedup: per dedup id, keep the first delivery in (sent_at, message_id)
-    order and each later one that comes at least ``horizon`` after the previously kept one.
+    """Per dedup id, keep the first delivery in (sent_at, message_id) order and each later one that comes at least the
+    horizon after the previously kept one.
 
-    The rule is a chain (each kept row decides the next), yet one id may hold a large share of all
-    rows, so no id is gathered into one task:
-
-    1. rows are numbered 1..n within their id, in (sent_at, message_id) order;
-    2. each row's successor, the first row at least the horizon later, is its rank among the id's
-       rows mixed with probes at ``sent_at + horizon`` (a probe counts the rows strictly before it);
-    3. the kept rows are the successor chain from row 1, found by pointer doubling: after round k the
-       kept set holds the first 2^k chain members and the jump table skips 2^k links.
-
-    Rounds = ceil(log2(largest id)); each is a shuffle join on (id, row number), which spreads a hot
-    id over all tasks, and each round's tables are written out to cut lineage. A missing ``sent_at``
-    sorts before every time, as in the streaming form.
+    Time is cut into slots as long as the horizon, of which none holds more than one kept row. In a slot without other
+    deliveries of the id within the horizon, that is the first one: a partial aggregate finds it, whatever share of all
+    rows the id has. Only rows of slots that lie closer together depend on each other, and ``_kept_in_chain`` decides
+    them. A missing ``sent_at`` sorts before every time.
     """
-    from archivum.operators.numbering import sequence_numbers
-
     if horizon_minutes <= 0:
         return notifications
     horizon_us = horizon_minutes * 60 * 1_000_000
     # Null ids form one group of their own, like grouping does; the tag keeps them apart from ids.
     key = F.coalesce(F.concat(F.lit("v"), F.col("dedup_id")), F.lit("n"))
     t = F.coalesce(F.unix_micros(F.col("sent_at")), F.lit(_EARLIEST_MICROS))
-    rows = notifications.withColumn("_k", key).withColumn("_t", t)
+    rows = (notifications.withColumn("_k", key).withColumn("_t", t)
+            .withColumn("_slot", F.floor(F.col("_t") / F.lit(horizon_us)).cast("bigint")))
+    slots = materialize(rows.groupBy("_k", "_slot").agg(
+        F.min_by(F.struct(*notifications.columns), F.struct("_t", "message_id")).alias("_row"),
+        F.min("_t").alias("_first"), F.max("_t").alias("_last")))
+    before = slots.select("_k", (F.col("_slot") + 1).alias("_slot"), F.col("_last").alias("_before"))
+    after = slots.select("_k", (F.col("_slot") - 1).alias("_slot"), F.col("_first").alias("_after"))
+    near = (F.col("_first") - F.col("_before") < horizon_us) | (F.col("_after") - F.col("_last") < horizon_us)
+    judged = materialize(slots.join(before, ["_k", "_slot"], "left").join(after, ["_k", "_slot"], "left")
+                         .select("_k", "_slot", "_row", F.coalesce(near, F.lit(False)).alias("_near")))
+    alone = judged.where(~F.col("_near")).select("_row.*")
+    close = judged.where("_near").select("_k", "_slot")
+    if close.isEmpty():
+        return alone
+    chained = rows.join(close, ["_k", "_slot"], "left_semi").drop("_slot")
+    return alone.unionByName(_kept_in_chain(chained, horizon_us))
+
+
+def _kept_in_chain(rows: DataFrame, horizon_us: int) -> DataFrame:
+    """The kept rows of groups ``_k`` in which each kept row decides the next, by their times ``_t``.
+
+    No group is gathered into one task:
+
+    1. rows are numbered 1..n within their group, in (time, message_id) order;
+    2. each row's successor, the first row at least the horizon later, is its rank among the group's
+       rows mixed with probes one horizon later (a probe counts the rows strictly before it);
+    3. the kept rows are the successor chain from row 1, found by pointer doubling: after round k the
+       kept set holds the first 2^k chain members and the jump table skips 2^k links.
+
+    Rounds = ceil(log2(largest group)); each is a shuffle join on (group, row number), which spreads a hot
+    group over all tasks, and each round's tables are written out to cut lineage.
+    """
+    from archivum.operators.numbering import sequence_numbers
+
     numbered = materialize(sequence_numbers(rows, ["_t", "message_id"], group_cols=["_k"], name="_i"))
 
     data = numbered.select("_k", "_t", F.lit(1).alias("_kind"), "_i")

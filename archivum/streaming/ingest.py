@@ -22,14 +22,7 @@ from archivum.plans.ingest import IngestRun
 from archivum.plans.runs import write_run
 from archivum.sources import store
 from archivum.sources.tables import Tables
-from archivum.streaming.notifications import latest_version, run_available
-
-
-def committed_before(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
-    rows = store.read_committed(spark, table)
-    if rows is None:
-        return None
-    return rows.where(F.col("batch_id").cast("bigint") < F.lit(before_batch))
+from archivum.streaming.notifications import committed_before, latest_version, run_available
 
 
 class OverlayTables(Tables):

@@ -10,15 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from archivum import schemas
 from archivum.operators import messages as msg
+from archivum.operators.messages import dedup_within_horizon_batch
+from archivum.session import materialize
 from archivum.sources import store
 
-DEDUP_OUT = "message_id string, dedup_id string, package_id string, outcome string, sent_micros bigint"
-_DEDUP_STATE = "seen string"
-
 
 def notification_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """The message log as a stream: one file or a folder of files with any names.
@@ -45,68 +43,60 @@ def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
     return (df.withColumn("_b", b).join(last, [*keys, "_b"], "left_semi").drop("_b", "batch_id"))
 
 
-# -- horizon dedup with the streaming state store ----------------------------------------------------
+def committed_before(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
+    """Rows of ``table`` that earlier micro-batches committed."""
+    rows = store.read_committed(spark, table)
+    if rows is None:
+        return None
+    return rows.where(F.col("batch_id").cast("bigint") < F.lit(before_batch))
+
+
+# -- horizon dedup -------------------------------------------------------------------------------------
+
+DELIVERY = ["message_id", "dedup_id", "package_id", "outcome", "sent_at"]
 
-def horizon_dedup_state_fn(horizon_minutes: int):
-    """Per dedup id: remember its deliveries (a handful of redeliveries of one message) and emit the
-    currently kept ones whenever the id receives rows: the first in (sent_at, message_id) order, then
-    each one at least the horizon after the last kept one.
 
-    Self-contained, so Python workers need nothing but pandas to run it.
+def judge_deliveries(batch: DataFrame, earlier: DataFrame | None, horizon_minutes: int) -> DataFrame:
+    """New verdicts (``kept``) after a micro-batch of deliveries: on its own rows, and on earlier ones that it changes.
+
+    ``earlier`` holds the verdicts so far, with the ``batch_id`` of each. Only ids that the micro-batch touches are
+    judged again, and a delivery whose verdict stays as it was is not given out again.
     """
-    import json as _json
-
-    import pandas as pd
-
-    horizon_us = horizon_minutes * 60 * 1_000_000
-
-    def fn(key, pdfs, state):
-        seen = {r["message_id"]: r for r in (_json.loads(state.get[0]) if state.exists else [])}
-        for pdf in pdfs:
-            for mid, pkg, outcome, t in zip(pdf["message_id"], pdf["package_id"], pdf["outcome"], pdf["sent_micros"]):
-                seen[mid] = {"message_id": mid, "package_id": pkg, "outcome": outcome, "t": int(t)}
-        rows = sorted(seen.values(), key=lambda r: (r["t"], r["message_id"]))
-        state.update((_json.dumps(rows),))
-        kept, last = [], None
-        for r in rows:
-            if last is None or r["t"] - last >= horizon_us:
-                kept.append(r)
-                last = r["t"]
-        yield pd.DataFrame({
-            "message_id": [r["message_id"] for r in kept],
-            "dedup_id": [key[0]] * len(kept),
-            "package_id": [r["package_id"] for r in kept],
-            "outcome": [r["outcome"] for r in kept],
-            "sent_micros": [r["t"] for r in kept],
-        })
-
-    return fn
+    seen = batch.select(*DELIVERY, F.lit(None).cast("boolean").alias("before"))
+    if earlier is not None:
+        touched = batch.select(F.col("dedup_id").alias("_id")).distinct()
+        again = earlier.join(touched, F.col("dedup_id").eqNullSafe(F.col("_id")), "left_semi")
+        known = (again.groupBy("message_id").agg(F.max_by(F.struct(*DELIVERY[1:], F.col("kept").alias("before")),
+                                                          F.col("batch_id").cast("bigint")).alias("v"))
+                 .select("message_id", "v.*"))
+        seen = known.unionByName(seen.join(known.select("message_id"), "message_id", "left_anti"))
+    seen = materialize(seen)
+    kept = dedup_within_horizon_batch(seen.select(*DELIVERY), horizon_minutes).select("message_id", F.lit(True).alias("_kept"))
+    return (seen.join(kept, "message_id", "left").withColumn("kept", F.coalesce("_kept", F.lit(False)))
+            .where(~F.col("kept").eqNullSafe(F.col("before"))).select(*DELIVERY, "kept"))
 
 
 def dedup_events(spark: SparkSession, root: str, out: str, horizon_minutes: int = 5) -> DataFrame:
     """Drop redeliveries of a dedup id within the horizon, reading the log as a stream.
 
-    State lives in the checkpointed state store; each micro-batch emits the kept deliveries of the
-    ids it touched and the sink keeps the latest emission per id, so a late delivery that changes an
-    id's chain replaces that id's rows instead of adding to them.
+    ``<out>/verdicts`` gets each delivery once, with whether it is kept. It gets a delivery again only when a late one
+    changes its verdict. Started again with the same ``out``, the stream goes on after its last micro-batch.
     """
-    stream = notification_stream(spark, root).select(
-        "message_id", "dedup_id", "package_id", "outcome", F.unix_micros("sent_at").alias("sent_micros"))
-    kept = stream.groupBy("dedup_id").applyInPandasWithState(
-        horizon_dedup_state_fn(horizon_minutes), DEDUP_OUT, _DEDUP_STATE, "update", GroupStateTimeout.NoTimeout)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, f"{out}/kept", str(batch_id))
+        earlier = committed_before(spark, f"{out}/verdicts", batch_id)
+        store.write_batch(judge_deliveries(batch, earlier, horizon_minutes), f"{out}/verdicts", str(batch_id))
 
-    run_available(kept, f"{out}/_checkpoint", process, output_mode="update")
+    run_available(notification_stream(spark, root), f"{out}/_checkpoint", process)
     return read_dedup_result(spark, out)
 
 
 def read_dedup_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = store.read_committed(spark, f"{out}/kept")
-    rows = spark.createDataFrame([], DEDUP_OUT) if rows is None else latest_version(rows, ["dedup_id"])
-    # The state function gets instants as numbers: Python would see timestamps in the session's time zone.
-    return rows.select("message_id", "dedup_id", "package_id", "outcome", F.timestamp_micros("sent_micros").alias("sent_at"))
+    """The deliveries that are kept after all micro-batches so far."""
+    rows = store.read_committed(spark, f"{out}/verdicts")
+    if rows is None:
+        return spark.createDataFrame([], schemas.NOTIFICATIONS).select(*DELIVERY)
+    last = rows.groupBy("message_id").agg(F.max_by(F.struct(*DELIVERY[1:], "kept"), F.col("batch_id").cast("bigint")).alias("v"))
+    return last.where("v.kept").select("message_id", *[f"v.{c}" for c in DELIVERY[1:]])
 
 
 # -- reports recomputed per micro-batch from the accumulated log -------------------------------------

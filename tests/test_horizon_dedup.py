@@ -10,6 +10,8 @@ import random
 
 from archivum.operators import messages as msg
 from archivum.schemas import NOTIFICATIONS
+from archivum.sources.store import read_committed
+from archivum.streaming.notifications import dedup_events
 
 BASE = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -63,3 +65,24 @@ def test_batch_dedup_keeps_all_columns_and_single_rows(spark):
     out = msg.dedup_within_horizon_batch(_frame(spark, rows), 5)
     assert out.columns == NOTIFICATIONS.fieldNames()
     assert sorted(r["message_id"] for r in out.collect()) == ["a", "c", "e", "f"]
+
+
+def test_stream_keeps_the_same_and_gives_out_each_verdict_once(spark, tmp_path):
+    rng = random.Random(11)
+    rows = [_row(f"m{i:03d}", "hot" if i % 3 == 0 else f"id-{i % 40}", rng.randrange(0, 240) / 4) for i in range(240)]
+    # Times don't rise from file to file, so later files change what earlier ones decided.
+    out, table, seen = str(tmp_path / "out"), tmp_path / "notifications.parquet", []
+    for start in range(0, 240, 80):
+        seen += rows[start:start + 80]
+        _frame(spark, rows[start:start + 80]).coalesce(1).write.mode("append").parquet(str(table))
+        kept = {r.message_id for r in dedup_events(spark, str(tmp_path), out).collect()}
+        assert kept == brute_force(seen, dt.timedelta(minutes=5))
+    verdicts = read_committed(spark, f"{out}/verdicts")
+    changes = {}
+    for r in sorted(verdicts.collect(), key=lambda r: int(r.batch_id)):
+        assert changes.get(r.message_id) != r.kept
+        changes[r.message_id] = r.kept
+    assert len(changes) == 240
+    written = verdicts.count()
+    dedup_events(spark, str(tmp_path), out)
+    assert read_committed(spark, f"{out}/verdicts").count() == written
