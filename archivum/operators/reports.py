@@ -11,6 +11,7 @@ from archivum.operators.registry import (
     current_records,
     distinct_transfers,
     is_deposit,
+    latest_by_key,
     transfers_by_key,
 )
 from archivum.sources.tables import Tables
@@ -80,3 +81,59 @@ def rights_divergence(transfers: DataFrame, accessions: DataFrame) -> DataFrame:
     return j.select("url", "accession_url", same.alias("same_rights"),
                     F.size(F.coalesce(F.col("rights_statements"), empty)).cast("int").alias("transfer_statements"),
                     F.size(F.coalesce(F.col("a_rights"), empty)).cast("int").alias("accession_statements"))
+
+
+def accession_extent_check(accessions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The declared extent of each accession beside the summed payloads of its transfers.
+
+    Rows of one transfer under several addresses count once, as the latest of them. A payload that doesn't state two
+    numbers is ``unreadable`` and adds nothing. Gaps are positive where material is missing. Sums are partial
+    aggregates, so an accession with a large share of all transfers is no burden.
+    """
+    narrow = transfers.select("url", "accession", "modified_time", F.col("metadata.payload_oxum").alias("oxum"))
+    # Addresses without a key are transfers of their own.
+    one_each = latest_by_key(narrow, F.coalesce(canonical_key(F.col("url")), F.concat(F.lit("url "), "url")), "modified_time")
+    stated = r"^([0-9]{1,18})\.([0-9]{1,18})\z"
+    readable = F.coalesce(F.col("oxum").rlike(stated), F.lit(False))
+
+    def part(i: int):
+        return F.when(readable, F.regexp_extract("oxum", stated, i).try_cast("decimal(18,0)"))
+
+    sums = (one_each.groupBy(canonical_key(F.col("accession")).alias("akey")).agg(
+        F.count(F.lit(1)).alias("transfers"), F.count_if(~readable).alias("unreadable"),
+        F.sum(part(1)).alias("payload_bytes"), F.sum(part(2)).alias("payload_files")).where("akey IS NOT NULL"))
+    none = F.lit(0)
+    joined = accessions.select("url", "extent_size", "extent_files", canonical_key(F.col("url")).alias("akey")).join(sums, "akey", "left")
+    total = {c: F.coalesce(F.col(c), none).cast("decimal(38,0)") for c in ("payload_bytes", "payload_files")}
+    return joined.select(
+        "url", F.coalesce("transfers", none).cast("bigint").alias("transfers"), F.coalesce("unreadable", none).cast("bigint").alias("unreadable"),
+        *[column.alias(name) for name, column in total.items()],
+        (F.col("extent_size") - total["payload_bytes"]).cast("decimal(38,0)").alias("bytes_gap"),
+        (F.col("extent_files") - total["payload_files"]).cast("decimal(38,0)").alias("files_gap"))
+
+
+def retry_plan(status: DataFrame, current: DataFrame, quarantine: DataFrame, deposits: DataFrame, as_of: str) -> DataFrame:
+    """Which failed or stalled packages can be ingested again, where each would resume, and what blocks the others.
+
+    ``status`` is the latest status per package. A package counts as stalled an hour after its start. ``current`` has the
+    registry's records, ``quarantine`` the packages that would fail now, and ``deposits`` the pending flags of deposit
+    packages. ``digital_objects`` above 0 warn that a retry adds a further one.
+    """
+    hour_before = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 1 HOUR")
+    open_ = status.where((F.col("status") == "FAILURE") | ((F.col("status") == "STARTED") & (F.col("last_sent_at") <= hour_before)))
+    registry = current.select(
+        F.col("identifier").alias("package_id"), F.lit(True).alias("known"), is_deposit(F.col("origin")).alias("is_deposit"),
+        F.size(F.coalesce("identifiers.archivesspace_digital_objects", F.array())).alias("objects"))
+    pending = deposits.select(
+        F.col("identifier").alias("package_id"), F.when(F.col("enrich_error").isNull(), F.when(F.col("acc_pending"), "accession")
+        .when(F.col("grp_pending"), "group").when(F.col("transfer_pending"), "component").otherwise("digital_object")).alias("resume"))
+    joined = (open_.select("package_id", "status", "last_sent_at").join(registry, "package_id", "left")
+              .join(quarantine.select("package_id", F.col("stage").alias("blocked")), "package_id", "left")
+              .join(pending, "package_id", "left"))
+    unknown = F.col("known").isNull()
+    return joined.select(
+        "package_id", "status", "last_sent_at",
+        F.when(unknown, "unknown").when(F.col("blocked").isNotNull(), "blocked").otherwise("ready").alias("verdict"),
+        F.when(unknown, "fetch").otherwise(F.col("blocked")).alias("blocked_stage"),
+        F.when(F.col("is_deposit"), F.col("resume")).when(~unknown, "digital_object").alias("resume_stage"),
+        F.coalesce("objects", F.lit(0)).alias("digital_objects"))

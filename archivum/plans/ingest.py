@@ -369,6 +369,26 @@ class IngestRun:
     def linked_agents(self) -> DataFrame:
         return self.stored.keep("linked_agents", lambda: ag.link_agents(self.created_mentions, self.agent_resolution))
 
+    @cached_property
+    def links_to_new_agents(self) -> DataFrame:
+        """Mentions in created records whose agent this run created; ``caused`` marks the one met first for each agent.
+
+        Packages are met in arrival order, and of each the accession it triggers, the group it seeds, its component.
+        """
+        def met(keys: DataFrame, kind: str, url: str, order) -> DataFrame:
+            return keys.groupBy(F.lit(kind).alias("kind"), F.col(url).alias("url")).agg(F.min(order).alias("met"))
+
+        orders = (met(self.accession_state, "accession", "accession_url", F.col("trigger_order"))
+                  .union(met(self.groups_to_build, "group", "accession_url", F.col("group_order")))
+                  .union(met(self.components_to_build, "component", "transfer.url", trigger_order())))
+        new = self.agent_resolution.where(F.col("tier") == "new").select("type", "name", "agent_uri")
+        rank = F.array_position(F.array(*map(F.lit, ("accession", "group", "component"))), F.col("kind"))
+        links = (self.created_mentions.join(new, ["type", "name"]).join(orders, ["kind", "url"])
+                 .withColumn("place", F.struct("met", rank.alias("rank"), "pos", "url")))
+        first = links.groupBy("agent_uri").agg(F.min("place").alias("first"))
+        return links.join(first, "agent_uri").select("kind", "url", "pos", F.col("type").alias("agent_type"), "name", "agent_uri",
+                                                     (F.col("place") == F.col("first")).alias("caused"))
+
     def _with_links(self, df: DataFrame, kind: str) -> DataFrame:
         return df.join(self.linked_agents.where(F.col("kind") == kind).select("url", "linked_agents"), "url", "left")
 

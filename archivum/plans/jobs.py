@@ -638,3 +638,33 @@ def accession_backlog(spark: SparkSession, root: str) -> DataFrame:
                     "packages", F.col("accession_trigger").alias("first_package"),
                     F.coalesce("_numbered", F.lit(False)).alias("numbered"), "accession_number",
                     F.col("acc_violations").alias("violations")))
+
+
+def agent_near_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Agents that a new agent probably duplicates, for review before it is created."""
+    from archivum.operators.near_names import near_matches
+
+    t, mentions, resolved = _agent_inputs(spark, root)
+    return near_matches(ag.new_agents(mentions, resolved), t.catalog_agents)
+
+
+def accession_extent_check(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, surplus or unreadable material per accession."""
+    from archivum.operators.reports import accession_extent_check as _check
+
+    t = _t(spark, root)
+    return _check(t.accessions, t.transfers)
+
+
+def retry_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to do about each package of this service that failed or never finished."""
+    from archivum.operators.reports import retry_plan as _plan
+
+    t, run = _t(spark, root), ingest_run(spark, root)
+    status = msg.package_status(t.notifications).where(F.col("service") == DEFAULT.service)
+    return _plan(status, reg.current_records(t.packages, STORAGE_COLUMNS), run.quarantine, run.deposit_stages, DEFAULT.as_of)
+
+
+def agent_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Links from the run's new records to agents that it created, and which mention caused each agent."""
+    return ingest_run(spark, root).links_to_new_agents
