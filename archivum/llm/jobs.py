@@ -29,10 +29,11 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def paragraph_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs and passages that occur in several places of the corpus, with the class of each occurrence.
 
-    ``start`` and ``words`` place a passage in its text; they are null for whole paragraphs.
+    ``start`` and ``words`` place a passage in its text; they are null for whole paragraphs. Lines of one to four words
+    are paragraphs too; they repeat only if they are equal.
     """
     docs = read(spark, root, "documents")
-    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
+    return repeated_paragraphs(docs, min_words=1).unionByName(repeated_passages(docs), allowMissingColumns=True)
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -46,9 +46,10 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
 
     Columns: ``row_id``, ``doc_id``, ``paragraph`` (number of the line in the text, from 0), ``class_id`` (equal
     for all versions of one paragraph), ``occurrences`` (of the class), ``in_documents`` and ``removable`` (true for
-    all but the first occurrence, by ``doc_id``). Paragraphs are lines of at least ``min_words`` words, as
-    many as one shingle has; ``passages`` finds what repeats across lines or within them. Two are linked if the exact Jaccard similarity of their
-    five-word shingles is at least ``threshold``. Equal paragraphs, but for case and white space, are compared once.
+    all but the first occurrence, by ``doc_id``). Paragraphs are lines of at least ``min_words`` words, by default as
+    many as one shingle has; ``passages`` finds what repeats across lines or within them. Two are linked if the exact
+    Jaccard similarity of their five-word shingles is at least ``threshold``. A line of fewer words is one shingle, so it
+    is linked to equal lines only. Equal paragraphs, but for case and white space, are compared once.
 
     Null and empty texts have no paragraphs.
     """
@@ -56,7 +57,7 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
     lines = numbered.select("row_id", "doc_id", F.posexplode(F.split("whole", "\n")).alias("paragraph", "line"))
     text = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
     lines = (lines.select("row_id", "doc_id", "paragraph", text.alias("text"))
-             .where(F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) >= min_words - 1)
+             .where((F.col("text") != "") & (F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) >= min_words - 1))
              .withColumn("key", F.xxhash64("text")))
     rows = 4
     bands = tune_bands(threshold, recall, rows)

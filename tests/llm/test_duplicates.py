@@ -93,6 +93,12 @@ def test_short_lines_are_compared(spark):
     assert sorted((r.doc_id, r.paragraph, r.removable) for r in repeated_paragraphs(docs).collect()) == [(1, 1, False), (2, 1, True)]
 
 
+def test_lines_of_few_words_repeat_if_they_are_equal(spark):
+    rows = [(1, "The end\n\nThe  end."), (2, "the END \nnot the end"), (3, "\n \n")]
+    found = repeated_paragraphs(stored(spark, rows, "doc_id long, text string"), min_words=1).collect()
+    assert sorted((r.doc_id, r.paragraph, r.removable) for r in found) == [(1, 0, False), (2, 0, True)]
+
+
 def test_passages_repeat_within_lines_and_across_them(spark):
     def wrapped(words, n):
         return "\n".join(" ".join(words[i:i + n]) for i in range(0, len(words), n))
