@@ -53,7 +53,7 @@ def identify(df: DataFrame, *content: str) -> DataFrame:
         place = df.metadataColumn("_metadata")
         return df.select(F.struct(*[F.col(quoted(c)) for c in df.columns]).alias("row"), F.struct(
             F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("line"),
-            F.xxhash64(*[F.col(quoted(c)) for c in content]).alias("content")).alias("row_id"))
+            F.hash(*[F.col(quoted(c)) for c in content]).alias("content")).alias("row_id"))
     except AnalysisException:
         return identify(materialize(df), *content)
 

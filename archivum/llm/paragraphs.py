@@ -9,12 +9,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivum.llm.frames import identify, small_batches, text_of, unpack
+from archivum.llm.frames import identify, pack, row_number, small_batches, text_of, unpack
 from archivum.llm.near_duplicates import band_hashes
 from archivum.llm.shingles import mix, shingles, similar_text_classes, sketch
 from archivum.session import materialize
 
 
+BAND_ROWS = 4
+
+
 def tune_bands(threshold: float, recall: float, rows: int = 4) -> int:
     """The fewest bands of ``rows`` minhashes that ``recall`` of the pairs at ``threshold`` share one of."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - threshold**rows)))
@@ -53,19 +56,24 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
 
     Null and empty texts have no paragraphs.
     """
-    numbered = identify(docs, "doc_id", "text").select("row_id", F.col("row.doc_id").alias("doc_id"), text_of().alias("whole"))
+    return _repeats(pack(docs).withColumn("row_id", row_number()), threshold, recall, min_words)
+
+
+def _repeats(rows: DataFrame, threshold: float, recall: float, min_words: int) -> DataFrame:
+    """``repeated_paragraphs`` of packed documents that have a ``row_id``."""
+    numbered = rows.select("row_id", F.col("row.doc_id").alias("doc_id"), text_of().alias("whole"))
     lines = numbered.select("row_id", "doc_id", F.posexplode(F.split("whole", "\n")).alias("paragraph", "line"))
     text = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
     lines = (lines.select("row_id", "doc_id", "paragraph", text.alias("text"))
              .where((F.col("text") != "") & (F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) >= min_words - 1))
              .withColumn("key", F.xxhash64("text")))
-    rows = 4
-    bands = tune_bands(threshold, recall, rows)
-    with small_batches(docs.sparkSession, 2000):
-        signed = materialize(lines.select("row_id", "doc_id", "paragraph", "key", _signature(bands, rows).alias("s"))
-                             .select("row_id", "doc_id", "paragraph", "key", "s.*"))
-        classes = similar_text_classes(signed, lines.select("key", "text"), bands * rows, threshold)
-    placed = materialize(signed.select("row_id", "doc_id", "paragraph", "key").join(classes, "key", "left")
+    bands = tune_bands(threshold, recall, BAND_ROWS)
+    with small_batches(rows.sparkSession, 2000):
+        # Most paragraphs of a corpus with many copies are copies: each text is signed and compared once.
+        texts = materialize(lines.groupBy("key").agg(F.any_value("text").alias("text")))
+        signed = materialize(texts.select("key", _signature(bands, BAND_ROWS).alias("s")).select("key", "s.*"))
+        classes = similar_text_classes(signed, texts, bands * BAND_ROWS, threshold)
+    placed = materialize(lines.select("row_id", "doc_id", "paragraph", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", "paragraph", F.coalesce("component", "key").alias("class_id")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "paragraph")
     counts = (placed.groupBy("class_id", "row_id").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
@@ -76,11 +84,13 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
         ((F.col("row_id") != F.col("first.row_id")) | (F.col("paragraph") != F.col("first.paragraph"))).alias("removable"))
 
 
-def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
+def remove_repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: float = 0.998,
+                               min_words: int = 5) -> DataFrame:
     """The documents with all their columns, without the repeats of paragraphs seen elsewhere."""
-    repeats = materialize(repeated_paragraphs(docs, **options).where("removable")
+    rows = identify(docs, "doc_id", "text")
+    repeats = materialize(_repeats(rows, threshold, recall, min_words).where("removable")
                           .groupBy("row_id").agg(F.collect_set("paragraph").alias("gone")))
-    joined = identify(docs, "doc_id", "text").join(repeats, "row_id", "left")
+    joined = rows.join(repeats, "row_id", "left")
     rest = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i))
     return unpack(joined, docs.columns, text=F.when(F.col("gone").isNull(), F.col("row.text"))
                   .otherwise(F.array_join(rest, "\n"))).select(*docs.columns)

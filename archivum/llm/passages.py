@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from archivum.llm.frames import identify, small_batches, text_of
+from archivum.llm.frames import pack, row_number, small_batches, text_of
 from archivum.llm.shingles import mix
 from archivum.session import materialize
 
@@ -62,7 +62,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"start": [p for p, _, _ in found], "run": [r for _, r, _ in found],
                                     "paragraph": [lines_of(t, p) for p, _, t in found]})
 
-    rows = identify(docs, "doc_id", "text").select("row_id", F.col("row.doc_id").alias("doc_id"), runs(text_of()).alias("r"))
+    rows = pack(docs).select(row_number().alias("row_id"), F.col("row.doc_id").alias("doc_id"), runs(text_of()).alias("r"))
     with small_batches(docs.sparkSession):
         rows = materialize(rows.select("row_id", "doc_id", F.posexplode(F.arrays_zip("r.start", "r.run", "r.paragraph")).alias("nth", "r"))
                            .select("row_id", "doc_id", "nth", "r.*"))
