@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from archivum.session import materialize
@@ -39,8 +40,9 @@ class StageTables:
             raise ValueError(f"the tables or settings have changed since the run in {folder} was started; start a new run")
 
     def _note(self, name: str, place: str, columns: str) -> None:
-        line = self.spark.createDataFrame([(name, place, columns)], "name string, place string, columns string")
-        line.coalesce(1).write.json(f"{self.folder}/manifest/{name}-{uuid.uuid4().hex}")
+        line = self.spark.range(0, 1, 1, 1).select(
+            F.lit(name).alias("name"), F.lit(place).alias("place"), F.lit(columns).alias("columns"))
+        line.write.json(f"{self.folder}/manifest/{name}-{uuid.uuid4().hex}")
         self._finished[name] = (place, columns)
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -53,7 +53,7 @@ def write_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
-    (spark.createDataFrame([(batch_id, attempt)], _COMMIT).coalesce(1)
+    (spark.range(0, 1, 1, 1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
      .write.mode("errorifexists").json(f"{table}/_commits/{batch_id}.{attempt}"))
     return True
 
