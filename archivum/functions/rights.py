@@ -86,5 +86,22 @@ def map_rights_statements(statements: Column) -> Column:
     return F.transform(_rights(normalize_open_dates(statements)), map_statement)
 
 
+def catalog_rights(mapped: Column) -> Column:
+    """Mapped rights in the narrower shape that components in the catalog table have."""
+    return F.transform(mapped, lambda r: F.struct(
+        r["rights_type"].alias("rights_type"), r["start_date"].alias("start_date"),
+        r["end_date"].alias("end_date"), r["status"].alias("status"), r["jurisdiction"].alias("jurisdiction"),
+        F.transform(r["acts"], lambda a: F.struct(
+            a["act_type"].alias("act_type"), a["restriction"].alias("restriction"),
+            a["start_date"].alias("start_date"), a["end_date"].alias("end_date"))).alias("acts")))
+
+
+def restricted_acts(statements: Column) -> Column:
+    """Acts that are disallowed or allowed on conditions only, as (``act``, ``end_date``), open end dates cleared."""
+    acts = F.flatten(F.transform(_rights(normalize_open_dates(statements)), lambda s: _rights(s["rights_granted"])))
+    limited = F.filter(acts, lambda a: a["act"].isNotNull() & a["grant_restriction"].isin("disallow", "conditional"))
+    return F.transform(limited, lambda a: F.struct(a["act"].alias("act"), a["end_date"].alias("end_date")))
+
+
 def statement_count(statements: Column) -> Column:
     return F.size(_rights(statements))

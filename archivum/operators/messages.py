@@ -44,6 +44,34 @@ def stalled_packages(notifications: DataFrame, as_of: str, min_age_hours: int =
             .select("service", "package_id", "started_at", "starts"))
 
 
+def ingest_turnaround(notifications: DataFrame) -> DataFrame:
+    """How long packages take from their first start to the success or failure that follows, per service and month.
+
+    Packages without a start or an end are left out. Months are those of the start, in UTC. Median and 95th percentile
+    are durations that occur: rows are ranked by a distributed sort, so a busy month is no burden for one task.
+    """
+    from archivum.operators.numbering import sequence_numbers
+
+    kept = first_delivery(notifications, ["service", "package_id", "outcome"])
+    package = ["service", "package_id"]
+    starts = kept.where(F.col("outcome") == "STARTED").groupBy(*package).agg(F.min("sent_at").alias("start"))
+    ends = kept.where(F.col("outcome").isin("SUCCESS", "FAILURE")).join(starts, package).where(F.col("sent_at") >= F.col("start"))
+    first_end = F.min(F.struct("sent_at", (F.col("outcome") != "SUCCESS").alias("failed"), "outcome"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("start") / F.lit(86_400_000_000)).cast("int"))
+    timed = ends.groupBy(*package, "start").agg(first_end.alias("end")).select(
+        *package, F.trunc(day, "month").alias("month"), "end.outcome",
+        (F.unix_micros("end.sent_at") - F.unix_micros("start")).alias("micros"))
+    group = ["service", "month", "outcome"]
+    ranked = sequence_numbers(timed, ["micros", "package_id"], group_cols=group)
+    sizes = timed.groupBy(*group).agg(F.count(F.lit(1)).alias("packages"))
+
+    def at(percent: int):
+        return F.max(F.when(F.col("rank") == F.ceil(F.col("packages") * percent / 100), F.col("micros"))) / 1e6
+
+    return ranked.join(sizes, group).groupBy(*group, "packages").agg(
+        at(50).alias("median_seconds"), at(95).alias("p95_seconds"), (F.max("micros") / 1e6).alias("max_seconds"))
+
+
 def _status_rank():
     """At equal ``sent_at`` a terminal outcome beats STARTED, then the larger outcome text wins."""
     return F.struct(F.col("sent_at"), F.col("outcome").isin("SUCCESS", "FAILURE").cast("int"), F.col("outcome"))

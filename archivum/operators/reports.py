@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from archivum.functions.dates import leading_date
+from archivum.functions.rights import restricted_acts
 from archivum.functions.text import canonical_key, uri_number
 from archivum.operators.registry import (
     accessions_by_key,
@@ -137,3 +139,28 @@ def retry_plan(status: DataFrame, current: DataFrame, quarantine: DataFrame, dep
         F.when(unknown, "fetch").otherwise(F.col("blocked")).alias("blocked_stage"),
         F.when(F.col("is_deposit"), F.col("resume")).when(~unknown, "digital_object").alias("resume_stage"),
         F.coalesce("objects", F.lit(0)).alias("digital_objects"))
+
+
+def restriction_review(packages: DataFrame, transfers: DataFrame, as_of: str) -> DataFrame:
+    """Until when each act on a package is restricted, judged on the day of ``as_of``.
+
+    Deposit packages take their rights from their transfer, others from the registry. ``unreadable`` and ``open_ended``
+    restrictions need a person; ``lapsed`` ones can be lifted. Only restricted acts and their end dates are shuffled.
+    """
+    acts = restricted_acts(F.col("rights_statements")).alias("acts")
+    current = current_records(packages.select("identifier", "modified_time", "origin",
+                                              F.col("identifiers.aurora_package").alias("transfer"), acts))
+    deposit = is_deposit(F.col("origin"))
+    of_transfers = transfers_by_key(transfers.select("url", "modified_time", acts)).select("_key", "acts")
+    deposits = (current.where(deposit).select("identifier", canonical_key(F.col("transfer")).alias("_key"))
+                .join(of_transfers, "_key").select("identifier", "acts"))
+    limits = current.where(~deposit).select("identifier", "acts").unionByName(deposits).select("identifier", F.inline("acts"))
+    until = leading_date(F.col("end_date"))
+    found = limits.groupBy(F.col("identifier").alias("package_id"), "act").agg(
+        F.count(F.lit(1)).alias("restrictions"), F.max(until).alias("latest"),
+        F.bool_or(F.col("end_date").isNotNull() & until.isNull()).alias("unreadable"),
+        F.bool_or(F.col("end_date").isNull()).alias("open_ended"))
+    state = (F.when(F.col("unreadable"), "unreadable").when(F.col("open_ended"), "open_ended")
+             .when(F.col("latest") >= F.lit(as_of[:10]).cast("date"), "in_force").otherwise("lapsed"))
+    return found.select("package_id", "act", "restrictions", state.alias("state"),
+                        F.when(~F.col("unreadable") & ~F.col("open_ended"), F.col("latest")).alias("restricted_until"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from archivum.functions.dates import fails_date_test
 from archivum.functions.rights import has_bad_rights, normalize_open_dates
-from archivum.functions.text import is_pending
+from archivum.functions.text import is_pending, parse_payload_oxum
 from archivum.operators.registry import distinct_transfers
 
 # Creator types the source schema accepts, compared exactly.
@@ -53,6 +53,13 @@ def transfer_violations(prefix: str = "") -> Column:
                        col("rights_statements"))
 
 
+def component_problems() -> Column:
+    """Why a transfer can't become a component: its violations, an unreadable payload, no language."""
+    return F.array_compact(F.concat(transfer_violations(), F.array(
+        F.when(parse_payload_oxum(F.col("metadata.payload_oxum"))["error"], F.lit("bad_payload_oxum")),
+        F.when(F.size(F.coalesce(F.col("metadata.language"), F.array())) == 0, F.lit("empty_language")))))
+
+
 def validate_records(accessions: DataFrame, transfers: DataFrame) -> DataFrame:
     acc = (accessions.where(is_pending(F.col("archivesspace_identifier")))
            .select(F.lit("accession").alias("kind"), "url", accession_violations().alias("violations")))

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from archivum.config import DEFAULT, Settings
-from archivum.functions.rights import has_bad_rights, map_rights_statements, normalize_open_dates, statement_count
-from archivum.functions.text import is_pending, parse_payload_oxum
+from archivum.functions.rights import catalog_rights, has_bad_rights, map_rights_statements, normalize_open_dates, statement_count
+from archivum.functions.text import is_pending
 from archivum.operators import agents as ag
 from archivum.operators import records as rec
 from archivum.operators.numbering import (
@@ -45,7 +45,7 @@ from archivum.operators.registry import (
     storage_lookup,
     whole_records,
 )
-from archivum.operators.validation import accession_violations, transfer_violations
+from archivum.operators.validation import accession_violations, component_problems
 from archivum.session import tune
 from archivum.sources.stages import StageTables
 from archivum.sources.tables import Tables
@@ -87,13 +87,10 @@ class IngestRun:
 
     def _judged_transfers(self) -> DataFrame:
         """What the stages need to know of each transfer, its descriptions reduced to violation codes."""
-        rights, meta = F.col("rights_statements"), "metadata."
-        problems = F.array_compact(F.concat(transfer_violations(), F.array(
-            F.when(parse_payload_oxum(F.col(meta + "payload_oxum"))["error"], F.lit("bad_payload_oxum")),
-            F.when(F.size(F.coalesce(F.col(meta + "language"), F.array())) == 0, F.lit("empty_language")))))
+        rights = F.col("rights_statements")
         return self.tables.transfers.select(
-            "url", "accession", "modified_time", "process_status", "archivesspace_identifier", F.col(meta + "title").alias("title"),
-            problems.alias("problems"), has_bad_rights(normalize_open_dates(rights)).alias("bad_rights"),
+            "url", "accession", "modified_time", "process_status", "archivesspace_identifier", F.col("metadata.title").alias("title"),
+            component_problems().alias("problems"), has_bad_rights(normalize_open_dates(rights)).alias("bad_rights"),
             statement_count(rights).alias("rights_count"))
 
     @cached_property
@@ -531,7 +528,7 @@ class IngestRun:
             F.col("identifier").alias("rights_package"), F.col("rights_statements").alias("_given"))
         upd = upd.join(rights, "rights_package", "left")
         j = comps.join(upd, comps["uri"] == upd["component_uri"], "inner")
-        mapped = self._catalog_rights_of_mapped(map_rights_statements(F.col("_given")))
+        mapped = catalog_rights(map_rights_statements(F.col("_given")))
         return j.select(*[
             (F.concat(F.coalesce(comps["instances"], F.array()), F.col("new_instances")).alias("instances")
              if c == "instances" else
@@ -540,16 +537,6 @@ class IngestRun:
             for c in comps.columns
         ])
 
-    @staticmethod
-    def _catalog_rights_of_mapped(mapped) -> "F.Column":
-        """Mapped catalog rights in the catalog table's own (narrower) rights shape."""
-        return F.transform(mapped, lambda r: F.struct(
-            r["rights_type"].alias("rights_type"), r["start_date"].alias("start_date"),
-            r["end_date"].alias("end_date"), r["status"].alias("status"), r["jurisdiction"].alias("jurisdiction"),
-            F.transform(r["acts"], lambda a: F.struct(
-                a["act_type"].alias("act_type"), a["restriction"].alias("restriction"),
-                a["start_date"].alias("start_date"), a["end_date"].alias("end_date"))).alias("acts")))
-
     # -- write-backs and events ------------------------------------------------------------------------
 
     @cached_property

@@ -1,11 +1,14 @@
-"""Jobs around reading and writing records: JSON decode and export, append, replace and patch."""
+"""Jobs around reading and writing records: JSON decode and export, append, replace, patch and repair."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from archivum.config import DEFAULT
+from archivum.operators import recovery
 from archivum.operators.registry import current_records, distinct_transfers, latest_by_key
+from archivum.session import materialize
 from archivum.sources import json_codec, store
 from archivum.sources.tables import Tables
 
@@ -92,3 +95,25 @@ def patch_records(spark: SparkSession, root: str) -> DataFrame:
                                    "identifiers.archivesspace_archival_object": "_comp"})
     return patched.select("identifier", "patched", F.col("identifiers.aurora_package").alias("aurora_package"),
                           F.col("identifiers.archivesspace_archival_object").alias("archivesspace_archival_object"))
+
+
+def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring components up to date with transfers that were corrected after them.
+
+    The new records are written as replacements for the catalog table, transfers that can't be applied as a report.
+    """
+    t = Tables(spark, root)
+    found = materialize(recovery.outdated_components(t.catalog_components, t.transfers))
+    report = found.drop("new_rights")
+    out = store.scratch_root(spark, "catalog_refresh")
+    store.write_batch(recovery.refresh_components(t.catalog_components, found), f"{out}/catalog_components", "refresh")
+    store.write_batch(report.where("NOT applied"), f"{out}/not_applied", "refresh")
+    return report
+
+
+def registry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Put back identifiers that registry records have lost; the restored records are written whole."""
+    t = Tables(spark, root)
+    lost = materialize(recovery.lost_identifiers(t.packages, t.notifications, DEFAULT.service))
+    store.write_batch(recovery.restore_identifiers(t.packages, lost), f"{store.scratch_root(spark, 'registry_recovery')}/packages", "recovery")
+    return lost.select(F.col("identifier").alias("package_id"), F.inline("lost"))

@@ -668,3 +668,16 @@ def retry_plan(spark: SparkSession, root: str) -> DataFrame:
 def agent_link_audit(spark: SparkSession, root: str) -> DataFrame:
     """Links from the run's new records to agents that it created, and which mention caused each agent."""
     return ingest_run(spark, root).links_to_new_agents
+
+
+def ingest_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """How long the ingest takes per service and month, to see when it slows down."""
+    return msg.ingest_turnaround(_t(spark, root).notifications)
+
+
+def restriction_review(spark: SparkSession, root: str) -> DataFrame:
+    """Restrictions on packages that are in force, have lapsed, or need a person to read them."""
+    from archivum.operators.reports import restriction_review as _review
+
+    t = _t(spark, root)
+    return _review(t.packages, t.transfers, DEFAULT.as_of)

@@ -762,3 +762,34 @@ FROM chain JOIN notifications n USING (message_id) WHERE chain.kept
 """
 
 ALL["dedup_events"] = DEDUP_EVENTS
+
+INGEST_TURNAROUND = f"""
+WITH {_KEPT},
+s AS (SELECT service, package_id, min(sent_at) AS b FROM kept WHERE outcome = 'STARTED' GROUP BY ALL),
+p AS (SELECT service, outcome, b, epoch_us(sent_at) - epoch_us(b) AS d FROM kept JOIN s USING (service, package_id)
+      WHERE outcome IN ('SUCCESS', 'FAILURE') AND sent_at >= b
+      QUALIFY row_number() OVER (PARTITION BY service, package_id ORDER BY sent_at, outcome DESC) = 1)
+SELECT service, CAST(date_trunc('month', b AT TIME ZONE 'UTC') AS DATE) AS month, outcome, count(*) AS packages,
+       quantile_disc(d, 0.5) / 1e6 AS median_seconds, quantile_disc(d, 0.95) / 1e6 AS p95_seconds, max(d) / 1e6 AS max_seconds
+FROM p GROUP BY 1, 2, 3
+"""
+
+RESTRICTION_REVIEW = f"""
+WITH {CURRENT}, {TRANSFER_BY_KEY},
+r AS (SELECT identifier, rights_statements AS l FROM cur WHERE origin IS DISTINCT FROM 'aurora'
+      UNION ALL SELECT cur.identifier, tk.rights_statements FROM cur
+      JOIN tk ON {canon('cur.identifiers.aurora_package')} = tk.tkey WHERE cur.origin = 'aurora'),
+s AS (SELECT identifier, unnest(l) AS st FROM r),
+a AS (SELECT identifier, unnest(st.rights_granted) AS g FROM s),
+e AS (SELECT identifier, g.act AS act, {act_end('g.end_date')} AS e FROM a
+      WHERE g.grant_restriction IN ('disallow', 'conditional') AND g.act IS NOT NULL),
+x AS (SELECT identifier AS package_id, act, count(*) AS restrictions, max({real_date('substr(e, 1, 10)')}) AS latest,
+             CASE WHEN bool_or({bad_date('e')}) THEN 'unreadable' WHEN bool_or(e IS NULL) THEN 'open_ended' END AS doubt
+      FROM e GROUP BY 1, 2)
+SELECT package_id, act, restrictions,
+       coalesce(doubt, CASE WHEN latest >= DATE '2024-02-01' THEN 'in_force' ELSE 'lapsed' END) AS state,
+       CASE WHEN doubt IS NULL THEN latest END AS restricted_until
+FROM x
+"""
+
+ALL |= {"ingest_turnaround": INGEST_TURNAROUND, "restriction_review": RESTRICTION_REVIEW}

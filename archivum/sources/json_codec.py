@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def single_object(body: Column) -> Column:
+    """The JSON object that ``body`` consists of, as a variant; null for anything else.
+
+    The parser stops after the first value. So the body becomes the first element of an array that ends with the
+    body's own digest, which is the second element only if the body is exactly one value.
+    """
+    digest = F.md5(body.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    value = F.try_variant_get(wrapped, "$[0]", "variant")
+    complete = F.try_variant_get(wrapped, "$[1]", "string") == digest
+    return F.when(complete & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def decode_bodies(notifications: DataFrame) -> DataFrame:
     """Typed fields of JSON message bodies; anything but a single JSON object is malformed and kept raw.
 
     Parsing is the JVM's variant parser, so malformed text becomes a null instead of failing the job.
     """
     rows = notifications.where(F.col("body").isNotNull())
-    # The parser stops after the first value. So the body becomes the first element of an array that ends with the
-    # body's own digest, which is the second element only if the body is exactly one value.
-    digest = F.md5(F.col("body").cast("binary"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
-    v = F.try_variant_get(wrapped, "$[0]", "variant")
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == digest
-    is_object = F.coalesce(complete & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    get = lambda path: F.when(is_object, F.try_variant_get(v, path, "string"))
+    v = single_object(F.col("body"))
+    is_object = v.isNotNull()
+    get = lambda path: F.try_variant_get(v, path, "string")
     return rows.select(
         "message_id",
         (~is_object).alias("malformed"),

@@ -60,6 +60,8 @@ JOBS = {
     "patch_records": io_jobs.patch_records,
     "replace_records": io_jobs.replace_records,
     "dedup_events": stream_jobs.dedup_events,
+    "ingest_turnaround": jobs.ingest_turnaround,
+    "restriction_review": jobs.restriction_review,
 }
 
 
