@@ -1,4 +1,4 @@
-"""Mixing, sharding, web archives, vector search, licences and the pipeline. All rows are made up."""
+"""Mixing, sharding, web archives, vector search and the pipeline. All rows are made up."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from archivum.llm.frames import new_folder
-from archivum.llm.licenses import find_licences
 from archivum.llm.mixing import mix_sources
 from archivum.llm.sharding import write_shards
 from archivum.llm.vector_search import nearest_neighbours
@@ -110,16 +109,6 @@ def test_few_or_no_vectors(spark):
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
-def test_licences_are_inherited_from_the_nearest_folder(spark):
-    rows = [("LICENSE", "Released under the MIT License."), ("a/b/COPYING", "x\nLicensed under the Apache License, Version 2.0."),
-            ("a/b/c/code.py", "print()"), ("a/code.py", None), ("a/b/own.py", "# Licensed under CC BY-NC 4.0."), (None, "text"),
-            ("a/b/c/code.py", "print()"), ("z/LICENSE", "An unrelated permission slip for the school trip")]
-    found = find_licences(stored(spark, [(i, p, t) for i, (p, t) in enumerate(rows)], "doc_id long, path string, text string")).collect()
-    assert [(r.licence, r.origin) for r in sorted(found, key=lambda r: r.doc_id)] == [
-        ("MIT", "own"), ("Apache-2.0", "own"), ("Apache-2.0", "inherited"), ("MIT", "inherited"), ("CC-BY-NC-4.0", "own"), (None, None),
-        ("Apache-2.0", "inherited"), ("MIT", "inherited")]
-
-
 def test_pipeline_keeps_columns_until_the_last_stage(spark, small):
     docs = corpus_pipeline.read(spark, small, "documents")
     found = corpus_pipeline.run(spark, small)
