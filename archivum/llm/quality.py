@@ -17,16 +17,16 @@ BLOCK = 1 << 20
 
 
 def features(text: bytes) -> np.ndarray:
-    """Hash buckets of a text's words and of its character 3- and 4-grams (over UTF-8 bytes), with repeats.
+    """Hash buckets of a text's words, word pairs, and character 3- and 4-grams (over UTF-8 bytes), with repeats.
 
-    Of the word pairs only stutters (the same word twice in a row) count; all of them share one bucket.
+    A word has about a dozen character n-grams but only one pair, so each pair counts as often as these together.
     """
     words = np.fromiter(map(zlib.crc32, text.split()), np.uint32)
-    stutters = np.zeros(4 * np.count_nonzero(words[1:] == words[:-1]), np.uint32)
+    pairs = words[:-1] * np.uint32(0x9E3779B1) + words[1:] * np.uint32(0x85EBCA6B)
     c = np.frombuffer(text, np.uint8).astype(np.uint32)
     three = c[:-2] * np.uint32(0x9E3779B1) + c[1:-1] * np.uint32(0x85EBCA6B) + c[2:] * np.uint32(0xC2B2AE35)
     four = three[:-1] * np.uint32(31) + c[3:] * np.uint32(0x27D4EB2F)
-    return np.concatenate([words, stutters, three, four]) >> np.uint32(14)
+    return np.concatenate([words, np.repeat(pairs, 12), three, four]) >> np.uint32(14)
 
 
 def blocks(text: str) -> Iterator[bytes]:
