@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from archivum import schemas
 from archivum.config import DEFAULT, Settings
+from archivum.functions.rights import catalog_rights
 from archivum.operators.registry import version_order
 from archivum.plans.ingest import IngestRun
 from archivum.plans.runs import write_run
@@ -87,7 +88,7 @@ class OverlayTables(Tables):
                 F.lit(None).cast("string").alias("ref_id"), F.lit(0).alias("lock_version"),
                 F.lit(False).alias("publish"), F.col("record.parent.ref").alias("parent_ref"),
                 F.col("record.resource.ref").alias("resource_ref"),
-                IngestRun._catalog_rights_of_mapped(F.col("record.rights_statements")).alias("rights_statements"),
+                catalog_rights(F.col("record.rights_statements")).alias("rights_statements"),
                 F.col("record.instances").alias("instances")), allowMissingColumns=True)
         return base
 
