@@ -54,3 +54,7 @@ def test_whole_records_are_joined_where_they_are(spark):
     joined = whole_records(records, keys.select("url"), "t").join(keys, "url")
     assert shuffled(joined, "n|t") == 1
     assert [r.asDict() for r in joined.collect()] == [{"url": "u", "n": 2, "t": "2021-01-01", "k": "key"}]
+
+
+def test_new_components_are_shuffled_once(run):
+    assert shuffled(run.created_components, "metadata|transfer|record") == 1
