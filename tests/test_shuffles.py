@@ -58,3 +58,8 @@ def test_whole_records_are_joined_where_they_are(spark):
 
 def test_new_components_are_shuffled_once(run):
     assert shuffled(run.created_components, "metadata|transfer|record") == 1
+
+
+def test_events_need_no_join(run):
+    """The registry after the run tells each package's outcome."""
+    assert shuffled(run.events) == 0
