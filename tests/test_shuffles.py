@@ -63,3 +63,9 @@ def test_new_components_are_shuffled_once(run):
 def test_events_need_no_join(run):
     """The registry after the run tells each package's outcome."""
     assert shuffled(run.events) == 0
+
+
+def test_digital_objects_are_numbered_without_what_follows_from_their_keys(spark, run):
+    assert "file_versions" in run.digital_objects.columns
+    stored = spark.read.parquet(f"{run.stored.folder}/digital_objects/*")
+    assert not {"file_versions", "publish", "ord"} & set(stored.columns)
