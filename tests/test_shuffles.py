@@ -69,3 +69,7 @@ def test_digital_objects_are_numbered_without_what_follows_from_their_keys(spark
     assert "file_versions" in run.digital_objects.columns
     stored = spark.read.parquet(f"{run.stored.folder}/digital_objects/*")
     assert not {"file_versions", "publish", "ord"} & set(stored.columns)
+
+
+def test_rights_are_sought_only_among_packages_that_may_give_them(run):
+    assert "aurora" in plan(run.updated_components)
