@@ -73,3 +73,8 @@ def test_digital_objects_are_numbered_without_what_follows_from_their_keys(spark
 
 def test_rights_are_sought_only_among_packages_that_may_give_them(run):
     assert "aurora" in plan(run.updated_components)
+
+
+def test_mentions_are_gathered_once(run):
+    assert not run.linked_agents.isEmpty()
+    assert run.stored.computed.count("created_mentions") == 1
