@@ -78,3 +78,8 @@ def test_rights_are_sought_only_among_packages_that_may_give_them(run):
 def test_mentions_are_gathered_once(run):
     assert not run.linked_agents.isEmpty()
     assert run.stored.computed.count("created_mentions") == 1
+
+
+def test_outputs_are_compressed_well(spark, tmp_path):
+    store.write_batch(spark.range(3), str(tmp_path / "t"), "one")
+    assert {p.name.split(".", 1)[1] for p in tmp_path.rglob("part-*.parquet")} == {"zstd.parquet"}
