@@ -109,7 +109,8 @@ def process_packages(batch: DataFrame, batch_id: int, root: str, out: str, setti
     """Ingest one micro-batch of registry rows; versions no later than one already processed are skipped."""
     spark = batch.sparkSession
     processed = committed_before(spark, f"{out}/processed", batch_id)
-    rows = batch.dropDuplicates(["identifier", "modified_time"])
+    # The run takes one row per identifier, so copies need no step of their own here.
+    rows = batch
     if processed is not None:
         seen = processed.groupBy("identifier").agg(F.max(version_order()).alias("_seen"))
         rows = rows.join(seen, "identifier", "left").where(F.col("_seen").isNull() | (version_order() > F.col("_seen"))).drop("_seen")

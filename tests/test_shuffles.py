@@ -83,3 +83,16 @@ def test_mentions_are_gathered_once(run):
 def test_outputs_are_compressed_well(spark, tmp_path):
     store.write_batch(spark.range(3), str(tmp_path / "t"), "one")
     assert {p.name.split(".", 1)[1] for p in tmp_path.rglob("part-*.parquet")} == {"zstd.parquet"}
+
+
+def test_an_arriving_batch_is_not_shuffled_to_drop_copies(spark, small, tmp_path, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def stop(run, *_):
+        assert shuffled(run._packages) == 0
+        raise Stop
+
+    monkeypatch.setattr(stream, "write_run", stop)
+    with pytest.raises(Stop):
+        stream.process_packages(spark.createDataFrame([], schemas.PACKAGES), 0, small, str(tmp_path), DEFAULT)
