@@ -51,15 +51,18 @@ def append_records(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _latest_transfer_by_identifier(transfers: DataFrame) -> DataFrame:
-    return latest_by_key(distinct_transfers(transfers), F.col("identifier"), "modified_time").drop("_key", "_rows")
+def _latest_transfer_by_identifier(transfers: DataFrame, fields: list[str]) -> DataFrame:
+    """Per identifier, the given ``fields`` of its latest transfer; no others are read or shuffled."""
+    distinct = distinct_transfers(transfers, ["identifier", "modified_time", *fields])
+    return latest_by_key(distinct, F.col("identifier"), "modified_time").drop("_key", "_rows")
 
 
 def replace_records(spark: SparkSession, root: str) -> DataFrame:
     """Replace registry records by the transfer of the same identifier; orphans are reported only."""
     t = Tables(spark, root)
     cur = current_records(t.packages)
-    upd = _latest_transfer_by_identifier(t.transfers)
+    # Three outputs need the updates; only the first needs whole registry records.
+    upd = materialize(_latest_transfer_by_identifier(t.transfers, ["origin", "metadata.title", "rights_statements", "created_time"]))
     # The transfer's fields replace those of the registry; what transfers lack, identifiers among them, stays.
     taken = upd.select("identifier", "origin", F.col("metadata.title").alias("title"), "rights_statements",
                        "created_time", "modified_time")
@@ -67,12 +70,13 @@ def replace_records(spark: SparkSession, root: str) -> DataFrame:
     replaced, _ = store.replace_records(cur, taken.join(kept, "identifier").select(*cur.columns), "identifier")
     out = store.scratch_root(spark, "replace_records")
     store.write_batch(replaced, f"{out}/registry", "replace")
-    orphan_rows = upd.join(cur.select("identifier"), "identifier", "left_anti")
+    named = current_records(t.packages, ["origin", "title"])
+    orphan_rows = upd.join(named.select("identifier"), "identifier", "left_anti")
     store.write_batch(orphan_rows.select("identifier", "url", "origin", F.col("metadata.title").alias("title")),
                       f"{out}/orphans", "replace")
     hit = upd.select("identifier", F.lit(True).alias("_u"), F.col("origin").alias("_o"),
                      F.col("metadata.title").alias("_t"))
-    reg = cur.select("identifier", "origin", "title", F.lit(True).alias("_in"))
+    reg = named.select("identifier", "origin", "title", F.lit(True).alias("_in"))
     j = reg.join(hit, "identifier", "full_outer")
     has_update = F.col("_u").isNotNull()
     return j.select(
@@ -88,7 +92,7 @@ def patch_records(spark: SparkSession, root: str) -> DataFrame:
     """Patch each registry record's package URL and component id from its transfer, nulls included."""
     t = Tables(spark, root)
     cur = current_records(t.packages)
-    patches = _latest_transfer_by_identifier(t.transfers).select(
+    patches = _latest_transfer_by_identifier(t.transfers, ["archivesspace_identifier"]).select(
         "identifier", F.col("url").alias("_pkg"), F.col("archivesspace_identifier").alias("_comp"))
     patched = store.patch_records(cur, patches, "identifier",
                                   {"identifiers.aurora_package": "_pkg",

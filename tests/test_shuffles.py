@@ -96,3 +96,15 @@ def test_an_arriving_batch_is_not_shuffled_to_drop_copies(spark, small, tmp_path
     monkeypatch.setattr(stream, "write_run", stop)
     with pytest.raises(Stop):
         stream.process_packages(spark.createDataFrame([], schemas.PACKAGES), 0, small, str(tmp_path), DEFAULT)
+
+
+def test_replacing_records_shuffles_only_what_it_takes(spark, small, monkeypatch):
+    plans, replace = [], store.replace_records
+
+    def seen(target, updates, key):
+        plans.append(shuffled(updates, "metadata|bag_it_name|_key"))
+        return replace(target, updates, key)
+
+    monkeypatch.setattr(store, "replace_records", seen)
+    assert io_jobs.replace_records(spark, small).where("replaced").count() > 0
+    assert plans == [0]
