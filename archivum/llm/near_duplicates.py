@@ -97,7 +97,8 @@ def near_duplicate_classes(docs: DataFrame, *, threshold: float = 0.8, bands: in
     with small_batches(docs.sparkSession):
         signed = materialize(texts.select("row_id", "doc_id", "key", _signature(bands, rows).alias("s"))
                              .select("row_id", "doc_id", "key", "s.*"))
-        classes = similar_text_classes(signed, texts.select("key", "text"), bands * rows, threshold)
+        once = signed.groupBy("key").agg(F.any_value("buckets").alias("buckets"), F.any_value("sketch").alias("sketch"))
+        classes = similar_text_classes(once, texts.select("key", "text"), bands * rows, threshold)
     placed = materialize(signed.select("row_id", "doc_id", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", F.coalesce("component", "key").alias("class")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")

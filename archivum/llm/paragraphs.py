@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from archivum.llm.frames import identify, pack, row_number, small_batches, text_of, unpack
 from archivum.llm.near_duplicates import band_hashes
-from archivum.llm.shingles import mix, shingles, similar_text_classes, sketch
+from archivum.llm.shingles import WORDS, mix, run_hashes, runs_within, similar_text_classes, sketch, word_hashes
 from archivum.session import materialize
 
 
@@ -23,24 +23,38 @@ def tune_bands(threshold: float, recall: float, rows: int = 4) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - threshold**rows)))
 
 
-def minhash(sets: list[np.ndarray], length: int) -> np.ndarray:
-    """Signatures of non-empty sets of 64-bit hashes: for each of ``length`` hash functions the smallest value."""
-    starts = np.cumsum([0, *map(len, sets[:-1])])
-    elements = np.concatenate(sets)
+def minhash(elements: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Signatures of non-empty sets of 64-bit hashes: for each of ``length`` hash functions the smallest value.
+
+    The sets stand one after the other in ``elements``, each from one of ``starts`` on, and may repeat an element.
+    """
     factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
-    return np.stack([np.minimum.reduceat((elements * f) ^ (elements >> np.uint64(29)), starts) for f in factors], axis=1)
+    high = elements >> np.uint64(29)
+    return np.stack([np.minimum.reduceat((elements * f) ^ high, starts) for f in factors], axis=1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def sign(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``key``, ``buckets`` and ``sketch`` of texts (``key``, ``text``) that have a shingle's words at least."""
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                part = batch.slice(start, 512)
+                words, counts = word_hashes(part["text"].to_pylist())
+                sizes = counts - WORDS + 1
+                values = minhash(run_hashes(words, WORDS)[runs_within(counts, WORDS)], np.cumsum(sizes) - sizes, bands * rows)
+                yield pa.RecordBatch.from_arrays([part["key"], _lists(band_hashes(values, rows)), _lists(sketch(values))],
+                                                 ["key", "buckets", "sketch"])
 
+    return texts.select("key", "text").mapInArrow(signed, "key long, buckets array<bigint>, sketch array<bigint>")
 
-def _signature(bands: int, rows: int) -> Column:
-    @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
-    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            for start in range(0, len(texts), 1024):
-                sets = [shingles(t)[0] for t in texts.iloc[start:start + 1024]]
-                signed = minhash(sets, bands * rows)
-                yield pd.DataFrame({"buckets": list(band_hashes(signed, rows)), "sketch": list(sketch(signed))})
 
-    return signature("text")
+def _has_words(least: int) -> Column:
+    """Whether ``text``, whose words stand one space apart, has at least so many of them."""
+    return F.substring_index("text", " ", max(least, 1) - 1) != F.col("text")
 
 
 def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: float = 0.998,
@@ -61,17 +75,18 @@ def repeated_paragraphs(docs: DataFrame, *, threshold: float = 0.8, recall: floa
 
 def _repeats(rows: DataFrame, threshold: float, recall: float, min_words: int) -> DataFrame:
     """``repeated_paragraphs`` of packed documents that have a ``row_id``."""
-    numbered = rows.select("row_id", F.col("row.doc_id").alias("doc_id"), text_of().alias("whole"))
-    lines = numbered.select("row_id", "doc_id", F.posexplode(F.split("whole", "\n")).alias("paragraph", "line"))
-    text = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
-    lines = (lines.select("row_id", "doc_id", "paragraph", text.alias("text"))
-             .where((F.col("text") != "") & (F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) >= min_words - 1))
-             .withColumn("key", F.xxhash64("text")))
+    # Whole texts are brought into one form before they are split. An outer explode does that once for each text, while
+    # a plain one splits each text once more to see whether it has lines.
+    plain = F.regexp_replace(F.lower(text_of()), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    lines = (rows.select("row_id", F.col("row.doc_id").alias("doc_id"), F.posexplode_outer(F.split(plain, "\n")).alias("paragraph", "line"))
+             .select("row_id", "doc_id", "paragraph", F.trim("line").alias("text"))
+             .where(_has_words(min_words)).withColumn("key", F.xxhash64("text")))
     bands = tune_bands(threshold, recall, BAND_ROWS)
+    # Most paragraphs of a corpus with many copies are copies: each text is signed and compared once. One of a single
+    # shingle is similar to equal ones only, which share its key.
+    texts = lines.where(_has_words(WORDS + 1)).groupBy("key").agg(F.min("text").alias("text"))
     with small_batches(rows.sparkSession, 2000):
-        # Most paragraphs of a corpus with many copies are copies: each text is signed and compared once.
-        texts = materialize(lines.groupBy("key").agg(F.any_value("text").alias("text")))
-        signed = materialize(texts.select("key", _signature(bands, BAND_ROWS).alias("s")).select("key", "s.*"))
+        signed = materialize(sign(texts, bands, BAND_ROWS))
         classes = similar_text_classes(signed, texts, bands * BAND_ROWS, threshold)
     placed = materialize(lines.select("row_id", "doc_id", "paragraph", "key").join(classes, "key", "left")
                          .select("row_id", "doc_id", "paragraph", F.coalesce("component", "key").alias("class_id")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,19 +26,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts, one text after the other, and how many words each text has."""
+    words = [text.lower().encode("utf-8", "replace").split() for text in texts]
+    return np.fromiter(map(zlib.crc32, chain.from_iterable(words)), np.uint64), np.fromiter(map(len, words), np.int64)
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` neighbouring words."""
+    runs = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:len(runs) + i]
+    return mix(runs)
+
+
+def runs_within(counts: np.ndarray, length: int) -> np.ndarray:
+    """Where the runs of ``length`` items start that lie within one of several groups of ``counts`` items, laid end to end."""
+    inside = np.maximum(counts - length + 1, 0)
+    return np.arange(inside.sum()) + np.repeat(np.cumsum(counts) - counts - np.cumsum(inside) + inside, inside)
+
+
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct runs of five lower-cased words, and how often each occurs.
 
     A text of one to four words is one shingle; a text without words has none.
     """
-    words = np.fromiter(map(zlib.crc32, text.lower().encode("utf-8", "replace").split()), np.uint64)
+    words, _ = word_hashes([text])
     if not len(words):
         return words, np.zeros(0, np.int64)
-    n = min(WORDS, len(words))
-    run = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        run = run * np.uint64(0x9E3779B97F4A7C15) + words[i:len(words) - n + 1 + i]
-    return np.unique(mix(run), return_counts=True)
+    return np.unique(run_hashes(words, min(WORDS, len(words))), return_counts=True)
 
 
 def numbered_shingles(text: str) -> np.ndarray:
@@ -95,8 +112,8 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     rows = members.where(F.size("buckets") > 0).select(
         "key", F.explode(F.arrays_zip(F.col("buckets").alias("one"), following.alias("two"))).alias("b"))
     rows = rows.select("key", F.col("b.one").alias("bucket"), F.xxhash64("b.one", "b.two").alias("narrow"))
-    several = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    rows = materialize(rows.join(several, "bucket"))
+    several = materialize(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"))
+    rows = materialize(join_ids(rows, several, "bucket", "left_semi"))
     return rows.select("bucket", "key", F.lit(False).alias("close")).union(rows.select("narrow", "key", F.lit(True)))
 
 
@@ -237,13 +254,13 @@ def similarity_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame,
 def similar_text_classes(signed: DataFrame, texts: DataFrame, length: int, threshold: float) -> DataFrame:
     """(``key``, ``component``) for texts that are similar to others.
 
-    ``signed`` has ``key``, ``buckets`` and the ``sketch`` of a signature of ``length`` coordinates, ``texts`` has
-    ``key`` and ``text``; both may repeat a key. Only texts that share a bucket with another one are read again and
-    compared.
+    ``signed`` has for each ``key`` the ``buckets`` and the ``sketch`` of a signature of ``length`` coordinates,
+    ``texts`` has ``key`` and ``text`` and may repeat a key. Only texts that share a bucket with another one are read
+    again and compared.
     """
-    shared = shared_buckets(signed.groupBy("key").agg(F.any_value("buckets").alias("buckets")))
+    shared = shared_buckets(signed.select("key", "buckets"))
     wanted = materialize(shared.select("key").distinct())
-    sketches = join_ids(signed, wanted, "key", "left_semi").groupBy("key").agg(F.any_value("sketch").alias("sketch"))
+    sketches = join_ids(signed.select("key", "sketch"), wanted, "key", "left_semi")
     sets = materialize(join_ids(texts, wanted, "key", "left_semi").select("key", gram_set("text").alias("grams"))
                        .groupBy("key").agg(F.any_value("grams").alias("grams")))
     return similarity_classes(shared, sketches, sets, length, threshold)

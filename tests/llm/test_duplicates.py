@@ -9,7 +9,8 @@ import numpy as np
 from archivum.llm.components import connected_components
 from archivum.llm.near_duplicates import dart_minhash, drop_near_duplicates, near_duplicate_classes
 from archivum.llm.paragraphs import remove_repeated_paragraphs, repeated_paragraphs, tune_bands
-from archivum.llm.passages import repeated_passages
+from archivum.llm.passages import RUN, WINDOW, chosen_runs, lines_of, repeated_passages
+from archivum.llm.shingles import run_hashes, word_hashes
 from tests.llm.test_filters import stored
 
 
@@ -99,6 +100,21 @@ def test_lines_of_few_words_repeat_if_they_are_equal(spark):
     assert sorted((r.doc_id, r.paragraph, r.removable) for r in found) == [(1, 0, False), (2, 0, True)]
 
 
+def test_runs_are_chosen_alike_alone_and_among_other_texts():
+    """Against a plain search for the first least hash of each window."""
+    texts = ["", " ".join(prose(8, 90)), "a " * 70, "short", "\n\n".join(prose(9, 31)) + "\n", " ".join(prose(10, 29)), "b c\n" * 40]
+    owner, places, hashes = chosen_runs(texts)
+    lines = lines_of(texts, owner, places)
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = run_hashes(word_hashes([text])[0], RUN).tolist()
+        wanted = sorted({min(range(j, j + WINDOW), key=runs.__getitem__) for j in range(len(runs) - WINDOW + 1)})
+        assert places[owner == i].tolist() == wanted
+        assert hashes[owner == i].view(np.uint64).tolist() == [runs[p] for p in wanted]
+        at = [n for n, line in enumerate(text.split("\n")) for _ in line.split()]
+        assert len(at) == len(words) and lines[owner == i].tolist() == [at[p] for p in wanted]
+
+
 def test_passages_repeat_within_lines_and_across_them(spark):
     def wrapped(words, n):
         return "\n".join(" ".join(words[i:i + n]) for i in range(0, len(words), n))

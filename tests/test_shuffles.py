@@ -8,6 +8,7 @@ import pytest
 
 from archivum import schemas
 from archivum.config import DEFAULT
+from archivum.llm import paragraphs, passages, shingles
 from archivum.operators.registry import current_records, whole_records
 from archivum.plans import io_jobs
 from archivum.plans.runs import start_run
@@ -108,3 +109,22 @@ def test_replacing_records_shuffles_only_what_it_takes(spark, small, monkeypatch
     monkeypatch.setattr(store, "replace_records", seen)
     assert io_jobs.replace_records(spark, small).where("replaced").count() > 0
     assert plans == [0]
+
+
+def test_lines_are_read_in_one_form_and_stored_without_their_texts(spark, monkeypatch):
+    tables, real = {}, paragraphs.materialize
+
+    def seen(df):
+        tables.setdefault(",".join(df.columns), plan(df))
+        return real(df)
+
+    for module in (paragraphs, passages, shingles):
+        monkeypatch.setattr(module, "materialize", seen)
+    # Made-up texts: the second line of one document is nearly that of the other.
+    line = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"first\n{line}"), (2, f"{line}  end"), (3, None)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.paragraph) for r in paragraphs.repeated_paragraphs(docs).collect()) == [(1, 1), (2, 0)]
+    assert sorted((r.doc_id, r.in_documents) for r in passages.repeated_passages(docs).collect()) == [(1, 2), (2, 2)]
+    assert not [columns for columns in tables if "text" in columns.split(",")]
+    assert {text.count("regexp_replace(") for columns, text in tables.items() if "regexp_replace(" in text} == {1}
+    assert len(re.findall(r"\) Exchange\n", tables["bucket"])) == 1
